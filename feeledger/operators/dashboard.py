@@ -101,23 +101,28 @@ SELECT user_id, gross_total, received_total, pending_total, {_pct_sql("pending_t
 FROM s
 """
 
-# Figures for every branch and product choice of a head-office user.
+# Figures for every branch and product choice of a head-office user: the four kinds of
+# choice pair (one branch or all, one product or all) are summed separately.
+_GRID_SUMS = """CAST(COALESCE(SUM(sel.gross_sales), 0) AS DECIMAL(22,2)) AS gross_total,
+       CAST(COALESCE(SUM(sel.received_amount), 0) AS DECIMAL(22,2)) AS received_total,
+       CAST(COALESCE(SUM(sel.pending_amount), 0) AS DECIMAL(22,2)) AS pending_total"""
 DASHBOARD_FILTER_GRID_SQL = f"""
-WITH sel AS (SELECT l.*, b.branch_name AS bname FROM {_LEDGER} l JOIN branches b ON l.branch_id = b.branch_id
-             WHERE {_PERIOD}),
-bc AS (SELECT DISTINCT branch_name AS branch_choice FROM branches UNION ALL SELECT CAST(NULL AS VARCHAR)),
-pc AS (SELECT * FROM (VALUES (CAST(NULL AS VARCHAR)), ('AI'), ('DS'), ('DA'), ('BA'), ('FSD'), ('SQL'), ('ML'))
-       t(product_choice)),
+WITH sel AS (SELECT l.*, lower(b.branch_name) AS bkey, lower(l.product_name) AS pkey
+             FROM {_LEDGER} l JOIN branches b ON l.branch_id = b.branch_id WHERE {_PERIOD}),
+bc AS (SELECT DISTINCT branch_name AS branch_choice FROM branches),
+pc AS (SELECT * FROM (VALUES ('AI'), ('DS'), ('DA'), ('BA'), ('FSD'), ('SQL'), ('ML')) t(product_choice)),
 s AS (
-  SELECT bc.branch_choice, pc.product_choice,
-         CAST(COALESCE(SUM(sel.gross_sales), 0) AS DECIMAL(22,2)) AS gross_total,
-         CAST(COALESCE(SUM(sel.received_amount), 0) AS DECIMAL(22,2)) AS received_total,
-         CAST(COALESCE(SUM(sel.pending_amount), 0) AS DECIMAL(22,2)) AS pending_total
-  FROM bc CROSS JOIN pc
-  LEFT JOIN sel
-    ON lower(sel.bname) = COALESCE(lower(bc.branch_choice), lower(sel.bname))
-   AND lower(sel.product_name) IS NOT DISTINCT FROM COALESCE(lower(pc.product_choice), lower(sel.product_name))
-  GROUP BY bc.branch_choice, pc.product_choice)
+  SELECT bc.branch_choice, pc.product_choice, {_GRID_SUMS}
+  FROM bc CROSS JOIN pc LEFT JOIN sel ON sel.bkey = lower(bc.branch_choice) AND sel.pkey = lower(pc.product_choice)
+  GROUP BY 1, 2
+  UNION ALL
+  SELECT bc.branch_choice, CAST(NULL AS VARCHAR), {_GRID_SUMS}
+  FROM bc LEFT JOIN sel ON sel.bkey = lower(bc.branch_choice) GROUP BY 1, 2
+  UNION ALL
+  SELECT CAST(NULL AS VARCHAR), pc.product_choice, {_GRID_SUMS}
+  FROM pc LEFT JOIN sel ON sel.pkey = lower(pc.product_choice) GROUP BY 1, 2
+  UNION ALL
+  SELECT CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), {_GRID_SUMS} FROM sel)
 SELECT branch_choice, product_choice, gross_total, received_total, pending_total,
        {_pct_sql("pending_total", "gross_total")} AS pending_pct
 FROM s

@@ -21,6 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -53,9 +54,12 @@ class AppliedLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Applied payments, optionally only those of batches before ``before``."""
-        if not completed(self.spark, self.path):
+        # Partitions are committed one by one out of a hidden staging folder, so whatever
+        # is visible is complete; a log that was never written does not exist yet.
+        try:
+            log = self.spark.read.schema(FEED_LOG).parquet(self.path)
+        except AnalysisException:
             return self.spark.createDataFrame([], FEED_LOG)
-        log = self.spark.read.schema(FEED_LOG).parquet(self.path)
         return log if before is None else log.where(F.col("applied_batch") < F.lit(before))
 
     def new_payments(self, batch: DataFrame, batch_id: int) -> DataFrame:
