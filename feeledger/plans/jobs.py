@@ -146,19 +146,19 @@ def merge_payments(
 ) -> DataFrame:
     """Write the ledger over ``payments`` plus ``new`` as the next version under ``ledger_dir``.
 
-    The newest existing version is refreshed for the touched sales only; without one the
-    ledger over ``payments`` is written first as version 0.  A version is never written over
-    the one being read.
+    The newest stored version is refreshed for the touched sales only and written as the
+    following version, never over the one being read.  Without a stored version the current
+    ledger is derived from ``payments`` and the merged ledger becomes version 0.
     """
     current = latest_version(spark, ledger_dir)
     if current is None:
-        current = 0
-        write_version(balances.build_ledger(sales, payments), ledger_dir, current)
-    ledger = read_version(spark, ledger_dir, current, LEDGER)
+        ledger, target = balances.build_ledger(sales, payments), 0
+    else:
+        ledger, target = read_version(spark, ledger_dir, current, LEDGER), current + 1
     fixed_new = cut_lineage(new.select(*PAYMENT_COLUMNS))
     merged = balances.refresh_balances(ledger, payments.unionByName(fixed_new), fixed_new)
-    write_version(merged, ledger_dir, current + 1)
-    return read_version(spark, ledger_dir, current + 1, LEDGER)
+    write_version(merged, ledger_dir, target)
+    return read_version(spark, ledger_dir, target, LEDGER)
 
 
 def refresh_balances(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
@@ -208,13 +208,14 @@ def ingest_payments(
     scope = access.scope_of(users, user_id)
     outcomes = cut_lineage(entry.payment_outcomes(batch, payments, sales, scope, as_of))
     accepted = entry.accepted_payments(outcomes)
-    if latest_version(spark, ledger_dir) is None:
-        write_version(balances.build_ledger(sales, payments), ledger_dir, 0)
+    current = latest_version(spark, ledger_dir)
     accepted.write.mode("append").parquet(payments_dir)
     enlarged = read_parquet(spark, payments_dir, "payment_splits")
-    current = latest_version(spark, ledger_dir)
-    ledger = read_version(spark, ledger_dir, current, LEDGER)
-    write_version(balances.refresh_balances(ledger, enlarged, accepted), ledger_dir, current + 1)
+    if current is None:
+        write_version(balances.build_ledger(sales, enlarged), ledger_dir, 0)
+    else:
+        ledger = read_version(spark, ledger_dir, current, LEDGER)
+        write_version(balances.refresh_balances(ledger, enlarged, accepted), ledger_dir, current + 1)
     return outcomes
 
 
