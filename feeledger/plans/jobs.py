@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from feeledger.functions.domains import canonical_role
 from feeledger.operators import access, balances, entry
 from feeledger.schema import BRANCHES, LEDGER, MAX_LENGTHS, PAYMENT_COLUMNS, USERS
-from feeledger.sources.store import cut_lineage, fresh_dir, latest_version, read_version, write_version
+from feeledger.sources.store import (
+    cut_lineage,
+    fresh_dir,
+    latest_version,
+    read_latest,
+    read_version,
+    write_version,
+)
 from feeledger.sources.tables import Tables, read_parquet
 
 
@@ -104,12 +111,16 @@ def consecutive_numbers(df: DataFrame, order_col: str, out_col: str) -> DataFram
 
 
 def reload_user_rows(new_rows: DataFrame, branches: DataFrame, users_dir: str) -> DataFrame:
-    """Replace the user table at ``users_dir`` with ``new_rows``, renumbered 1..n.
-
-    Refused as a whole, leaving the old table, if two non-null e-mails are equal ignoring case,
-    a branch does not exist, a role is neither Super Admin nor Admin ignoring case (null is
-    allowed), or a username or e-mail is too long.  Ids follow the incoming ``user_id`` order.
+    """Replace the user table kept under ``users_dir`` with ``new_rows``, renumbered 1..n.
+
+    The user table is versioned: a reload writes the next version and readers take the newest
+    (:func:`read_users`), so the old rows are never deleted and stay the current table when
+    the reload is refused.  It is refused as a whole if two non-null e-mails are equal
+    ignoring case, a branch does not exist, a role is neither Super Admin nor Admin ignoring
+    case (null is allowed), or a username or e-mail is too long.  Ids follow the incoming
+    ``user_id`` order.
     """
+    spark = new_rows.sparkSession
     fixed = cut_lineage(new_rows.select(*[f.name for f in USERS.fields]))
     branch_ids = branches.select("branch_id").distinct()
     unknown = fixed.where(F.col("branch_id").isNotNull()).join(branch_ids, "branch_id", "left_anti")
@@ -125,8 +136,15 @@ def reload_user_rows(new_rows: DataFrame, branches: DataFrame, users_dir: str) -
     if broken:
         raise ConstraintError("user reload refused: " + ", ".join(broken))
     renumbered = consecutive_numbers(fixed.withColumnRenamed("user_id", "incoming_id"), "incoming_id", "user_id")
-    renumbered.select(*[f.name for f in USERS.fields]).write.mode("overwrite").parquet(users_dir)
-    return new_rows.sparkSession.read.schema(USERS).parquet(users_dir)
+    current = latest_version(spark, users_dir)
+    target = 0 if current is None else current + 1
+    write_version(renumbered.select(*[f.name for f in USERS.fields]), users_dir, target)
+    return read_version(spark, users_dir, target, USERS)
+
+
+def read_users(spark: SparkSession, users_dir: str) -> DataFrame:
+    """The current user table kept by :func:`reload_user_rows`."""
+    return read_latest(spark, users_dir, USERS)
 
 
 def reload_users(spark: SparkSession, root: str, users_dir: str | None = None) -> DataFrame:
@@ -231,6 +249,7 @@ __all__ = [
     "new_feed_payments",
     "refresh_balances",
     "reload_user_rows",
+    "read_users",
     "reload_users",
     "write_ledger",
 ]

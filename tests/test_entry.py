@@ -127,7 +127,12 @@ def test_reload_users_renumbers_and_checks(spark, edge, scratch):
     ghost = edge.users.withColumn("branch_id", F.when(F.col("user_id") == 2, 42).otherwise(F.col("branch_id")))
     with pytest.raises(jobs.ConstraintError, match="unknown branch_id"):
         jobs.reload_user_rows(ghost, edge.branches, target)
-    assert spark.read.parquet(target).count() == 5
+    assert sorted(jobs.read_users(spark, target).collect()) == sorted(
+        jobs.reload_user_rows(shifted, edge.branches, f"{scratch}/again").collect())
+    # A second reload replaces the first for readers; the earlier version stays on disk.
+    jobs.reload_user_rows(edge.users.where("user_id <= 2"), edge.branches, target)
+    assert jobs.read_users(spark, target).count() == 2
+    assert latest_version(spark, target) == 1
 
 
 def test_consecutive_numbers_across_partitions(spark):
