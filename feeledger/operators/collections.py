@@ -319,3 +319,70 @@ def fee_quantiles_by_product(sales: DataFrame, accuracy: int = 10000) -> DataFra
         F.col("q")[0].cast("decimal(12,2)").alias("median_gross"),
         F.col("q")[1].cast("decimal(12,2)").alias("p90_gross"),
     )
+
+
+# Age buckets of money still owed, by days from the joining date to the reporting day.
+AGE_BUCKETS = [(0, 90, "0-90 days"), (91, 180, "91-180 days"), (181, 365, "181-365 days")]
+OLDEST_BUCKET = "over 365 days"
+FUTURE_BUCKET = "joins later"
+UNDATED_BUCKET = "no date"
+
+
+def _age_bucket(days):
+    bucket = F.when(days.isNull(), F.lit(UNDATED_BUCKET)).when(days < 0, F.lit(FUTURE_BUCKET))
+    for low, high, label in AGE_BUCKETS:
+        bucket = bucket.when(days.between(low, high), F.lit(label))
+    return bucket.otherwise(F.lit(OLDEST_BUCKET))
+
+
+def receivables_ageing(ledger: DataFrame, as_of) -> DataFrame:
+    """Money still owed per branch and age: sales with a positive pending amount, whatever
+    their status, bucketed by the days from their joining date to ``as_of``."""
+    owing = ledger.where(F.col("pending_amount") > 0)
+    days = F.datediff(F.lit(as_of), F.col("date"))
+    return owing.groupBy("branch_id", _age_bucket(days).alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("sales_count"),
+        F.sum("pending_amount").cast(TOTAL).alias("pending_total"),
+    )
+
+
+def collection_rate_by_cohort(ledger: DataFrame) -> DataFrame:
+    """How well each intake pays: per joining month, gross, received and the share collected."""
+    grouped = ledger.groupBy(F.trunc("date", "month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("sales_count"),
+        F.sum("gross_sales").alias("gross_total"),
+        F.sum("received_amount").alias("received_total"),
+    )
+    gross, received = zero_if_null("gross_total"), zero_if_null("received_total")
+    return grouped.select(
+        "cohort_month",
+        "sales_count",
+        gross.alias("gross_total"),
+        received.alias("received_total"),
+        pending_pct(received, gross).alias("collected_pct"),
+    )
+
+
+# Money still owed per branch and age on 2027-12-31.
+RECEIVABLES_AGEING_SQL = f"""
+SELECT branch_id, age_bucket, COUNT(*) AS sales_count, CAST(SUM(pending_amount) AS DECIMAL(22,2)) AS pending_total
+FROM (SELECT branch_id, pending_amount,
+             CASE WHEN date IS NULL THEN 'no date'
+                  WHEN DATE '2027-12-31' - date < 0 THEN 'joins later'
+                  WHEN DATE '2027-12-31' - date <= 90 THEN '0-90 days'
+                  WHEN DATE '2027-12-31' - date <= 180 THEN '91-180 days'
+                  WHEN DATE '2027-12-31' - date <= 365 THEN '181-365 days'
+                  ELSE 'over 365 days' END AS age_bucket
+      FROM {_LEDGER} l WHERE pending_amount > 0) t
+GROUP BY 1, 2
+"""
+
+# Gross, received and share collected per joining month.
+COLLECTION_RATE_BY_COHORT_SQL = f"""
+SELECT cohort_month, sales_count, g AS gross_total, r AS received_total,
+       CASE WHEN g > 0 THEN CAST(r AS DOUBLE) / CAST(g AS DOUBLE) * 100 ELSE 0.0 END AS collected_pct
+FROM (SELECT CAST(date_trunc('month', date) AS DATE) AS cohort_month, COUNT(*) AS sales_count,
+             CAST(COALESCE(SUM(gross_sales), 0) AS DECIMAL(22,2)) AS g,
+             CAST(COALESCE(SUM(received_amount), 0) AS DECIMAL(22,2)) AS r
+      FROM {_LEDGER} l GROUP BY 1) t
+"""

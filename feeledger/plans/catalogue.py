@@ -368,3 +368,13 @@ SELECT DISTINCT f.payment_id, f.sale_id, f.payment_date, f.amount_paid, f.paymen
 FROM payment_feed f
 WHERE f.sale_id IS NULL OR f.sale_id NOT IN (SELECT sale_id FROM customer_sales)
 """
+
+
+def receivables_ageing(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_END) -> DataFrame:
+    """Money still owed per branch and age bucket on ``as_of``."""
+    return collections.receivables_ageing(_ledger(Tables(spark, root)), as_of)
+
+
+def collection_rate_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Gross, received and share collected per joining month."""
+    return collections.collection_rate_by_cohort(_ledger(Tables(spark, root)))

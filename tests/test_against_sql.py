@@ -63,6 +63,8 @@ CASES = {
     "late_feed_payments": (catalogue.late_feed_payments, catalogue.LATE_FEED_PAYMENTS_SQL),
     "unmatched_feed_payments": (catalogue.unmatched_feed_payments, catalogue.UNMATCHED_FEED_PAYMENTS_SQL),
     "namesake_branches": (catalogue.namesake_branches, quality.NAMESAKE_BRANCHES_SQL),
+    "receivables_ageing": (catalogue.receivables_ageing, collections.RECEIVABLES_AGEING_SQL),
+    "collection_rate_by_cohort": (catalogue.collection_rate_by_cohort, collections.COLLECTION_RATE_BY_COHORT_SQL),
 }
 
 

@@ -166,3 +166,27 @@ def test_product_balances_group_unknown(spark, edge):
     ledger = balances.build_ledger(odd, edge.payments)
     rows = {r.product_name: r.sales_count for r in collections.product_balances(ledger).collect()}
     assert rows[None] == 1 and rows["DS"] == 1
+
+
+def test_receivables_ageing(ledger):
+    import datetime as dt
+
+    rows = {(r.branch_id, r.age_bucket): (r.sales_count, r.pending_total)
+            for r in collections.receivables_ageing(ledger, dt.date(2025, 1, 1)).collect()}
+    assert rows == {
+        (1, "over 365 days"): (1, money(5000)),
+        (1, "joins later"): (1, money(20000)),
+        (None, "joins later"): (1, money("5000.01")),
+        (4, "joins later"): (1, money(20000)),
+        (2, "no date"): (1, money(22000)),
+    }
+
+
+def test_collection_rate_by_cohort(ledger):
+    import datetime as dt
+
+    rows = {r.cohort_month: r for r in collections.collection_rate_by_cohort(ledger).collect()}
+    assert rows[dt.date(2025, 6, 1)].gross_total == money(28000)
+    assert rows[dt.date(2025, 6, 1)].received_total == money("23999.99")
+    assert rows[dt.date(2025, 1, 1)].collected_pct == 0.0
+    assert rows[None].sales_count == 1
