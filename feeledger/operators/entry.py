@@ -22,6 +22,7 @@ from feeledger.functions.domains import canonical_method, canonical_product, can
 from feeledger.functions.money import exceeds_money_range, round_paise
 from feeledger.operators.access import restrict_to_scope
 from feeledger.operators.balances import LEDGER_SQL
+from feeledger.operators.keys import stored_matches
 from feeledger.schema import MIN_PAYMENT, MONEY, PAYMENT_COLUMNS, SALE_COLUMNS
 
 _SCOPE_1 = """(SELECT role = 'Super Admin' AS sees_all, branch_id FROM users WHERE user_id = 1
@@ -120,12 +121,6 @@ def resolve_branch_ids(batch: DataFrame, branches: DataFrame, scope: DataFrame)
     return keyed.join(lookup, "name_key", "left").select("row_no", "branch_id")
 
 
-def _stored_matches(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Rows of ``stored`` whose ``key`` occurs in the batch."""
-    wanted = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    return stored.join(wanted, key, "left_semi")
-
-
 def validate_sales(batch: DataFrame, sales: DataFrame, branches: DataFrame, scope: DataFrame) -> DataFrame:
     """Every batch row with ``reason`` and the resolved in-scope ``branch_id``.
 
@@ -157,7 +152,7 @@ def validate_sales(batch: DataFrame, sales: DataFrame, branches: DataFrame, scop
     rows = rows.withColumn("early_reason", first_reason(early))
 
     taken = (
-        _stored_matches(sales.select("mobile_number"), rows, "mobile_number")
+        stored_matches(sales.select("mobile_number"), rows, "mobile_number")
         .distinct()
         .withColumn("stored", F.lit(True))
     )
@@ -179,7 +174,7 @@ def validate_payments(batch: DataFrame, sales: DataFrame, scope: DataFrame) -> D
     unknown_method (spaces significant), out_of_range, unknown_sale, sale_not_open,
     out_of_scope.  Repeated rows are judged independently.
     """
-    paid = _stored_matches(sales.select("sale_id", "branch_id", "status"), batch, "sale_id")
+    paid = stored_matches(sales.select("sale_id", "branch_id", "status"), batch, "sale_id")
     visible = restrict_to_scope(paid, scope).select("sale_id", F.lit(True).alias("visible"))
     known = paid.select("sale_id", F.lit(True).alias("known"), "status").join(visible, "sale_id", "left")
     rows = batch.join(known.withColumnRenamed("status", "sale_status"), "sale_id", "left")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.operators import access, balances, collections, dashboard, entry, quality, reports
+from feeledger.operators.keys import without_stored
 from feeledger.schema import DEFAULT_END, DEFAULT_START, PAYMENT_FEED
 from feeledger.sources.tables import Tables
 
@@ -233,7 +234,7 @@ def unmatched_feed_payments(spark: SparkSession, root: str) -> DataFrame:
     """Feed payments whose sale is null or unknown: they change no balance."""
     t = Tables(spark, root)
     feed = _distinct_feed(t)
-    unknown = feed.join(t.sales.select("sale_id"), "sale_id", "left_anti")
+    unknown = without_stored(feed, t.sales, "sale_id")
     return unknown.select(*[f.name for f in PAYMENT_FEED.fields])
 
 

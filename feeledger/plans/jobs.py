@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feeledger.functions.domains import canonical_role
 from feeledger.operators import access, balances, entry
+from feeledger.operators.keys import without_stored
 from feeledger.schema import BRANCHES, LEDGER, MAX_LENGTHS, PAYMENT_COLUMNS, USERS
 from feeledger.sources.store import (
     cut_lineage,
@@ -156,7 +157,7 @@ def reload_users(spark: SparkSession, root: str, users_dir: str | None = None) -
 def new_feed_payments(feed: DataFrame, payments: DataFrame) -> DataFrame:
     """Distinct feed payments whose id is not stored yet, in the stored payment form."""
     distinct = feed.dropDuplicates(["payment_id"]).select(*PAYMENT_COLUMNS)
-    return distinct.join(payments.select("payment_id"), "payment_id", "left_anti")
+    return without_stored(distinct, payments, "payment_id")
 
 
 def merge_payments(

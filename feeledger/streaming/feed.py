@@ -27,6 +27,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from feeledger.functions.domains import canonical_method
 from feeledger.operators.balances import build_ledger, refresh_balances
+from feeledger.operators.keys import without_stored
 from feeledger.schema import LEDGER, LEDGER_COLUMNS, PAYMENT_COLUMNS, PAYMENT_FEED, TOTAL
 from feeledger.sources.store import completed, read_latest, read_version, version_path, write_version
 
@@ -64,11 +65,9 @@ class AppliedLog:
 
     def new_payments(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Payments of ``batch`` applied neither by an earlier batch nor stored elsewhere."""
-        rows = batch.dropDuplicates(["payment_id"])
-        earlier = self.read(before=batch_id).select("payment_id")
-        rows = rows.join(earlier, "payment_id", "left_anti")
+        rows = without_stored(batch.dropDuplicates(["payment_id"]), self.read(before=batch_id), "payment_id")
         if self.already_stored is not None:
-            rows = rows.join(self.already_stored.select("payment_id"), "payment_id", "left_anti")
+            rows = without_stored(rows, self.already_stored, "payment_id")
         return rows.select(*[f.name for f in PAYMENT_FEED.fields])
 
     def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
