@@ -181,10 +181,17 @@ def unpaid_sales(sales: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def backdated_payments(payments: DataFrame, sales: DataFrame) -> DataFrame:
-    """Payments dated before the joining date of the sale they pay."""
+    """Payments dated before the joining date of the sale they pay.
+
+    Distinct (sale, payment day) pairs are compared with the sales first, so a sale with a
+    huge number of payments contributes one row per day; only the back-dated pairs are joined
+    back to the payment rows.
+    """
     dated = payments.where(F.col("payment_date").isNotNull() & F.col("sale_id").isNotNull())
     sale_dates = sales.where(F.col("date").isNotNull()).select("sale_id", F.col("date").alias("sale_date"))
-    joined = dated.join(sale_dates, "sale_id", "inner").where(F.col("payment_date") < F.col("sale_date"))
+    days = dated.select("sale_id", "payment_date").distinct()
+    early = days.join(sale_dates, "sale_id", "inner").where(F.col("payment_date") < F.col("sale_date"))
+    joined = dated.join(early, ["sale_id", "payment_date"], "inner")
     return joined.select(
         "payment_id",
         "sale_id",

@@ -112,11 +112,14 @@ QUALIFY group_size > 1
 def orphans(child: DataFrame, fk_name: str, row_key: str, ref: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows of ``child`` whose non-null ``ref`` names no ``parent_key`` in ``parent``.
 
-    The parent keys are de-duplicated before the anti-join; a hot reference on the child side
-    is split across tasks by AQE's skew handling.
+    The child's distinct references are checked first (partial aggregation collapses a hot
+    reference to one row per task), and only the missing ones are joined back to the child
+    rows, a small side that AQE broadcasts when its measured size allows.
     """
     keys = parent.select(F.col(parent_key).alias(ref)).where(F.col(ref).isNotNull()).distinct()
-    missing = child.where(F.col(ref).isNotNull()).join(keys, ref, "left_anti")
+    refs = child.select(ref).where(F.col(ref).isNotNull()).distinct()
+    missing_refs = refs.join(keys, ref, "left_anti")
+    missing = child.join(missing_refs, ref, "left_semi")
     return missing.select(
         F.lit(fk_name).alias("fk"), F.col(row_key).cast("bigint").alias("row_key"), F.col(ref).alias("ref_id")
     )
