@@ -71,15 +71,20 @@ def pending_column(gross: Column | str = "gross_sales", received: Column | str =
     return to_money(g - r, "pending_amount")
 
 
-def with_balances(sales: DataFrame, paid: DataFrame) -> DataFrame:
-    """Attach ``received_amount`` and ``pending_amount`` from a per-sale paid total."""
-    joined = sales.join(paid, "sale_id", "left")
+def with_received_amount(sales: DataFrame, paid: DataFrame) -> DataFrame:
+    """Attach ``received_amount`` from a per-sale paid total: 0.00 when the sale has none."""
     received = to_money(F.coalesce(F.col("paid"), F.lit(0)), "received_amount")
-    return (
-        joined.withColumn("received_amount", received)
-        .withColumn("pending_amount", pending_column())
-        .select(*LEDGER_COLUMNS)
-    )
+    return sales.join(paid, "sale_id", "left").withColumn("received_amount", received).drop("paid")
+
+
+def with_pending_amount(df: DataFrame) -> DataFrame:
+    """Attach ``pending_amount`` = gross minus received (null with a null gross, never clamped)."""
+    return df.withColumn("pending_amount", pending_column())
+
+
+def with_balances(sales: DataFrame, paid: DataFrame) -> DataFrame:
+    """The ledger columns of ``sales`` given a per-sale paid total."""
+    return with_pending_amount(with_received_amount(sales, paid)).select(*LEDGER_COLUMNS)
 
 
 def build_ledger(sales: DataFrame, payments: DataFrame) -> DataFrame:

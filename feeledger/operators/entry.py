@@ -240,16 +240,20 @@ def accepted_payments(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("reason").isNull()).select(*PAYMENT_COLUMNS)
 
 
-def payment_entry_choices(ledger: DataFrame, scope: DataFrame) -> DataFrame:
-    """Open sales a user may post a payment to, with pending amount and a selector label.
+def payable_sales(ledger: DataFrame, scope: DataFrame) -> DataFrame:
+    """Open sales in the user's scope, whatever their balance: ``sale_id, name, pending_amount``.
 
-    A Super Admin sees branchless sales too.  Fully paid and overpaid open sales are offered.
+    A Super Admin sees branchless sales too; fully paid and overpaid open sales stay in.
     """
     open_ledger = ledger.where(is_open("status")).select("sale_id", "branch_id", "name", "pending_amount")
-    visible = restrict_to_scope(open_ledger, scope)
-    return visible.select(
-        "sale_id",
-        "name",
-        "pending_amount",
-        selector_label("sale_id", "name", "pending_amount").alias("selector_str"),
-    )
+    return restrict_to_scope(open_ledger, scope).select("sale_id", "name", "pending_amount")
+
+
+def sale_labels(payable: DataFrame) -> DataFrame:
+    """Add ``selector_str``, e.g. ``ID 1 - Student A - ₹5,000.0 Pending``; null with a null part."""
+    return payable.withColumn("selector_str", selector_label("sale_id", "name", "pending_amount"))
+
+
+def payment_entry_choices(ledger: DataFrame, scope: DataFrame) -> DataFrame:
+    """Open sales a user may post a payment to, with pending amount and a selector label."""
+    return sale_labels(payable_sales(ledger, scope))
