@@ -246,21 +246,27 @@ def branch_method_mix(payments: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def payment_running_balance(payments: DataFrame, sales: DataFrame, run_length: int = RUN_LENGTH) -> DataFrame:
-    """Statement of account: after each payment, what its sale has received and still owes.
+def _running_columns(received, gross) -> list:
+    return [
+        "payment_id",
+        "sale_id",
+        "payment_date",
+        "amount_paid",
+        received.cast(TOTAL).alias("received_to_date"),
+        (gross - received).cast(TOTAL).alias("pending_after"),
+    ]
 
-    Order within a sale: payment date ascending with null dates first, then ``payment_id``.
-    A sale may have a huge number of payments, so the running sum is computed in two levels
-    instead of one window over the whole sale:
-
-    * rows are cut into runs keyed by (sale, payment day, ``payment_id // run_length``); each
-      run is contiguous in the order and holds at most ``run_length`` payments;
-    * a window inside each run gives the running sum within the run;
-    * the runs' totals, one row per run, get their offset from a window per sale;
-    * run offset plus the in-run sum is the running balance.
+
+def _running_in_runs(rows: DataFrame, sales: DataFrame, run_length: int) -> DataFrame:
+    """Running balances of sales with very many payments, in two levels.
+
+    Rows are cut into runs keyed by (sale, payment day, ``payment_id // run_length``); each run
+    is contiguous in the statement order and holds at most ``run_length`` payments.  A window
+    inside each run gives the in-run sum; one row per run gets its offset from a window over
+    the sale's runs; offset plus in-run sum is the balance.
     """
     day = F.coalesce(F.unix_date("payment_date").cast("bigint"), F.lit(-(1 << 40)).cast("bigint"))
-    rows = payments.where(F.col("sale_id").isNotNull()).select(
+    rows = rows.select(
         "payment_id",
         "sale_id",
         "payment_date",
@@ -273,24 +279,38 @@ def payment_running_balance(payments: DataFrame, sales: DataFrame, run_length: i
         Window.unboundedPreceding, Window.currentRow
     )
     rows = rows.withColumn("in_run", F.coalesce(F.sum("amount_paid").over(in_run), F.lit(0)))
-
     runs = rows.groupBy(*run_keys).agg(F.sum("amount_paid").alias("run_total"))
     runs = runs.join(sales.select("sale_id", "gross_sales"), "sale_id", "inner")
     before = Window.partitionBy("sale_id").orderBy("day_key", "run_key").rowsBetween(
         Window.unboundedPreceding, -1
     )
     runs = runs.withColumn("offset", F.coalesce(F.sum("run_total").over(before), F.lit(0)))
-
     joined = rows.join(runs.select(*run_keys, "offset", "gross_sales"), run_keys, "inner")
-    received = (F.col("offset") + F.col("in_run")).cast(TOTAL)
-    return joined.select(
-        "payment_id",
-        "sale_id",
-        "payment_date",
-        "amount_paid",
-        received.alias("received_to_date"),
-        (F.col("gross_sales") - received).cast(TOTAL).alias("pending_after"),
-    )
+    return joined.select(*_running_columns(F.col("offset") + F.col("in_run"), F.col("gross_sales")))
+
+
+def payment_running_balance(
+    payments: DataFrame, sales: DataFrame, run_length: int = RUN_LENGTH, heavy_threshold: int = RUN_LENGTH
+) -> DataFrame:
+    """Statement of account: after each payment, what its sale has received and still owes.
+
+    Order within a sale: payment date ascending with null dates first, then ``payment_id``.
+    Sales with at most ``heavy_threshold`` payments get one window per sale, after a join with
+    sales on the same key (one shuffle of the payments).  Sales above it, found with a
+    partially aggregated count, go through :func:`_running_in_runs` so that no task ever holds
+    more than ``run_length`` payments of one sale.
+    """
+    known = payments.where(F.col("sale_id").isNotNull())
+    counts = known.groupBy("sale_id").agg(F.count(F.lit(1)).alias("n"))
+    heavy = counts.where(F.col("n") > F.lit(heavy_threshold)).select("sale_id")
+
+    light = known.join(heavy, "sale_id", "left_anti").join(sales.select("sale_id", "gross_sales"), "sale_id")
+    order = Window.partitionBy("sale_id").orderBy(F.col("payment_date").asc_nulls_first(), "payment_id")
+    so_far = F.coalesce(F.sum("amount_paid").over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    light = light.select(*_running_columns(so_far, F.col("gross_sales")))
+
+    many = _running_in_runs(known.join(heavy, "sale_id", "left_semi"), sales, run_length)
+    return light.unionByName(many)
 
 
 def top_pending_by_branch(ledger: DataFrame, k: int = 10) -> DataFrame:

@@ -79,3 +79,13 @@ def test_matches_sql(spark, data_dir, folder, name):
 def test_branch_names_keep_repeats(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     assert difference(catalogue.branch_names(spark, root), "SELECT branch_name FROM branches", root) is None
+
+
+def test_running_balance_of_hot_sales_matches_sql(spark, data_dir):
+    # A low threshold sends the hot sale through the run-based path, with many short runs.
+    from feeledger.sources.tables import Tables
+
+    root = f"{data_dir}/sf0.01"
+    t = Tables(spark, root)
+    df = collections.payment_running_balance(t.payments, t.sales, run_length=64, heavy_threshold=20)
+    assert difference(df, collections.PAYMENT_RUNNING_BALANCE_SQL, root) is None

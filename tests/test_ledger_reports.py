@@ -126,9 +126,15 @@ def test_balances_as_of(edge):
     assert rows[8].received_as_of == money(0)
 
 
-def test_running_balance_small_runs(edge):
-    # Runs of two payment ids force the two-level computation to cross run boundaries.
-    rows = by_id(collections.payment_running_balance(edge.payments, edge.sales, run_length=2), "payment_id")
+@pytest.mark.parametrize("heavy_threshold", [0, 1, 1000])
+def test_running_balance(edge, heavy_threshold):
+    # Runs of two payment ids force the two-level computation to cross run boundaries; the
+    # thresholds send every sale, the multi-payment sales, or no sale down that path.
+    rows = by_id(
+        collections.payment_running_balance(edge.payments, edge.sales, run_length=2, heavy_threshold=heavy_threshold),
+        "payment_id",
+    )
+    assert sorted(rows) == [1, 2, 3, 4, 5, 6, 7, 8]
     assert rows[4].received_to_date == money(5000)
     assert rows[3].received_to_date == money(20000)
     assert rows[2].received_to_date == money(5000)
