@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from feeledger.functions.money import to_money, zero_if_null
 from feeledger.schema import LEDGER_COLUMNS, TOTAL
 
-# Total amount paid per sale, as a reference query over the stored tables.
+# The ledger as plain SQL over the stored tables, for checking with another engine.
 LEDGER_SQL = """
 SELECT s.sale_id, s.branch_id, s.date, s.name, s.mobile_number, s.product_name, s.gross_sales,
        CAST(COALESCE(p.paid, 0) AS DECIMAL(12,2)) AS received_amount,

@@ -1,7 +1,7 @@
 """The fixed report catalogue: fifteen questions about sales, branches and payments.
 
 Reports are unscoped: pass them the output of :func:`access.restrict_to_scope` to limit
-them to one user.  Each report has a reference SQL text beside it that states the same result
+them to one user.  Each report has an equivalent SQL text beside it that states the same result
 over the stored tables, for checking against an independent engine.
 """
 
