@@ -292,66 +292,81 @@ def validate_payments(spark: SparkSession, root: str, user_id: int = HEAD_OFFICE
 
 
 def report_all_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Report 1: every sale with its ten ledger columns."""
     return reports.all_sales(_ledger(Tables(spark, root)))
 
 
 def report_all_branches(spark: SparkSession, root: str) -> DataFrame:
+    """Report 2: every branch as stored."""
     return reports.all_branches(Tables(spark, root).branches)
 
 
 def report_all_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Report 3: every stored payment as stored."""
     return reports.all_payments(Tables(spark, root).payments)
 
 
 def report_open_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Report 4: open sales with their balances, whatever they owe."""
     return reports.open_sales(_ledger(Tables(spark, root)))
 
 
 def report_total_gross(spark: SparkSession, root: str) -> DataFrame:
+    """Report 5: total gross over all sales."""
     return reports.total_gross(Tables(spark, root).sales)
 
 
 def report_total_received(spark: SparkSession, root: str) -> DataFrame:
+    """Report 6: total received over all sales."""
     return reports.total_received(_ledger(Tables(spark, root)))
 
 
 def report_total_pending(spark: SparkSession, root: str) -> DataFrame:
+    """Report 7: total of the per-sale pending amounts."""
     return reports.total_pending(_ledger(Tables(spark, root)))
 
 
 def report_average_gross(spark: SparkSession, root: str) -> DataFrame:
+    """Report 8: average gross of the sales with a known gross."""
     return reports.average_gross(Tables(spark, root).sales)
 
 
 def report_sales_with_branch(spark: SparkSession, root: str) -> DataFrame:
+    """Report 9: sale details with their branch name."""
     t = Tables(spark, root)
     return reports.sales_with_branch(t.sales, t.branches)
 
 
 def report_paid_per_sale(spark: SparkSession, root: str) -> DataFrame:
+    """Report 10: every sale with the total of its payments, null when unpaid."""
     t = Tables(spark, root)
     return reports.paid_per_sale_report(t.sales, t.payments)
 
 
 def report_gross_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    """Report 11: total gross per branch name, namesakes merged."""
     t = Tables(spark, root)
     return reports.gross_by_branch(t.sales, t.branches)
 
 
 def report_sale_payment_methods(spark: SparkSession, root: str) -> DataFrame:
+    """Report 12: each sale with every distinct payment method used."""
     t = Tables(spark, root)
     return reports.sale_payment_methods(t.sales, t.payments)
 
 
 def report_high_pending(spark: SparkSession, root: str, threshold: int = 5000) -> DataFrame:
+    """Report 13: sales owing more than ``threshold``."""
     return reports.high_pending(_ledger(Tables(spark, root)), threshold)
 
 
 def report_top_sales(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Report 14: the ``k`` largest sales by gross, ranked."""
     return reports.top_sales(_ledger(Tables(spark, root)), k)
 
 
 def report_top_branch(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
+    """Report 15: the ``k`` branch names with the highest total gross."""
     t = Tables(spark, root)
     return reports.top_branch(t.sales, t.branches, k)
 
