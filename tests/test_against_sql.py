@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from feeledger.operators import access, balances, collections, dashboard, entry, quality, reports
@@ -73,6 +75,8 @@ CASES = {
 def test_matches_sql(spark, data_dir, folder, name):
     job, sql = CASES[name]
     root = f"{data_dir}/{folder}"
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables")
     assert difference(job(spark, root), sql, root) is None
 
 

@@ -26,6 +26,7 @@ class _Session:
 
 
 def test_reads_in_key_ranges(spark, edge):
+    # The connection URL is made up for the test; nothing connects to it.
     reader = _Reader(spark, edge.sales.withColumn("gross_sales", edge.sales.gross_sales.cast("double")), (1, 8))
     df = jdbc.read_jdbc_table(_Session(reader), "jdbc:example://ops", "customer_sales", partitions=4)
     assert reader.calls[0]["table"].startswith("(SELECT MIN(sale_id) AS lo, MAX(sale_id) AS hi FROM customer_sales)")
