@@ -17,12 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.schema import ADMIN, ALL_BRANCHES_LABEL, SUPER_ADMIN
-
-# Branch key of the all-branches scope; it only ever meets ``sees_all = true``, so it cannot
-# collide with a real branch id, which always travels with ``sees_all = false``.
-def _all_key():
-    return F.lit(0).cast("bigint")
-
 # Every user's role and branch with the branch's name, or a fixed label.
 USER_SCOPES_SQL = """
 SELECT u.user_id, u.username, u.role, u.branch_id,
@@ -39,6 +33,15 @@ FROM users u JOIN customer_sales s
 """
 
 
+def _all_key():
+    """Branch key of the all-branches scope.
+
+    It only ever travels with ``sees_all = true``, so it cannot collide with a real branch id,
+    which always travels with ``sees_all = false``.
+    """
+    return F.lit(0).cast("bigint")
+
+
 def user_scopes(users: DataFrame, branches: DataFrame) -> DataFrame:
     """Each user's role and branch, labelled with the branch name or ``All Branches``."""
     names = branches.select("branch_id", "branch_name")
