@@ -5,10 +5,11 @@ branch); an ``Admin`` with a branch sees that branch's sales; every other user (
 Admin without a branch) sees nothing.  The branch label shown at sign-in grants nothing.
 
 A scope is a frame with one row per user: ``user_id``, ``sees_all`` and ``scope_branch_id``.
-Visibility is an equi-join on ``(sees_all, branch key)``: each sale offers two keys, its own
-branch and the all-branches key, so no user-by-sale product is ever formed except the pairs
-that are visible.  The scope side is the users table, a small dimension that AQE broadcasts
-when its measured size is below the broadcast threshold.
+For every user at once, visibility is an equi-join on ``(sees_all, branch key)``: each sale
+offers two keys, its own branch and the all-branches key, so no user-by-sale product is ever
+formed except the pairs that are visible; the users side is a small dimension that AQE
+broadcasts by measured size.  For one user the scope is at most one row (``user_id`` is a
+key) and is applied as a filter through a scalar subquery, with no join at all.
 """
 
 from __future__ import annotations
@@ -90,5 +91,14 @@ def visible_sales(users: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def restrict_to_scope(sales: DataFrame, scope: DataFrame, keep_flags: bool = False) -> DataFrame:
-    """Rows of ``sales`` visible to a single user's ``scope``; none when it is empty."""
-    return visible_pairs(sales, scope.select("sees_all", "scope_branch_id"), keep_flags)
+    """Rows of ``sales`` visible to a single user's ``scope`` (at most one row); none when empty.
+
+    The scope row is read as one scalar subquery, so visibility is a plain filter on the sales
+    rows: no join, no shuffle, and no hot join key however many sales a Super Admin sees.
+    With ``keep_flags`` the ``sees_all`` flag of the scope is kept as a column.
+    """
+    row = scope.select(F.struct("sees_all", "scope_branch_id").alias("s")).scalar()
+    sees_all = F.coalesce(row.getField("sees_all"), F.lit(False))
+    own_branch = F.coalesce(F.col("branch_id") == row.getField("scope_branch_id"), F.lit(False))
+    visible = sales.where(sees_all | own_branch)
+    return visible.withColumn("sees_all", sees_all) if keep_flags else visible
