@@ -5,11 +5,10 @@ branch); an ``Admin`` with a branch sees that branch's sales; every other user (
 Admin without a branch) sees nothing.  The branch label shown at sign-in grants nothing.
 
 A scope is a frame with one row per user: ``user_id``, ``sees_all`` and ``scope_branch_id``.
-For every user at once, visibility is an equi-join on ``(sees_all, branch key)``: each sale
-offers two keys, its own branch and the all-branches key, so no user-by-sale product is ever
-formed except the pairs that are visible; the users side is a small dimension that AQE
-broadcasts by measured size.  For one user the scope is at most one row (``user_id`` is a
-key) and is applied as a filter through a scalar subquery, with no join at all.
+For every user at once, Admins meet their branch's sales through an equi-join on the branch
+and Super Admins' pairs are exploded from their (bounded) id list on each sale row.  For one
+user the scope is at most one row (``user_id`` is a key) and is applied as a filter through a
+scalar subquery, with no join at all.
 """
 
 from __future__ import annotations
@@ -71,23 +70,20 @@ def scope_of(users: DataFrame, user_id: int) -> DataFrame:
     return scopes(users.where(F.col("user_id") == F.lit(user_id)))
 
 
-def _with_scope_keys(sales: DataFrame) -> DataFrame:
-    """Each sale under its own branch key (when it has a branch) and the all-branches key."""
-    own = F.struct(F.lit(False).alias("sees_all"), F.col("branch_id").alias("scope_branch_id"))
-    every = F.struct(F.lit(True).alias("sees_all"), _all_key().alias("scope_branch_id"))
-    keys = F.when(F.col("branch_id").isNull(), F.array(every)).otherwise(F.array(own, every))
-    return sales.withColumn("_key", F.explode(keys)).select("*", "_key.*").drop("_key")
-
-
-def visible_pairs(sales: DataFrame, scope: DataFrame, keep_flags: bool = False) -> DataFrame:
-    """Sales joined to every scope row that may see them (scope columns plus sale columns)."""
-    joined = _with_scope_keys(sales).join(scope, ["sees_all", "scope_branch_id"], "inner")
-    return joined if keep_flags else joined.drop("sees_all", "scope_branch_id")
-
-
 def visible_sales(users: DataFrame, sales: DataFrame) -> DataFrame:
-    """One row per (user, sale) the user may see."""
-    return visible_pairs(sales.select("sale_id", "branch_id"), scopes(users)).select("user_id", "sale_id")
+    """One row per (user, sale) the user may see.
+
+    Admins meet their branch's sales through an equi-join on ``branch_id``.  Super Admins see
+    every sale, so their pairs are made by exploding the list of Super Admin ids, gathered by
+    one scalar subquery over the users table (a fixed-size dimension), on every sale row: no
+    join and no join key that every sale would share.
+    """
+    scope = scopes(users)
+    admins = scope.where(~F.col("sees_all")).select("user_id", F.col("scope_branch_id").alias("branch_id"))
+    admin_pairs = sales.select("sale_id", "branch_id").join(admins, "branch_id", "inner")
+    supers = scope.where(F.col("sees_all")).agg(F.sort_array(F.collect_list("user_id")).alias("ids")).scalar()
+    super_pairs = sales.select("sale_id", F.explode(supers).alias("user_id"))
+    return admin_pairs.select("user_id", "sale_id").unionByName(super_pairs.select("user_id", "sale_id"))
 
 
 def restrict_to_scope(sales: DataFrame, scope: DataFrame, keep_flags: bool = False) -> DataFrame:
