@@ -139,35 +139,45 @@ def orphan_references(
 
 def duplicate_keys(df: DataFrame, key_name: str, key: Column | str) -> DataFrame:
     """Non-null values of ``key`` that occur in two or more rows, with their counts."""
-    value = F.col(key) if isinstance(key, str) else key
+    return repeated_values(df, [(key_name, key)])
+
+
+def repeated_values(df: DataFrame, keys: Sequence[tuple[str, Column | str]]) -> DataFrame:
+    """Repeated non-null values of several keys of one table, in one scan and one shuffle.
+
+    Each row contributes one ``(key_name, key_value)`` pair per key; the pairs are counted
+    with partial aggregation and only counts above one are kept.
+    """
+    pairs = F.array(
+        *[
+            F.struct(F.lit(name).alias("key_name"), (F.col(k) if isinstance(k, str) else k).cast("string").alias("key_value"))
+            for name, k in keys
+        ]
+    )
+    exploded = df.select(F.explode(pairs).alias("p")).select("p.key_name", "p.key_value")
     counted = (
-        df.select(value.cast("string").alias("key_value"))
-        .where(F.col("key_value").isNotNull())
-        .groupBy("key_value")
+        exploded.where(F.col("key_value").isNotNull())
+        .groupBy("key_name", "key_value")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    return counted.where(F.col("occurrences") > 1).select(
-        F.lit(key_name).alias("key_name"), "key_value", "occurrences"
-    )
+    return counted.where(F.col("occurrences") > 1)
 
 
 def duplicate_key_audit(
     branches: DataFrame, sales: DataFrame, users: DataFrame, payments: DataFrame, sale_batch: DataFrame
 ) -> DataFrame:
     """Repeated values of every declared key and unique column; e-mails compare in lower case."""
-    checks = [
-        duplicate_keys(branches, "branches.branch_id", "branch_id"),
-        duplicate_keys(sales, "customer_sales.sale_id", "sale_id"),
-        duplicate_keys(sales, "customer_sales.mobile_number", "mobile_number"),
-        duplicate_keys(users, "users.user_id", "user_id"),
-        duplicate_keys(users, "users.email", F.lower("email")),
-        duplicate_keys(payments, "payment_splits.payment_id", "payment_id"),
-        duplicate_keys(sale_batch, "sale_batch.mobile_number", "mobile_number"),
-    ]
-    result = checks[0]
-    for check in checks[1:]:
-        result = result.unionByName(check)
-    return result
+    return (
+        repeated_values(branches, [("branches.branch_id", "branch_id")])
+        .unionByName(
+            repeated_values(
+                sales, [("customer_sales.sale_id", "sale_id"), ("customer_sales.mobile_number", "mobile_number")]
+            )
+        )
+        .unionByName(repeated_values(users, [("users.user_id", "user_id"), ("users.email", F.lower("email"))]))
+        .unionByName(repeated_values(payments, [("payment_splits.payment_id", "payment_id")]))
+        .unionByName(repeated_values(sale_batch, [("sale_batch.mobile_number", "mobile_number")]))
+    )
 
 
 def _too_long(column: str) -> tuple[str, str, Column]:
