@@ -51,9 +51,15 @@ def version_path(table_dir: str, version: int) -> str:
 
 
 def write_version(df: DataFrame, table_dir: str, version: int) -> str:
-    """Write one version of a versioned table; rewriting the same version replaces it."""
+    """Write one version of a versioned table, once.
+
+    A version that was completed before (its ``_SUCCESS`` marker exists) is kept as it is:
+    versions are derived deterministically, so a replayed step would write the same rows.
+    Only the partial output of a failed attempt at the same version is replaced.
+    """
     path = version_path(table_dir, version)
-    df.write.mode("overwrite").parquet(path)
+    if not completed(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
     return path
 
 

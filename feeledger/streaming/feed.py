@@ -8,9 +8,9 @@ a late arrival counts like any other.
 
 Micro-batches run through ``foreachBatch``, which may replay a batch after a failure.  Replays
 are harmless: the payments new in batch ``n`` are computed against the log of batches before
-``n`` only, the log partition of batch ``n`` is overwritten rather than appended, and every
-output version ``n`` is derived from version ``n - 1`` and batch ``n`` alone and overwritten
-too.  The streaming checkpoint records which files were consumed, so a restart continues with
+``n`` only, and every output version ``n`` is derived from version ``n - 1`` and batch ``n``
+alone, so a replay would write the same rows; the log partition and the output version of a
+batch are therefore written once and kept when a replay finds them complete.  The streaming checkpoint records which files were consumed, so a restart continues with
 the next batch and neither loses nor double-counts a payment.  No state store is used, so
 state does not grow with the number of payments ever seen.
 """
@@ -46,7 +46,7 @@ def read_feed_stream(spark: SparkSession, files: str, max_files_per_trigger: int
 
 
 class AppliedLog:
-    """The feed payments a job has applied, one partition per micro-batch."""
+    """The feed payments a job has applied, one partition folder per micro-batch."""
 
     def __init__(self, spark: SparkSession, work_dir: str, already_stored: DataFrame | None = None):
         self.spark = spark
@@ -55,8 +55,7 @@ class AppliedLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Applied payments, optionally only those of batches before ``before``."""
-        # Partitions are committed one by one out of a hidden staging folder, so whatever
-        # is visible is complete; a log that was never written does not exist yet.
+        # A log that was never written does not exist yet.
         try:
             log = self.spark.read.schema(FEED_LOG).parquet(self.path)
         except AnalysisException:
@@ -71,15 +70,16 @@ class AppliedLog:
         return rows.select(*[f.name for f in PAYMENT_FEED.fields])
 
     def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Write the new payments of ``batch_id`` once and return them as written."""
-        new = self.new_payments(batch, batch_id).withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
-        (
-            new.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("applied_batch")
-            .parquet(self.path)
-        )
-        return self.read().where(F.col("applied_batch") == F.lit(batch_id)).drop("applied_batch")
+        """Write the new payments of ``batch_id`` once and return them as written.
+
+        Each batch has its own partition folder.  A replayed batch finds it completed and
+        keeps it (the new payments of a batch depend only on earlier batches); only the
+        partial output of a failed attempt is replaced.
+        """
+        path = f"{self.path}/applied_batch={batch_id}"
+        if not completed(self.spark, path):
+            self.new_payments(batch, batch_id).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(PAYMENT_FEED).parquet(path)
 
 
 def _run(
