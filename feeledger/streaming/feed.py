@@ -98,6 +98,32 @@ def _previous(spark: SparkSession, table_dir: str, batch_id: int, schema: Struct
     return read_version(spark, table_dir, batch_id - 1, schema) if batch_id > 0 and completed(spark, path) else None
 
 
+class BalanceKeeper:
+    """Applies micro-batches of the feed to the ledger kept under ``work_dir``.
+
+    After batch ``n`` the payment table is ``stored_payments`` plus the applied log, each feed
+    payment stored once, and ``ledger/v=n`` holds every sale's balances over it.  Only the
+    sales a batch pays are recomputed; the other ledger rows are carried over.
+    """
+
+    def __init__(self, spark: SparkSession, sales: DataFrame, stored_payments: DataFrame, work_dir: str):
+        self.spark = spark
+        self.sales = sales
+        self.stored_payments = stored_payments.select(*PAYMENT_COLUMNS)
+        self.log = AppliedLog(spark, work_dir, already_stored=stored_payments)
+        self.ledger_dir = f"{work_dir.rstrip('/')}/ledger"
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        new = self.log.record(batch, batch_id).select(*PAYMENT_COLUMNS)
+        payments = self.stored_payments.unionByName(self.log.read(before=batch_id + 1).select(*PAYMENT_COLUMNS))
+        previous = _previous(self.spark, self.ledger_dir, batch_id, LEDGER)
+        if previous is None:
+            ledger = build_ledger(self.sales, payments)
+        else:
+            ledger = refresh_balances(previous, payments, new)
+        write_version(ledger, self.ledger_dir, batch_id)
+
+
 def stream_balances(
     spark: SparkSession,
     feed: DataFrame,
@@ -107,28 +133,9 @@ def stream_balances(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep sale balances current from the feed.
-
-    After micro-batch ``n`` the payment table is ``stored_payments`` plus the applied log, each
-    feed payment stored once, and ``ledger/v=n`` holds every sale's balances over it.  Only
-    the sales a batch pays are recomputed; the other ledger rows are carried over.
-    """
-    log = AppliedLog(spark, work_dir, already_stored=stored_payments)
-    ledger_dir = f"{work_dir.rstrip('/')}/ledger"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = log.record(batch, batch_id).select(*PAYMENT_COLUMNS)
-        payments = stored_payments.select(*PAYMENT_COLUMNS).unionByName(
-            log.read(before=batch_id + 1).select(*PAYMENT_COLUMNS)
-        )
-        previous = _previous(spark, ledger_dir, batch_id, LEDGER)
-        if previous is None:
-            ledger = build_ledger(sales, payments)
-        else:
-            ledger = refresh_balances(previous, payments, new)
-        write_version(ledger, ledger_dir, batch_id)
-
-    return _run(feed, checkpoint, handle, available_now)
+    """Keep sale balances current from the feed (see :class:`BalanceKeeper`)."""
+    keeper = BalanceKeeper(spark, sales, stored_payments, work_dir)
+    return _run(feed, checkpoint, keeper.apply, available_now)
 
 
 def current_ledger(spark: SparkSession, work_dir: str, sales: DataFrame, stored_payments: DataFrame) -> DataFrame:
@@ -139,38 +146,38 @@ def current_ledger(spark: SparkSession, work_dir: str, sales: DataFrame, stored_
     return read_latest(spark, ledger_dir, LEDGER).select(*LEDGER_COLUMNS)
 
 
-def _totals_stream(
-    spark: SparkSession,
-    feed: DataFrame,
-    work_dir: str,
-    checkpoint: str,
-    delta: Callable[[DataFrame], DataFrame],
-    keys: list[str],
-    schema: StructType,
-    available_now: bool,
-) -> StreamingQuery:
-    """Running ``payments_count`` and ``amount_total`` per key over the applied log.
+class TotalsKeeper:
+    """Applies micro-batches of the feed to running ``payments_count`` and ``amount_total``.
 
-    Version ``n`` is version ``n - 1`` plus the totals of batch ``n``'s new payments; without a
-    previous version it is recomputed from the whole applied log.
+    Version ``n`` under ``totals`` is version ``n - 1`` plus the totals of batch ``n``'s new
+    payments; without a previous version it is recomputed from the whole applied log.
     """
-    log = AppliedLog(spark, work_dir)
-    totals_dir = f"{work_dir.rstrip('/')}/totals"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = log.record(batch, batch_id)
-        previous = _previous(spark, totals_dir, batch_id, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        work_dir: str,
+        delta: Callable[[DataFrame], DataFrame],
+        keys: list[str],
+        schema: StructType,
+    ):
+        self.spark = spark
+        self.log = AppliedLog(spark, work_dir)
+        self.totals_dir = f"{work_dir.rstrip('/')}/totals"
+        self.delta, self.keys, self.schema = delta, keys, schema
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        new = self.log.record(batch, batch_id)
+        previous = _previous(self.spark, self.totals_dir, batch_id, self.schema)
         if previous is None:
-            merged = delta(log.read(before=batch_id + 1).drop("applied_batch"))
+            merged = self.delta(self.log.read(before=batch_id + 1).drop("applied_batch"))
         else:
-            merged = previous.unionByName(delta(new))
-        totals = merged.groupBy(*keys).agg(
+            merged = previous.unionByName(self.delta(new))
+        totals = merged.groupBy(*self.keys).agg(
             F.sum("payments_count").cast("bigint").alias("payments_count"),
             F.sum("amount_total").cast(TOTAL).alias("amount_total"),
         )
-        write_version(totals, totals_dir, batch_id)
-
-    return _run(feed, checkpoint, handle, available_now)
+        write_version(totals, self.totals_dir, batch_id)
 
 
 BRANCH_TOTALS = StructType(
@@ -214,7 +221,8 @@ def stream_branch_collections(
         paid = new.join(sales.select("sale_id", "branch_id"), "sale_id", "inner")
         return _counted(paid, ["branch_id"])
 
-    return _totals_stream(spark, feed, work_dir, checkpoint, delta, ["branch_id"], BRANCH_TOTALS, available_now)
+    keeper = TotalsKeeper(spark, work_dir, delta, ["branch_id"], BRANCH_TOTALS)
+    return _run(feed, checkpoint, keeper.apply, available_now)
 
 
 def feed_daily_totals(
@@ -230,8 +238,8 @@ def feed_daily_totals(
         )
         return _counted(keyed, ["arrival_day", "payment_method"])
 
-    keys = ["arrival_day", "payment_method"]
-    return _totals_stream(spark, feed, work_dir, checkpoint, delta, keys, DAILY_TOTALS, available_now)
+    keeper = TotalsKeeper(spark, work_dir, delta, ["arrival_day", "payment_method"], DAILY_TOTALS)
+    return _run(feed, checkpoint, keeper.apply, available_now)
 
 
 def current_totals(spark: SparkSession, work_dir: str, schema: StructType) -> DataFrame:
