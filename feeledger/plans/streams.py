@@ -2,7 +2,8 @@
 
 Each job reads the feed files as a stream, processes everything available (``availableNow``)
 and returns its maintained result.  Given the same ``work_dir`` a later run resumes from the
-checkpoint in it, consuming only files that arrived since.
+checkpoint in it, consuming only files that arrived since.  ``max_files_per_trigger`` bounds
+the size of each micro-batch.
 """
 
 from __future__ import annotations
@@ -18,31 +19,37 @@ def _work(spark: SparkSession, work_dir: str | None, job: str) -> str:
     return (work_dir or fresh_dir(spark, job)).rstrip("/")
 
 
-def stream_balances(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def stream_balances(
+    spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Sale balances kept current from the feed; returns the newest ledger."""
     t = Tables(spark, root)
     work = _work(spark, work_dir, "stream-balances")
-    stream = feed.read_feed_stream(spark, t.feed_files())
+    stream = feed.read_feed_stream(spark, t.feed_files(), max_files_per_trigger)
     query = feed.stream_balances(spark, stream, t.sales, t.payments, work, f"{work}/checkpoint")
     query.awaitTermination()
     return feed.current_ledger(spark, work, t.sales, t.payments)
 
 
-def stream_branch_collections(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def stream_branch_collections(
+    spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running feed collections per branch; returns the newest totals."""
     t = Tables(spark, root)
     work = _work(spark, work_dir, "stream-branch-collections")
-    stream = feed.read_feed_stream(spark, t.feed_files())
+    stream = feed.read_feed_stream(spark, t.feed_files(), max_files_per_trigger)
     query = feed.stream_branch_collections(spark, stream, t.sales, work, f"{work}/checkpoint")
     query.awaitTermination()
     return feed.current_totals(spark, work, feed.BRANCH_TOTALS)
 
 
-def feed_daily_totals(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def feed_daily_totals(
+    spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Feed payments per arrival day and channel; returns the newest totals."""
     t = Tables(spark, root)
     work = _work(spark, work_dir, "feed-daily-totals")
-    stream = feed.read_feed_stream(spark, t.feed_files())
+    stream = feed.read_feed_stream(spark, t.feed_files(), max_files_per_trigger)
     query = feed.feed_daily_totals(spark, stream, work, f"{work}/checkpoint")
     query.awaitTermination()
     return feed.current_totals(spark, work, feed.DAILY_TOTALS)
