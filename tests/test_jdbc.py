@@ -41,3 +41,24 @@ def test_empty_table_is_read_in_one_piece(spark, edge):
     reader = _Reader(spark, edge.branches.limit(0), (None, None))
     df = jdbc.read_jdbc_table(_Session(reader), "jdbc:example://ops", "branches")
     assert reader.calls[1]["column"] is None and df.count() == 0
+
+
+class _Tables:
+    """Stand-in reader answering each table's range query from the edge tables."""
+
+    def __init__(self, spark, frames):
+        self.spark, self.frames = spark, frames
+
+    def jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None, properties=None):
+        if table.endswith(" bounds"):
+            return self.spark.createDataFrame([(1, 8)], "lo bigint, hi bigint")
+        name = table.split(" FROM ")[1].split(")")[0]
+        return self.frames[name]
+
+
+def test_extract_all_writes_the_four_tables(spark, edge, scratch):
+    frames = {"branches": edge.branches, "users": edge.users, "customer_sales": edge.sales,
+              "payment_splits": edge.payments}
+    jdbc.extract_all(_Session(_Tables(spark, frames)), "jdbc:example://ops", scratch)
+    for name, frame in frames.items():
+        assert sorted(spark.read.parquet(f"{scratch}/{name}.parquet").collect()) == sorted(frame.collect())
