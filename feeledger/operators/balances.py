@@ -98,15 +98,23 @@ def build_ledger(sales: DataFrame, payments: DataFrame) -> DataFrame:
 def refresh_balances(ledger: DataFrame, payments: DataFrame, new_payments: DataFrame) -> DataFrame:
     """Recompute balances only for the sales that ``new_payments`` touch.
 
-    ``payments`` must already contain the new rows.  Untouched ledger rows pass through
-    unchanged; touched ones are recomputed from all of their payments, so merging the same
-    payments again gives the same ledger.  Payments with a null or unknown sale change nothing.
+    ``payments`` must already contain the new rows.  Touched sales get their balances
+    recomputed from all of their payments; every other ledger row passes through unchanged.
+    So merging the same payments again gives the same ledger, and payments with a null or
+    unknown sale change nothing.  The ledger is joined once, to one row per touched sale.
     """
     touched = new_payments.where(F.col("sale_id").isNotNull()).select("sale_id").distinct()
-    kept = ledger.join(touched, "sale_id", "left_anti")
-    touched_sales = ledger.join(touched, "sale_id", "left_semi").drop("received_amount", "pending_amount")
-    touched_paid = paid_per_sale(payments.join(touched, "sale_id", "left_semi"))
-    return kept.unionByName(with_balances(touched_sales, touched_paid))
+    paid = paid_per_sale(payments.join(touched, "sale_id", "left_semi"))
+    updates = touched.join(paid, "sale_id", "left").withColumn("touched", F.lit(True))
+    joined = ledger.join(updates, "sale_id", "left")
+    hit = F.coalesce(F.col("touched"), F.lit(False))
+    received = F.when(hit, to_money(F.coalesce(F.col("paid"), F.lit(0)), "received_amount")).otherwise(
+        F.col("received_amount")
+    )
+    refreshed = joined.withColumn("received_amount", received).withColumn(
+        "pending_amount", F.when(hit, pending_column()).otherwise(F.col("pending_amount"))
+    )
+    return refreshed.select(*LEDGER_COLUMNS)
 
 
 def balances_as_of(sales: DataFrame, payments: DataFrame, day: dt.date) -> DataFrame:

@@ -196,3 +196,15 @@ def test_collection_rate_by_cohort(ledger):
     assert rows[dt.date(2025, 6, 1)].received_total == money("23999.99")
     assert rows[dt.date(2025, 1, 1)].collected_pct == 0.0
     assert rows[None].sales_count == 1
+
+
+def test_refresh_leaves_untouched_rows_alone(spark, edge):
+    # A stale value on an untouched sale stays; a touched sale is recomputed from all payments.
+    ledger = balances.build_ledger(edge.sales, edge.payments).withColumn(
+        "received_amount", F.when(F.col("sale_id") == 2, money(1)).otherwise(F.col("received_amount"))
+    )
+    new = edge.payments.where("payment_id = 7").withColumn("payment_id", F.lit(70).cast("bigint"))
+    rows = by_id(balances.refresh_balances(ledger, edge.payments.unionByName(new), new))
+    assert rows[2].received_amount == money(1)
+    assert rows[7].received_amount == money(200) and rows[7].pending_amount is None
+    assert len(rows) == 8
