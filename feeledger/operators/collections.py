@@ -413,3 +413,35 @@ FROM (SELECT CAST(date_trunc('month', date) AS DATE) AS cohort_month, COUNT(*) A
              CAST(COALESCE(SUM(received_amount), 0) AS DECIMAL(22,2)) AS r
       FROM {_LEDGER} l GROUP BY 1) t
 """
+
+
+def stalled_collections(ledger: DataFrame, payments: DataFrame, as_of, days: int = 60) -> DataFrame:
+    """Sales still owing whose last payment, or joining date when never paid, lies more than
+    ``days`` days before ``as_of``: the follow-up list for collections.
+
+    Only payments carrying an amount count.  The last payment date is a partially aggregated
+    ``max`` per sale, joined to the ledger.  Sales without any date to measure from are left
+    out.
+    """
+    last = (
+        payments.where(F.col("sale_id").isNotNull() & F.col("amount_paid").isNotNull())
+        .groupBy("sale_id")
+        .agg(F.max("payment_date").alias("last_payment_date"))
+    )
+    owing = ledger.where(F.col("pending_amount") > 0).select("sale_id", "branch_id", "date", "pending_amount")
+    since = F.datediff(F.lit(as_of), F.coalesce(F.col("last_payment_date"), F.col("date")))
+    joined = owing.join(last, "sale_id", "left").withColumn("days_since", since.cast("int"))
+    return joined.where(F.col("days_since") > F.lit(days)).select(
+        "sale_id", "branch_id", "pending_amount", "last_payment_date", "days_since"
+    )
+
+
+# Sales owing money with no payment in the 60 days before 2027-12-31.
+STALLED_COLLECTIONS_SQL = f"""
+SELECT l.sale_id, l.branch_id, l.pending_amount, p.last_payment_date,
+       CAST(DATE '2027-12-31' - COALESCE(p.last_payment_date, l.date) AS INTEGER) AS days_since
+FROM {_LEDGER} l
+LEFT JOIN (SELECT sale_id, MAX(payment_date) AS last_payment_date FROM payment_splits
+           WHERE sale_id IS NOT NULL AND amount_paid IS NOT NULL GROUP BY sale_id) p ON l.sale_id = p.sale_id
+WHERE l.pending_amount > 0 AND DATE '2027-12-31' - COALESCE(p.last_payment_date, l.date) > 60
+"""

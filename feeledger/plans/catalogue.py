@@ -394,3 +394,9 @@ def receivables_ageing(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
 def collection_rate_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Gross, received and share collected per joining month."""
     return collections.collection_rate_by_cohort(_ledger(Tables(spark, root)))
+
+
+def stalled_collections(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_END, days: int = 60) -> DataFrame:
+    """Sales still owing with no payment in the ``days`` days before ``as_of``."""
+    t = Tables(spark, root)
+    return collections.stalled_collections(_ledger(t), t.payments, as_of, days)

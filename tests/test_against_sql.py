@@ -67,6 +67,7 @@ CASES = {
     "namesake_branches": (catalogue.namesake_branches, quality.NAMESAKE_BRANCHES_SQL),
     "receivables_ageing": (catalogue.receivables_ageing, collections.RECEIVABLES_AGEING_SQL),
     "collection_rate_by_cohort": (catalogue.collection_rate_by_cohort, collections.COLLECTION_RATE_BY_COHORT_SQL),
+    "stalled_collections": (catalogue.stalled_collections, collections.STALLED_COLLECTIONS_SQL),
 }
 
 

@@ -208,3 +208,13 @@ def test_refresh_leaves_untouched_rows_alone(spark, edge):
     assert rows[2].received_amount == money(1)
     assert rows[7].received_amount == money(200) and rows[7].pending_amount is None
     assert len(rows) == 8
+
+
+def test_stalled_collections(edge, ledger):
+    import datetime as dt
+
+    rows = {r.sale_id: r for r in collections.stalled_collections(ledger, edge.payments, dt.date(2025, 12, 31)).collect()}
+    # Sale 1 last paid 2024-02-01; sale 5 on 2025-07-01; sale 2 never paid and joins in 2027;
+    # sale 8's only payment has no amount and the sale no date; sale 7 owes nothing known.
+    assert sorted(rows) == [1, 5]
+    assert rows[1].days_since == 699 and rows[5].last_payment_date == dt.date(2025, 7, 1)
