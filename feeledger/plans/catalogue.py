@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from feeledger.operators import access, balances, collections, dashboard, entry, quality, reports
 from feeledger.operators.keys import without_stored
-from feeledger.schema import DEFAULT_END, DEFAULT_START, PAYMENT_FEED
+from feeledger.schema import DEFAULT_END, DEFAULT_START, LEDGER, PAYMENT_FEED
 from feeledger.sources.tables import Tables
 
 HEAD_OFFICE = 1
 
 
-def _ledger(t: Tables) -> DataFrame:
+def _ledger(t: Tables, ledger_dir: str | None = None) -> DataFrame:
+    """The ledger written by ``jobs.build_ledger`` at ``ledger_dir``, or derived from the tables."""
+    if ledger_dir:
+        return t.spark.read.schema(LEDGER).parquet(ledger_dir)
     return balances.build_ledger(t.sales, t.payments)
 
 
@@ -50,20 +53,20 @@ def visible_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_in_period(
     spark: SparkSession, root: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END
-) -> DataFrame:
+, ledger_dir: str | None = None) -> DataFrame:
     """Ledger rows whose joining date lies in ``[start, end]``."""
-    return dashboard.sales_in_period(_ledger(Tables(spark, root)), start, end)
+    return dashboard.sales_in_period(_ledger(Tables(spark, root), ledger_dir), start, end)
 
 
-def sales_for_branch(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+def sales_for_branch(spark: SparkSession, root: str, name: str | None = None, ledger_dir: str | None = None) -> DataFrame:
     """Ledger rows of the branches named ``name`` ignoring case, or all rows."""
     t = Tables(spark, root)
-    return dashboard.sales_for_branch(_ledger(t), t.branches, name)
+    return dashboard.sales_for_branch(_ledger(t, ledger_dir), t.branches, name)
 
 
-def sales_for_product(spark: SparkSession, root: str, product: str | None = None) -> DataFrame:
+def sales_for_product(spark: SparkSession, root: str, product: str | None = None, ledger_dir: str | None = None) -> DataFrame:
     """Ledger rows of one product ignoring case, or all rows."""
-    return dashboard.sales_for_product(_ledger(Tables(spark, root)), product)
+    return dashboard.sales_for_product(_ledger(Tables(spark, root), ledger_dir), product)
 
 
 def resolve_branch_ids(spark: SparkSession, root: str, user_id: int = HEAD_OFFICE) -> DataFrame:
@@ -83,11 +86,12 @@ def dashboard_listing(
     end: dt.date = DEFAULT_END,
     branch: str | None = None,
     product: str | None = None,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """The dashboard's sale listing for one user and filter choice."""
     t = Tables(spark, root)
     scope = access.scope_of(t.users, user_id)
-    return dashboard.dashboard_listing(_ledger(t), t.branches, scope, start, end, branch, product)
+    return dashboard.dashboard_listing(_ledger(t, ledger_dir), t.branches, scope, start, end, branch, product)
 
 
 def dashboard_summary(
@@ -98,9 +102,10 @@ def dashboard_summary(
     end: dt.date = DEFAULT_END,
     branch: str | None = None,
     product: str | None = None,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """The dashboard's four figures for one user and filter choice."""
-    listing = dashboard_listing(spark, root, user_id, start, end, branch, product)
+    listing = dashboard_listing(spark, root, user_id, start, end, branch, product, ledger_dir)
     return dashboard.financial_summary(listing)
 
 
@@ -112,51 +117,52 @@ def dashboard_summary_text(
     end: dt.date = DEFAULT_END,
     branch: str | None = None,
     product: str | None = None,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """The dashboard's four figures as display strings."""
-    return dashboard.summary_text(dashboard_summary(spark, root, user_id, start, end, branch, product))
+    return dashboard.summary_text(dashboard_summary(spark, root, user_id, start, end, branch, product, ledger_dir))
 
 
-def dashboard_by_user(spark: SparkSession, root: str) -> DataFrame:
+def dashboard_by_user(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
     """Default dashboard figures for every user under their own scope."""
     t = Tables(spark, root)
-    return dashboard.dashboard_by_user(_ledger(t), t.branches, t.users)
+    return dashboard.dashboard_by_user(_ledger(t, ledger_dir), t.branches, t.users)
 
 
-def dashboard_filter_grid(spark: SparkSession, root: str) -> DataFrame:
+def dashboard_filter_grid(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
     """Dashboard figures for every branch and product choice over the default period."""
     t = Tables(spark, root)
-    return dashboard.dashboard_filter_grid(_ledger(t), t.branches)
+    return dashboard.dashboard_filter_grid(_ledger(t, ledger_dir), t.branches)
 
 
-def payment_entry_choices(spark: SparkSession, root: str, user_id: int = HEAD_OFFICE) -> DataFrame:
+def payment_entry_choices(spark: SparkSession, root: str, user_id: int = HEAD_OFFICE, ledger_dir: str | None = None) -> DataFrame:
     """Open sales the user may post a payment to, with selector labels."""
     t = Tables(spark, root)
-    return entry.payment_entry_choices(_ledger(t), access.scope_of(t.users, user_id))
+    return entry.payment_entry_choices(_ledger(t, ledger_dir), access.scope_of(t.users, user_id))
 
 
 # ---- balances and collections -------------------------------------------------------------
 
 
-def branch_balances(spark: SparkSession, root: str) -> DataFrame:
+def branch_balances(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
     """Gross, received, pending and pending share per branch."""
     t = Tables(spark, root)
-    return collections.branch_balances(_ledger(t), t.branches)
+    return collections.branch_balances(_ledger(t, ledger_dir), t.branches)
 
 
-def product_balances(spark: SparkSession, root: str) -> DataFrame:
+def product_balances(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
     """Gross, received, pending and pending share per product."""
-    return collections.product_balances(_ledger(Tables(spark, root)))
+    return collections.product_balances(_ledger(Tables(spark, root), ledger_dir))
 
 
-def overpaid_sales(spark: SparkSession, root: str) -> DataFrame:
+def overpaid_sales(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
     """Sales that received more than their gross."""
-    return collections.overpaid_sales(_ledger(Tables(spark, root)))
+    return collections.overpaid_sales(_ledger(Tables(spark, root), ledger_dir))
 
 
-def fully_paid_open_sales(spark: SparkSession, root: str) -> DataFrame:
+def fully_paid_open_sales(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
     """Open sales that owe nothing more."""
-    return collections.fully_paid_open_sales(_ledger(Tables(spark, root)))
+    return collections.fully_paid_open_sales(_ledger(Tables(spark, root), ledger_dir))
 
 
 def unpaid_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -193,9 +199,9 @@ def payment_running_balance(spark: SparkSession, root: str) -> DataFrame:
     return collections.payment_running_balance(t.payments, t.sales)
 
 
-def top_pending_by_branch(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_pending_by_branch(spark: SparkSession, root: str, k: int = 10, ledger_dir: str | None = None) -> DataFrame:
     """The ``k`` sales owing the most in each branch."""
-    return collections.top_pending_by_branch(_ledger(Tables(spark, root)), k)
+    return collections.top_pending_by_branch(_ledger(Tables(spark, root), ledger_dir), k)
 
 
 def balances_as_of(spark: SparkSession, root: str, day: dt.date = DEFAULT_END) -> DataFrame:
@@ -291,9 +297,9 @@ def validate_payments(spark: SparkSession, root: str, user_id: int = HEAD_OFFICE
 # ---- the fifteen reports ---------------------------------------------------------------------
 
 
-def report_all_sales(spark: SparkSession, root: str) -> DataFrame:
+def report_all_sales(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
     """Report 1: every sale with its ten ledger columns."""
-    return reports.all_sales(_ledger(Tables(spark, root)))
+    return reports.all_sales(_ledger(Tables(spark, root), ledger_dir))
 
 
 def report_all_branches(spark: SparkSession, root: str) -> DataFrame:
@@ -306,9 +312,9 @@ def report_all_payments(spark: SparkSession, root: str) -> DataFrame:
     return reports.all_payments(Tables(spark, root).payments)
 
 
-def report_open_sales(spark: SparkSession, root: str) -> DataFrame:
+def report_open_sales(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
     """Report 4: open sales with their balances, whatever they owe."""
-    return reports.open_sales(_ledger(Tables(spark, root)))
+    return reports.open_sales(_ledger(Tables(spark, root), ledger_dir))
 
 
 def report_total_gross(spark: SparkSession, root: str) -> DataFrame:
@@ -316,14 +322,14 @@ def report_total_gross(spark: SparkSession, root: str) -> DataFrame:
     return reports.total_gross(Tables(spark, root).sales)
 
 
-def report_total_received(spark: SparkSession, root: str) -> DataFrame:
+def report_total_received(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
     """Report 6: total received over all sales."""
-    return reports.total_received(_ledger(Tables(spark, root)))
+    return reports.total_received(_ledger(Tables(spark, root), ledger_dir))
 
 
-def report_total_pending(spark: SparkSession, root: str) -> DataFrame:
+def report_total_pending(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
     """Report 7: total of the per-sale pending amounts."""
-    return reports.total_pending(_ledger(Tables(spark, root)))
+    return reports.total_pending(_ledger(Tables(spark, root), ledger_dir))
 
 
 def report_average_gross(spark: SparkSession, root: str) -> DataFrame:
@@ -355,14 +361,14 @@ def report_sale_payment_methods(spark: SparkSession, root: str) -> DataFrame:
     return reports.sale_payment_methods(t.sales, t.payments)
 
 
-def report_high_pending(spark: SparkSession, root: str, threshold: int = 5000) -> DataFrame:
+def report_high_pending(spark: SparkSession, root: str, threshold: int = 5000, ledger_dir: str | None = None) -> DataFrame:
     """Report 13: sales owing more than ``threshold``."""
-    return reports.high_pending(_ledger(Tables(spark, root)), threshold)
+    return reports.high_pending(_ledger(Tables(spark, root), ledger_dir), threshold)
 
 
-def report_top_sales(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+def report_top_sales(spark: SparkSession, root: str, k: int = 3, ledger_dir: str | None = None) -> DataFrame:
     """Report 14: the ``k`` largest sales by gross, ranked."""
-    return reports.top_sales(_ledger(Tables(spark, root)), k)
+    return reports.top_sales(_ledger(Tables(spark, root), ledger_dir), k)
 
 
 def report_top_branch(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
@@ -386,17 +392,17 @@ WHERE f.sale_id IS NULL OR f.sale_id NOT IN (SELECT sale_id FROM customer_sales)
 """
 
 
-def receivables_ageing(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_END) -> DataFrame:
+def receivables_ageing(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_END, ledger_dir: str | None = None) -> DataFrame:
     """Money still owed per branch and age bucket on ``as_of``."""
-    return collections.receivables_ageing(_ledger(Tables(spark, root)), as_of)
+    return collections.receivables_ageing(_ledger(Tables(spark, root), ledger_dir), as_of)
 
 
-def collection_rate_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+def collection_rate_by_cohort(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
     """Gross, received and share collected per joining month."""
-    return collections.collection_rate_by_cohort(_ledger(Tables(spark, root)))
+    return collections.collection_rate_by_cohort(_ledger(Tables(spark, root), ledger_dir))
 
 
-def stalled_collections(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_END, days: int = 60) -> DataFrame:
+def stalled_collections(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_END, days: int = 60, ledger_dir: str | None = None) -> DataFrame:
     """Sales still owing with no payment in the ``days`` days before ``as_of``."""
     t = Tables(spark, root)
-    return collections.stalled_collections(_ledger(t), t.payments, as_of, days)
+    return collections.stalled_collections(_ledger(t, ledger_dir), t.payments, as_of, days)

@@ -28,3 +28,14 @@ def test_parameters_are_typed():
     assert cli._value("7") == 7
     assert str(cli._value("2025-01-31")) == "2025-01-31"
     assert cli._value("DS") == "DS"
+
+
+def test_reports_read_a_built_ledger(spark, data_dir, scratch):
+    from feeledger.plans import catalogue, jobs
+
+    root = f"{data_dir}/sf0.001"
+    jobs.build_ledger(spark, root, out_dir=f"{scratch}/ledger")
+    for name in ["dashboard_summary", "branch_balances", "report_top_sales", "stalled_collections"]:
+        job = getattr(catalogue, name)
+        built = sorted(job(spark, root, ledger_dir=f"{scratch}/ledger").collect())
+        assert built == sorted(job(spark, root).collect())
