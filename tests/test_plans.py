@@ -47,10 +47,31 @@ def test_top_k_per_branch_limits_before_the_shuffle(spark, root):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def tree(df) -> list[str]:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue().splitlines()
+
+
 def test_payments_are_aggregated_before_the_join(spark, root):
-    text = plan(catalogue.branch_method_mix(spark, root))
-    first_join = text.index("Join")
-    assert "partial_sum" in text[text.index("HashAggregate"):] and text.index("HashAggregate") > 0 and first_join > 0
+    lines = tree(catalogue.branch_method_mix(spark, root))
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    partial = next(i for i, line in enumerate(lines) if "partial_sum" in line and i > join)
+    scan = next(i for i, line in enumerate(lines) if "payment_splits" in line and i > partial)
+    assert join < partial < scan
+
+
+def test_one_users_scope_is_a_filter_not_a_join(spark, root):
+    lines = tree(catalogue.dashboard_summary(spark, root))
+    assert not any("Join" in line and "sees_all" in line for line in lines)
+    assert any("Subquery" in line for line in lines)
+
+
+def test_super_admin_pairs_need_no_join(spark, root):
+    lines = tree(catalogue.visible_sales(spark, root))
+    assert any("Generate explode" in line for line in lines)
+    assert not any("Join" in line and "sees_all" in line for line in lines)
 
 
 @pytest.mark.parametrize(
