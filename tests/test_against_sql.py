@@ -94,3 +94,32 @@ def test_running_balance_of_hot_sales_matches_sql(spark, data_dir):
     t = Tables(spark, root)
     df = collections.payment_running_balance(t.payments, t.sales, run_length=64, heavy_threshold=20)
     assert difference(df, collections.PAYMENT_RUNNING_BALANCE_SQL, root) is None
+
+
+JOIN_HEAVY = [
+    "build_ledger",
+    "visible_sales",
+    "dashboard_listing",
+    "dashboard_by_user",
+    "dashboard_filter_grid",
+    "payment_running_balance",
+    "double_entry_payments",
+    "orphan_references",
+    "backdated_payments",
+    "validate_sales",
+    "refresh_balances",
+    "branch_method_mix",
+]
+
+
+@pytest.mark.parametrize("name", JOIN_HEAVY)
+def test_sort_merge_plans_match_sql(spark, data_dir, name):
+    # With broadcasts off every join takes the sort-merge form it has on large tables.
+    job, sql = CASES[name]
+    root = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert difference(job(spark, root), sql, root) is None
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
