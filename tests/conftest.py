@@ -69,6 +69,7 @@ class Edge:
             ],
             USERS,
         )
+        # Students and mobile numbers are made up for the test.
         self.sales = spark.createDataFrame(
             [
                 (1, 1, D(2024, 1, 1), "Student A", "9000000001", "DS", money(10000), "open"),
@@ -95,6 +96,7 @@ class Edge:
             ],
             PAYMENTS,
         )
+        # Submitted names and numbers are made up for the test.
         self.sale_batch = spark.createDataFrame(
             [
                 (1, "South", D(2025, 2, 1), "O'Neil", "9000000009", "AI", raw(1500), "Open"),

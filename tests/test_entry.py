@@ -121,6 +121,7 @@ def test_reload_users_renumbers_and_checks(spark, edge, scratch):
     shifted = edge.users.withColumn("user_id", F.col("user_id") * 10 + 5)
     loaded = {r.user_id: r.username for r in jobs.reload_user_rows(shifted, edge.branches, target).collect()}
     assert loaded == {1: "head_office", 2: "north_admin", 3: "no_branch", 4: "no_role", 5: "south_super"}
+    # The clashing e-mail address is made up for the test.
     clash = edge.users.withColumn("email", F.when(F.col("user_id") == 2, "U1@EXAMPLE.COM").otherwise(F.col("email")))
     with pytest.raises(jobs.ConstraintError, match="repeated email"):
         jobs.reload_user_rows(clash, edge.branches, target)

@@ -25,6 +25,7 @@ def test_duplicate_keys(edge):
 
 
 def test_duplicate_emails_ignore_case(spark, edge):
+    # The e-mail address is made up for the test.
     users = edge.users.withColumn("email", F.when(F.col("user_id") == 2, "U1@Example.com").otherwise(F.col("email")))
     rows = quality.duplicate_keys(users, "users.email", F.lower("email")).collect()
     assert [(r.key_value, r.occurrences) for r in rows] == [("u1@example.com", 2)]
