@@ -299,3 +299,36 @@ def namesake_branches(branches: DataFrame) -> DataFrame:
     return keyed.join(groups, "name_key", "inner").select(
         "branch_id", "branch_name", "name_key", "group_size", "lowest_branch_id"
     )
+
+
+# Access gaps: branches no Admin covers, users who see nothing, Admins of unknown branches.
+ACCESS_GAPS_SQL = """
+SELECT 'branch_without_admin' AS issue, b.branch_id AS key_id FROM branches b
+ WHERE b.branch_id NOT IN (SELECT branch_id FROM users WHERE role = 'Admin' AND branch_id IS NOT NULL)
+UNION ALL
+SELECT 'user_sees_nothing', user_id FROM users
+ WHERE NOT COALESCE(role = 'Super Admin' OR (role = 'Admin' AND branch_id IS NOT NULL), false)
+UNION ALL
+SELECT 'admin_of_unknown_branch', user_id FROM users
+ WHERE role = 'Admin' AND branch_id IS NOT NULL AND branch_id NOT IN (SELECT branch_id FROM branches)
+"""
+
+
+def access_gaps(users: DataFrame, branches: DataFrame) -> DataFrame:
+    """Gaps in who can see what, one row per finding with the branch or user it concerns.
+
+    ``branch_without_admin``: a branch no Admin is assigned to (only Super Admins see it).
+    ``user_sees_nothing``: a user with no role, another role, or an Admin without a branch.
+    ``admin_of_unknown_branch``: an Admin whose branch is not in ``branches``; their sales
+    would be visible, but the branch has no name or administrator.
+    """
+    admins = users.where((F.col("role") == "Admin") & F.col("branch_id").isNotNull())
+    uncovered = branches.select("branch_id").join(admins.select("branch_id"), "branch_id", "left_anti")
+    sees = (F.col("role") == "Super Admin") | ((F.col("role") == "Admin") & F.col("branch_id").isNotNull())
+    blind = users.where(~F.coalesce(sees, F.lit(False))).select("user_id")
+    stray = admins.join(branches.select("branch_id"), "branch_id", "left_anti").select("user_id")
+    return (
+        uncovered.select(F.lit("branch_without_admin").alias("issue"), F.col("branch_id").alias("key_id"))
+        .unionByName(blind.select(F.lit("user_sees_nothing").alias("issue"), F.col("user_id").alias("key_id")))
+        .unionByName(stray.select(F.lit("admin_of_unknown_branch").alias("issue"), F.col("user_id").alias("key_id")))
+    )

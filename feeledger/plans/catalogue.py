@@ -406,3 +406,9 @@ def stalled_collections(spark: SparkSession, root: str, as_of: dt.date = DEFAULT
     """Sales still owing with no payment in the ``days`` days before ``as_of``."""
     t = Tables(spark, root)
     return collections.stalled_collections(_ledger(t, ledger_dir), t.payments, as_of, days)
+
+
+def access_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Branches no Admin covers, users who see nothing, and Admins of unknown branches."""
+    t = Tables(spark, root)
+    return quality.access_gaps(t.users, t.branches)

@@ -68,6 +68,7 @@ CASES = {
     "receivables_ageing": (catalogue.receivables_ageing, collections.RECEIVABLES_AGEING_SQL),
     "collection_rate_by_cohort": (catalogue.collection_rate_by_cohort, collections.COLLECTION_RATE_BY_COHORT_SQL),
     "stalled_collections": (catalogue.stalled_collections, collections.STALLED_COLLECTIONS_SQL),
+    "access_gaps": (catalogue.access_gaps, quality.ACCESS_GAPS_SQL),
 }
 
 

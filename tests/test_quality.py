@@ -71,3 +71,14 @@ def test_double_entries(spark, edge):
 def test_namesakes(edge):
     rows = {r.branch_id: (r.group_size, r.lowest_branch_id) for r in quality.namesake_branches(edge.branches).collect()}
     assert rows == {1: (2, 1), 4: (2, 1)}
+
+
+def test_access_gaps(edge):
+    rows = {(r.issue, r.key_id) for r in quality.access_gaps(edge.users, edge.branches).collect()}
+    assert rows == {
+        ("branch_without_admin", 2),
+        ("branch_without_admin", 3),
+        ("branch_without_admin", 4),
+        ("user_sees_nothing", 3),
+        ("user_sees_nothing", 4),
+    }
