@@ -7,7 +7,9 @@ with an outsized number of instalments from landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.functions.domains import canonical_method, canonical_product, is_open
@@ -355,14 +357,14 @@ FUTURE_BUCKET = "joins later"
 UNDATED_BUCKET = "no date"
 
 
-def _age_bucket(days):
+def _age_bucket(days: Column) -> Column:
     bucket = F.when(days.isNull(), F.lit(UNDATED_BUCKET)).when(days < 0, F.lit(FUTURE_BUCKET))
     for low, high, label in AGE_BUCKETS:
         bucket = bucket.when(days.between(low, high), F.lit(label))
     return bucket.otherwise(F.lit(OLDEST_BUCKET))
 
 
-def receivables_ageing(ledger: DataFrame, as_of) -> DataFrame:
+def receivables_ageing(ledger: DataFrame, as_of: dt.date) -> DataFrame:
     """Money still owed per branch and age: sales with a positive pending amount, whatever
     their status, bucketed by the days from their joining date to ``as_of``."""
     owing = ledger.where(F.col("pending_amount") > 0)
@@ -415,7 +417,7 @@ FROM (SELECT CAST(date_trunc('month', date) AS DATE) AS cohort_month, COUNT(*) A
 """
 
 
-def stalled_collections(ledger: DataFrame, payments: DataFrame, as_of, days: int = 60) -> DataFrame:
+def stalled_collections(ledger: DataFrame, payments: DataFrame, as_of: dt.date, days: int = 60) -> DataFrame:
     """Sales still owing whose last payment, or joining date when never paid, lies more than
     ``days`` days before ``as_of``: the follow-up list for collections.
 
