@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.functions.domains import is_open
-from feeledger.operators.balances import LEDGER_SQL, paid_per_sale
+from feeledger.operators.balances import LEDGER_SQL, paid_per_sale, with_balances
 from feeledger.schema import LEDGER_COLUMNS, PAYMENT_COLUMNS, TOTAL
 
 _LEDGER = f"({LEDGER_SQL})"
@@ -163,6 +163,20 @@ def top_sales(ledger: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("rank", *LEDGER_COLUMNS)
 
 
+def top_sales_from_tables(sales: DataFrame, payments: DataFrame, k: int = 3) -> DataFrame:
+    """Report 14 straight from the stored tables: the order uses stored columns only, so the
+    ``k`` sales are picked first and only their payments are summed.
+
+    The top-k of the sales table is a ``TakeOrderedAndProject``; the payments are semi-joined
+    with those ``k`` ids (a tiny side), so no aggregation of the whole payment table and no
+    shuffle of it happen, however large it is.
+    """
+    order = [F.col("gross_sales").desc_nulls_last(), F.col("sale_id").asc()]
+    best = sales.orderBy(*order).limit(k)
+    paid = paid_per_sale(payments.join(best.select("sale_id"), "sale_id", "left_semi"))
+    return top_sales(with_balances(best, paid), k)
+
+
 def top_branch(sales: DataFrame, branches: DataFrame, k: int = 1) -> DataFrame:
     """Report 15: the ``k`` branch names with the highest total gross."""
     totals = gross_by_branch(sales, branches).withColumnRenamed("total_sales", "total")

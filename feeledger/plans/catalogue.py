@@ -368,7 +368,10 @@ def report_high_pending(spark: SparkSession, root: str, threshold: int = 5000, l
 
 def report_top_sales(spark: SparkSession, root: str, k: int = 3, ledger_dir: str | None = None) -> DataFrame:
     """Report 14: the ``k`` largest sales by gross, ranked."""
-    return reports.top_sales(_ledger(Tables(spark, root), ledger_dir), k)
+    t = Tables(spark, root)
+    if ledger_dir:
+        return reports.top_sales(_ledger(t, ledger_dir), k)
+    return reports.top_sales_from_tables(t.sales, t.payments, k)
 
 
 def report_top_branch(spark: SparkSession, root: str, k: int = 1) -> DataFrame:

@@ -218,3 +218,9 @@ def test_stalled_collections(edge, ledger):
     # sale 8's only payment has no amount and the sale no date; sale 7 owes nothing known.
     assert sorted(rows) == [1, 5]
     assert rows[1].days_since == 699 and rows[5].last_payment_date == dt.date(2025, 7, 1)
+
+
+def test_top_sales_from_tables_equals_ledger_top_k(edge, ledger):
+    for k in (1, 3, 8, 20):
+        got = reports.top_sales_from_tables(edge.sales, edge.payments, k).collect()
+        assert got == reports.top_sales(ledger, k).collect()
