@@ -16,6 +16,7 @@ from feeledger.functions.domains import canonical_method, canonical_product, is_
 from feeledger.functions.money import pending_pct, to_money, zero_if_null
 from feeledger.operators.balances import LEDGER_SQL
 from feeledger.schema import TOTAL
+from feeledger.sources.store import cut_lineage
 
 # Largest number of payments of one sale handled by one task when computing running
 # balances: the order of a sale's payments is cut into runs of at most this many rows.
@@ -299,12 +300,15 @@ def payment_running_balance(
     Order within a sale: payment date ascending with null dates first, then ``payment_id``.
     Sales with at most ``heavy_threshold`` payments get one window per sale, after a join with
     sales on the same key (one shuffle of the payments).  Sales above it, found with a
-    partially aggregated count, go through :func:`_running_in_runs` so that no task ever holds
-    more than ``run_length`` payments of one sale.
+    partially aggregated count that is materialised once (a small set, at most one id per
+    ``heavy_threshold`` payments), go through :func:`_running_in_runs` so that no task ever
+    holds more than ``run_length`` payments of one sale.
     """
     known = payments.where(F.col("sale_id").isNotNull())
     counts = known.groupBy("sale_id").agg(F.count(F.lit(1)).alias("n"))
-    heavy = counts.where(F.col("n") > F.lit(heavy_threshold)).select("sale_id")
+    # The few heavy sales are fixed once in the checkpoint folder, so both paths read the
+    # same small set and the payments are counted a single time.
+    heavy = cut_lineage(counts.where(F.col("n") > F.lit(heavy_threshold)).select("sale_id"))
 
     light = known.join(heavy, "sale_id", "left_anti").join(sales.select("sale_id", "gross_sales"), "sale_id")
     order = Window.partitionBy("sale_id").orderBy(F.col("payment_date").asc_nulls_first(), "payment_id")
