@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feeledger.functions.domains import is_open
 from feeledger.operators.balances import LEDGER_SQL, paid_per_sale, with_balances
 from feeledger.schema import LEDGER_COLUMNS, PAYMENT_COLUMNS, TOTAL
+from feeledger.sources.store import cut_lineage
 
 _LEDGER = f"({LEDGER_SQL})"
 
@@ -172,7 +173,8 @@ def top_sales_from_tables(sales: DataFrame, payments: DataFrame, k: int = 3) ->
     shuffle of it happen, however large it is.
     """
     order = [F.col("gross_sales").desc_nulls_last(), F.col("sale_id").asc()]
-    best = sales.orderBy(*order).limit(k)
+    # The k rows are fixed once, so the sales table is scanned a single time.
+    best = cut_lineage(sales.orderBy(*order).limit(k))
     paid = paid_per_sale(payments.join(best.select("sale_id"), "sale_id", "left_semi"))
     return top_sales(with_balances(best, paid), k)
 
