@@ -3,8 +3,7 @@
 Written outputs go below the folder the cluster names in ``spark.checkpoint.dir``, which on a
 cluster is shared storage every executor can reach.  Each run takes a new sub-folder, so a job
 never overwrites a path that its own plan reads.  Versioned tables keep one sub-folder per
-version (``v=<n>``); readers pick the newest version with a partition filter, so only that
-version's files are scanned.
+version (``v=<n>``); readers take the newest completed version and read only its folder.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 
@@ -68,15 +67,17 @@ def read_version(spark: SparkSession, table_dir: str, version: int, schema: Stru
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    """The newest version of a versioned table, or an empty frame when none was written."""
-    try:
-        everything = spark.read.schema(StructType(schema.fields + [StructField("v", LongType())])).parquet(
-            table_dir
-        )
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    newest = everything.select(F.max("v")).scalar()
-    return everything.where(F.col("v") == newest).drop("v")
+    """The newest completed version of a versioned table, or an empty frame when there is none.
+
+    A version folder left without its ``_SUCCESS`` marker by a failed write is passed over.
+    Only the chosen version's folder is read.
+    """
+    version = latest_version(spark, table_dir)
+    while version is not None and version >= 0:
+        if completed(spark, version_path(table_dir, version)):
+            return read_version(spark, table_dir, version, schema)
+        version -= 1
+    return spark.createDataFrame([], schema)
 
 
 def completed(spark: SparkSession, path: str) -> bool:

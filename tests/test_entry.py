@@ -150,3 +150,21 @@ def test_payment_entry_choices(edge):
     assert rows[7].selector_str is None
     admin = entry.payment_entry_choices(ledger, access.scope_of(edge.users, 2)).collect()
     assert sorted(r.sale_id for r in admin) == [1, 2]
+
+
+def test_latest_version_skips_an_unfinished_write(spark, edge, scratch):
+    import os
+
+    from feeledger.sources.store import read_latest, write_version
+    from feeledger.schema import BRANCHES
+
+    table = f"{scratch}/versions"
+    write_version(edge.branches, table, 0)
+    write_version(edge.branches.limit(1), table, 1)
+    # A later version whose write never finished: data files but no _SUCCESS marker.
+    edge.branches.limit(2).write.parquet(f"{scratch}/partial")
+    os.makedirs(f"{table}/v=2")
+    for name in os.listdir(f"{scratch}/partial"):
+        if name.endswith(".parquet"):
+            os.link(f"{scratch}/partial/{name}", f"{table}/v=2/{name}")
+    assert read_latest(spark, table, BRANCHES).count() == 1
