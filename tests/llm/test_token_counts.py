@@ -21,8 +21,8 @@ def model():
 
 
 # Made-up texts: letters of several scripts, runs of white space, control strings and symbols.
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(alphabet=st.sampled_from([*" \n\t\r▁aethnéß日本Σ.,!<>/s0x\x00😀", "the", " and", "</s>"]), max_size=60), max_size=5))
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*" \n\t\r▁aethnéß日本Σ.,!<>/s0x\x00😀", "the", " and", "</s>"])).map("".join), min_size=40, max_size=80))
 def test_any_text_counts_as_in_the_library(texts):
     data = open(PATH, "rb").read()
     model = sentencepiece.SentencePieceProcessor(model_proto=data)
