@@ -28,7 +28,9 @@ from feeledger.sources.store import fresh_dir
 #: any result: they decide only how many words need no merging.
 LEXICON_WORDS, TRACKED_WORDS = 50_000, 200_000
 #: Chunks of text that a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
+#: Texts encoded or decoded before their results leave the worker.
+TEXTS_AT_ONCE = 250
 
 
 # --- the automaton ---------------------------------------------------------------------------
@@ -131,11 +133,22 @@ class _Rules:
         splits = [p for p in (parts["pre_tokenizer"] or {}).get("pretokenizers", []) if p["type"] == "Split"]
         if parts["model"].get("end_of_word_suffix") is None or len(splits) != 1 or parts["decoder"]:
             raise ValueError("not a word-level BPE tokenizer with one split pattern and no decoder")
+        suffix, vocabulary = parts["model"]["end_of_word_suffix"], parts["model"]["vocab"]
+        if any(letter + suffix not in vocabulary for letter in vocabulary if len(letter) == 1):
+            raise ValueError("some words could end without an end-of-word token")
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for t, i in vocabulary.items() if t.endswith(suffix)]] = True
         self.pieces = regex.compile(splits[0]["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
 
+def _parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.iloc[start : start + TEXTS_AT_ONCE]
+
+
 def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
@@ -147,40 +160,41 @@ def _encode(texts: Iterator[pd.Series], config: str, lexicon: Lexicon) -> Iterat
     tokenizer.no_padding()
     normal = tokenizer.normalizer.normalize_str
     special = {text: _packed([i]) for text, i in rules.special.items()}
-    chunks: dict[str, bytes] = {}
+    known: dict[str, bytes] = {}  # ids by chunk of text between spaces
+
+    def merge(words: list[str]) -> list[bytes]:
+        """Ids of words, merged in one text: every word's last token marks its end."""
+        ids = np.array(tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = (np.flatnonzero(rules.ends_word[ids]) + 1) * ids.itemsize
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False)]
 
     def learn(unseen: list[str]) -> None:
-        cut = [rules.pieces.findall(c) for c in unseen]
+        cut = [rules.pieces.findall(normal(c)) for c in unseen]
         words = list({w for c in cut for w in c})
         ids = dict(zip(words, lexicon.find([w.encode() for w in words])))
         rest = [w for w, found in ids.items() if found is None]
-        merged = tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        ids.update((w, _packed(e.ids)) for w, e in zip(rest, merged))
-        chunks.update((c, b"".join(map(ids.__getitem__, ws))) for c, ws in zip(unseen, cut))
-
-    def encode(part: str) -> bytes:
-        own = normal(part).split(" ")
-        if unseen := list(set(own).difference(chunks)):
-            if len(chunks) > REMEMBERED:
-                chunks.clear()
-                unseen = list(set(own))
-            learn(unseen)
-        return b"".join(map(chunks.__getitem__, own))
-
-    for batch in texts:
-        yield pd.Series(
-            [
-                b"".join(special.get(p) or encode(p) for p in (rules.cut.split(t) if rules.cut else [t])) if t else b""
-                for t in batch
-            ],
-            dtype=object,
-        )
+        ids.update(zip(rest, merge(rest), strict=True))
+        known.update((c, b"".join(map(ids.__getitem__, ws))) for c, ws in zip(unseen, cut))
+
+    for batch in _parts(texts):
+        parts = [(rules.cut.split(t) if rules.cut else [t]) if t else [] for t in batch]
+        cut = [[p] if p in special else p.replace("\n", " ").split(" ") for own in parts for p in own]
+        unseen = list(set().union(*cut).difference(known, special))
+        if len(known) > REMEMBERED:
+            known.clear()
+            unseen = list(set().union(*cut).difference(special))
+        learn(unseen)
+        known.update(special)
+        chunks = iter(cut)
+        yield pd.Series([b"".join(known[c] for _ in own for c in next(chunks)) for own in parts], dtype=object)
 
 
 def _decode(packed: Iterator[pd.Series], config: str) -> Iterator[pd.Series]:
-    tokenizer = Tokenizer.from_str(config)
-    token = {i: t for t, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-    for batch in packed:
+    parts = json.loads(config)
+    token = {i: t for t, i in parts["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parts["added_tokens"]}
+    del parts
+    for batch in _parts(packed):
         yield pd.Series([" ".join(map(token.__getitem__, np.frombuffer(p or b"", "<u4").tolist())) for p in batch], dtype=object)
 
 

@@ -38,7 +38,7 @@ PARTS = [*" \n\t'aethnéÉßΑΣσİ日½²٣.,!<>|\x00😀́", "The", "'ll", "<
 @settings(max_examples=20, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join), min_size=40, max_size=80))
 def test_any_text_encodes_as_in_the_library(texts):
-    packed = next(wc._encode(iter([pd.Series(texts, dtype=object)]), CONFIG, lexicon(["the", "and", "ae"])))
+    packed = pd.concat(wc._encode(iter([pd.Series(texts, dtype=object)]), CONFIG, lexicon(["the", "and", "ae"])))
     expected = [LIBRARY.encode(t, add_special_tokens=False).ids for t in texts]
     assert [np.frombuffer(p, "<u4").tolist() for p in packed] == expected
     assert next(wc._decode(iter([packed]), CONFIG)).tolist() == [LIBRARY.decode(i, skip_special_tokens=False) for i in expected]
@@ -46,6 +46,7 @@ def test_any_text_encodes_as_in_the_library(texts):
 
 def test_rows_with_odd_values(spark):
     rows = [(1, None, b"x"), (2, "", b"x"), (3, "A long text " * 9000, b"x"), (4, "same", b"x"), (4, "same", b"x")]
+    rows += [(i, f"text {i}", None) for i in range(10, 1200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids binary")
     sha = lambda b: hashlib.sha256(b).hexdigest()
     expected = []
