@@ -26,9 +26,9 @@ from feeledger.sources.store import fresh_dir
 
 #: Words compiled into the lexicon, and words tracked while counting them.  Neither changes
 #: any result: they decide only how many words need no merging.
-LEXICON_WORDS, TRACKED_WORDS = 50_000, 200_000
+LEXICON_WORDS, TRACKED_WORDS = 20_000, 50_000
 #: Chunks of text that a worker remembers before it starts anew.
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 #: Texts encoded or decoded before their results leave the worker.
 TEXTS_AT_ONCE = 250
 
@@ -170,7 +170,8 @@ def _encode(texts: Iterator[pd.Series], config: str, lexicon: Lexicon) -> Iterat
         return [data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False)]
 
     def learn(unseen: list[str]) -> None:
-        cut = [rules.pieces.findall(normal(c)) for c in unseen]
+        # ASCII letters alone are one word; only their case can change.
+        cut = [[c.lower()] if c.isascii() and c.isalpha() else rules.pieces.findall(normal(c)) for c in unseen]
         words = list({w for c in cut for w in c})
         ids = dict(zip(words, lexicon.find([w.encode() for w in words])))
         rest = [w for w, found in ids.items() if found is None]
