@@ -4,8 +4,8 @@ Every distinct set of word shingles gets a signature.  The signatures are sorted
 orders, each reading them from another position, so similar documents come to stand close
 together in some of them.  In each order, documents with a long common prefix form a region;
 where a region is crowded the prefix is taken deeper, as far as its size demands.  Neighbours
-within a region whose signatures agree well enough are compared on their full sets, and the
-links confirmed there are followed to connected components.
+within a region whose signatures agree well enough are compared on their full sets, the closest
+first; other pairs are compared only where the links found so far do not connect them.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feeledger.llm.components import components
 from feeledger.llm.shingles import linked, shingle_set
+from feeledger.sources.store import fresh_dir
 
 PERCENT = 75
 HASHES, ORDERS = 128, 16
@@ -72,15 +73,17 @@ def _regions(keys: np.ndarray) -> Iterator[tuple[int, int]]:
                 yield from ((i, min(i + REGION, b)) for i in range(a, b - 1, REGION - 1))
 
 
-def _neighbours(signatures: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs to compare in one region, most alike first.
+def _neighbours(signatures: np.ndarray) -> Iterator[tuple[int, int, bool]]:
+    """Pairs to compare in one region, most alike first, and whether to compare them at once.
 
-    Pairs that further certain links already connect add nothing and are left out.
+    Pairs that certain links already connect add nothing and are left out.  Certain pairs and the
+    closest neighbour of each document are compared at once.
     """
     alike = np.stack([(signatures == s).sum(1) for s in signatures])
     first, second = np.nonzero(np.triu(alike >= POSSIBLE * HASHES, 1))
     agreed = alike[first, second]
     group = list(range(len(signatures)))
+    met = [False] * len(signatures)
 
     def root(i: int) -> int:
         while group[i] != i:
@@ -90,8 +93,10 @@ def _neighbours(signatures: np.ndarray) -> Iterator[tuple[int, int]]:
     for k in np.argsort(-agreed, kind="stable").tolist():
         a, b = int(first[k]), int(second[k])
         if (x := root(a)) != (y := root(b)):
-            yield a, b
-            if agreed[k] >= CERTAIN * HASHES:
+            certain = bool(agreed[k] >= CERTAIN * HASHES)
+            yield a, b, certain or not (met[a] and met[b])
+            met[a] = met[b] = True
+            if certain:
                 group[x] = y
 
 
@@ -100,9 +105,10 @@ def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for _, own in rows.groupby("order", sort=False):
         keys = np.frombuffer(b"".join(own["key"]), "uint8").reshape(-1, HASHES)
         ids = own["id"].to_numpy()
-        pairs = [(ids[low + a], ids[low + b]) for low, high in _regions(keys) for a, b in _neighbours(keys[low:high])]
+        pairs = [(low + a, low + b, now) for low, high in _regions(keys) for a, b, now in _neighbours(keys[low:high])]
         if pairs:
-            yield pd.DataFrame({"a": [min(p) for p in pairs], "b": [max(p) for p in pairs]})
+            first, second, now = map(np.array, zip(*pairs))
+            yield pd.DataFrame({"a": np.minimum(ids[first], ids[second]), "b": np.maximum(ids[first], ids[second]), "now": now})
 
 
 def _confirm(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -129,20 +135,33 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     )
     ordered = same_set.select(F.col("first").alias("id"), turned.alias("k")).select("id", "k.*")
     ordered = ordered.repartitionByRange("order", "key", "id").sortWithinPartitions("order", "key", "id")
-    pairs = ordered.mapInPandas(_candidates, "a long, b long").distinct().checkpoint()
+    pairs = ordered.mapInPandas(_candidates, "a long, b long, now boolean")
+    pairs = pairs.groupBy("a", "b").agg(F.max("now").alias("now")).checkpoint()
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    confirm = F.pandas_udf(_confirm, "boolean")
-    links = both.where(confirm("text_a", "text_b")).select("a", "b")
-
-    groups = components(links)
-    sets = same_set.join(groups, F.col("first") == F.col("node"), "left").select(
-        "n", "low", "high", F.coalesce("component", "first").alias("component")
+    texts.dropDuplicates(["id"]).write.parquet(folder := fresh_dir(docs.sparkSession, "compared-texts"))
+    texts = docs.sparkSession.read.schema(texts.schema).parquet(folder)
+
+    def links(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        return both.where(F.pandas_udf(_confirm, "boolean")("text_a", "text_b"))
+
+    near = components(links(pairs.where("now")).select("a", "b"))
+
+    def with_group(pairs: DataFrame, end: str) -> DataFrame:
+        own = near.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+        return pairs.join(own, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+
+    apart = with_group(with_group(pairs.where("not now"), "a"), "b").where("group_a != group_b")
+    far = components(links(apart).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    group = F.coalesce(near["component"], "first")
+    found = same_set.join(near, F.col("first") == near["node"], "left").select("n", "low", "high", "first", group.alias("group"))
+    groups = found.join(far, F.col("group") == far["node"], "left").select(
+        "n", "low", "high", F.coalesce(far["component"], "group").alias("component")
     )
-    found = sketched.join(sets, ["n", "low", "high"], "left")
+    found = sketched.join(groups, ["n", "low", "high"], "left")
     component = F.coalesce("component", "id")
     return found.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), (component == F.col("id")).alias("kept"))
 
