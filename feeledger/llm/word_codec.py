@@ -13,6 +13,7 @@ import json
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import tee
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from feeledger.sources.store import fresh_dir
 #: any result: they decide only how many words need no merging.
 LEXICON_WORDS, TRACKED_WORDS = 20_000, 50_000
 #: Chunks of text that a worker remembers before it starts anew.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 #: Texts encoded or decoded before their results leave the worker.
 TEXTS_AT_ONCE = 250
 
@@ -178,17 +179,21 @@ def _encode(texts: Iterator[pd.Series], config: str, lexicon: Lexicon) -> Iterat
         ids.update(zip(rest, merge(rest), strict=True))
         known.update((c, b"".join(map(ids.__getitem__, ws))) for c, ws in zip(unseen, cut))
 
+    def chunks_of(text: str) -> list[str]:
+        if not rules.cut or not rules.cut.search(text):
+            return text.replace("\n", " ").split(" ")
+        parts = rules.cut.split(text)
+        return [c for p in parts for c in ([p] if p in special else p.replace("\n", " ").split(" "))]
+
     for batch in _parts(texts):
-        parts = [(rules.cut.split(t) if rules.cut else [t]) if t else [] for t in batch]
-        cut = [[p] if p in special else p.replace("\n", " ").split(" ") for own in parts for p in own]
-        unseen = list(set().union(*cut).difference(known, special))
+        cut = [chunks_of(t) if t else [] for t in batch]
+        unseen = set().union(*cut).difference(known, special)
         if len(known) > REMEMBERED:
             known.clear()
-            unseen = list(set().union(*cut).difference(special))
-        learn(unseen)
+            unseen = set().union(*cut).difference(special)
+        learn(list(unseen))
         known.update(special)
-        chunks = iter(cut)
-        yield pd.Series([b"".join(known[c] for _ in own for c in next(chunks)) for own in parts], dtype=object)
+        yield pd.Series([b"".join(map(known.__getitem__, chunks)) for chunks in cut], dtype=object)
 
 
 def _decode(packed: Iterator[pd.Series], config: str) -> Iterator[pd.Series]:
@@ -224,9 +229,18 @@ def ship_lexicon(docs: DataFrame, config: str, text: str = "text") -> str:
     return name
 
 
-def encoder(docs: DataFrame, tokenizer_path: str, text: str = "text"):
+def _encode_and_decode(texts: Iterator[pd.Series], config: str, lexicon: Lexicon) -> Iterator[pd.DataFrame]:
+    packed, again = tee(_encode(texts, config, lexicon))
+    for ids, decoded in zip(packed, _decode(again, config)):
+        yield pd.DataFrame({"ids": ids.array, "decoded": decoded.array})
+
+
+def encoder(docs: DataFrame, tokenizer_path: str, text: str = "text", read_back: bool = False):
     """A column function giving the token ids of a text, packed as little-endian 32-bit integers.
 
+    With ``read_back`` it gives a struct of these ids and the text that they decode to, made in
+    one pass of one worker.
+
     Null and empty texts have no ids.  Special strings inside texts become their special token,
     as in the library; no begin or end token is added.
     """
@@ -237,7 +251,10 @@ def encoder(docs: DataFrame, tokenizer_path: str, text: str = "text"):
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         return _encode(texts, config, Lexicon(np.memmap(SparkFiles.get(name), "<i8", "r")))
 
-    return F.pandas_udf(encode, "binary")
+    def encode_and_decode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        return _encode_and_decode(texts, config, Lexicon(np.memmap(SparkFiles.get(name), "<i8", "r")))
+
+    return F.pandas_udf(encode_and_decode, "ids binary, decoded string") if read_back else F.pandas_udf(encode, "binary")
 
 
 def decoder(tokenizer_path: str):
@@ -253,13 +270,13 @@ def decoder(tokenizer_path: str):
 
 def token_digests(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: its key, number of tokens, and digests of its ids and of the text they decode to."""
-    encode, decode = encoder(docs, tokenizer_path, text), decoder(tokenizer_path)
-    encoded = docs.select(F.col(key), encode(F.col(text)).alias("ids"))
+    encode = encoder(docs, tokenizer_path, text, read_back=True)
+    encoded = docs.select(F.col(key), encode(F.col(text)).alias("both")).select(key, "both.*")
     return encoded.select(
         key,
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -55,4 +55,6 @@ def test_rows_with_odd_values(spark):
         text = LIBRARY.decode(ids, skip_special_tokens=False)
         expected.append((i, len(ids), sha(np.array(ids, "<u4").tobytes()), sha(text.encode())))
     assert sorted(tuple(r) for r in wc.token_digests(docs, PATH).collect()) == sorted(expected)
+    encode, decode = wc.encoder(docs, PATH), wc.decoder(PATH)
+    assert docs.where("doc_id = 4").select(decode(encode("text"))).first()[0] == "same</w>"
     assert wc.token_digests(docs.limit(0), PATH).collect() == []
