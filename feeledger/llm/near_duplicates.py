@@ -25,9 +25,9 @@ PERCENT = 75
 HASHES, ORDERS = 128, 16
 #: A region has at least this common prefix, and a longer one while it holds more documents.
 LEAST_PREFIX, REGION = 3, 400
-#: Signatures of linked documents agree at least this much, short of one pair in ten thousand;
+#: Signatures of linked documents agree at least this much, short of one pair in a thousand;
 #: and those that agree this much belong to linked documents.
-POSSIBLE, CERTAIN = 0.60, 0.90
+POSSIBLE, CERTAIN = 0.62, 0.90
 
 _random = np.random.default_rng(77)
 _FACTORS = _random.integers(0, 2**64, HASHES, "uint64") | np.uint64(1)
@@ -73,42 +73,55 @@ def _regions(keys: np.ndarray) -> Iterator[tuple[int, int]]:
                 yield from ((i, min(i + REGION, b)) for i in range(a, b - 1, REGION - 1))
 
 
-def _neighbours(signatures: np.ndarray) -> Iterator[tuple[int, int, bool]]:
-    """Pairs to compare in one region, most alike first, and whether to compare them at once.
+def _neighbours(signatures: np.ndarray, groups: np.ndarray, closest: bool) -> Iterator[tuple[int, int]]:
+    """Pairs to compare in one region, most alike first.
 
-    Pairs that certain links already connect add nothing and are left out.  Certain pairs and the
-    closest neighbour of each document are compared at once.
+    Documents of one group, and those that certain links already connect, need no comparison.
+    With ``closest``, only certain pairs and each document's closest neighbour are given.
     """
     alike = np.stack([(signatures == s).sum(1) for s in signatures])
-    first, second = np.nonzero(np.triu(alike >= POSSIBLE * HASHES, 1))
+    first, second = np.nonzero(np.triu((alike >= POSSIBLE * HASHES) & (groups[:, None] != groups), 1))
     agreed = alike[first, second]
-    group = list(range(len(signatures)))
+    same: dict[int, int] = {}
     met = [False] * len(signatures)
 
     def root(i: int) -> int:
-        while group[i] != i:
-            group[i] = i = group[group[i]]
+        while (up := same.get(i, i)) != i:
+            same[i] = i = same.get(up, up)
         return i
 
     for k in np.argsort(-agreed, kind="stable").tolist():
         a, b = int(first[k]), int(second[k])
-        if (x := root(a)) != (y := root(b)):
-            certain = bool(agreed[k] >= CERTAIN * HASHES)
-            yield a, b, certain or not (met[a] and met[b])
+        if (x := root(int(groups[a]))) != (y := root(int(groups[b]))):
+            certain = agreed[k] >= CERTAIN * HASHES
+            if certain or not closest or not (met[a] and met[b]):
+                yield a, b
             met[a] = met[b] = True
             if certain:
-                group[x] = y
+                same[x] = y
 
 
-def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _pairs(batches: Iterator[pd.DataFrame], closest: bool) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(batches), ignore_index=True)  # one range partition
     for _, own in rows.groupby("order", sort=False):
         keys = np.frombuffer(b"".join(own["key"]), "uint8").reshape(-1, HASHES)
-        ids = own["id"].to_numpy()
-        pairs = [(low + a, low + b, now) for low, high in _regions(keys) for a, b, now in _neighbours(keys[low:high])]
-        if pairs:
-            first, second, now = map(np.array, zip(*pairs))
-            yield pd.DataFrame({"a": np.minimum(ids[first], ids[second]), "b": np.maximum(ids[first], ids[second]), "now": now})
+        ids, groups = own["id"].to_numpy(), own["group"].to_numpy()
+        for low, high in _regions(keys):
+            if found := list(_neighbours(keys[low:high], groups[low:high], closest)):
+                first, second = (ids[low + np.array(end)] for end in zip(*found))
+                yield pd.DataFrame({"a": np.minimum(first, second), "b": np.maximum(first, second)})
+
+
+def _neighbour_pairs(sets: DataFrame, closest: bool) -> DataFrame:
+    """Distinct pairs (a, b) to compare, from rows (id, group, signature)."""
+    step = HASHES // ORDERS
+    turned = [
+        F.struct(F.lit(i).alias("order"), F.expr(f"substring(signature, {i * step + 1}) || substring(signature, 1, {i * step})").alias("key"))
+        for i in range(ORDERS)
+    ]
+    rows = sets.select("id", "group", F.explode(F.array(*turned)).alias("k")).select("id", "group", "k.*")
+    rows = rows.repartitionByRange("order", "key", "id").sortWithinPartitions("order", "key", "id")
+    return rows.mapInPandas(lambda batches: _pairs(batches, closest), "a long, b long").distinct().checkpoint()
 
 
 def _confirm(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -129,33 +142,27 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     same_set = sketched.where("n > 0").groupBy("n", "low", "high").agg(F.min("id").alias("first"), F.min("signature").alias("signature"))
     same_set = same_set.checkpoint()
 
-    step = HASHES // ORDERS
-    turned = F.explode(
-        F.array(*(F.struct(F.lit(i).alias("order"), F.expr(f"concat(substring(signature, {i * step + 1}), substring(signature, 1, {i * step}))").alias("key")) for i in range(ORDERS)))
-    )
-    ordered = same_set.select(F.col("first").alias("id"), turned.alias("k")).select("id", "k.*")
-    ordered = ordered.repartitionByRange("order", "key", "id").sortWithinPartitions("order", "key", "id")
-    pairs = ordered.mapInPandas(_candidates, "a long, b long, now boolean")
-    pairs = pairs.groupBy("a", "b").agg(F.max("now").alias("now")).checkpoint()
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
+    sets = same_set.select(F.col("first").alias("id"), F.col("first").alias("group"), "signature")
+    pairs = _neighbour_pairs(sets, closest=True)
+    # A document without a possible neighbour is in no pair, and needs no second look.
+    alike = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(alike, "id", "left_semi")
     texts.dropDuplicates(["id"]).write.parquet(folder := fresh_dir(docs.sparkSession, "compared-texts"))
     texts = docs.sparkSession.read.schema(texts.schema).parquet(folder)
 
     def links(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        return both.where(F.pandas_udf(_confirm, "boolean")("text_a", "text_b"))
-
-    near = components(links(pairs.where("now")).select("a", "b"))
-
-    def with_group(pairs: DataFrame, end: str) -> DataFrame:
-        own = near.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-        return pairs.join(own, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
-
-    apart = with_group(with_group(pairs.where("not now"), "a"), "b").where("group_a != group_b")
-    far = components(links(apart).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+        return both.where(F.pandas_udf(_confirm, "boolean")("text_a", "text_b")).select("a", "b")
+
+    near = components(links(pairs)).checkpoint()
+    group_of = near.select(F.col("node").alias("id"), F.col("component").alias("group"))
+    rest = sets.drop("group").join(alike, "id", "left_semi").join(group_of, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    apart = links(_neighbour_pairs(rest, closest=False))
+    for end in ("a", "b"):
+        own = group_of.select(F.col("id").alias(end), F.col("group").alias("own"))
+        apart = apart.join(own, end, "left").withColumn(end, F.coalesce("own", end)).drop("own")
+    far = components(apart.select("a", "b"))
     group = F.coalesce(near["component"], "first")
     found = same_set.join(near, F.col("first") == near["node"], "left").select("n", "low", "high", "first", group.alias("group"))
     groups = found.join(far, F.col("group") == far["node"], "left").select(
