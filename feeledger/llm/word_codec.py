@@ -205,8 +205,8 @@ def _decode(packed: Iterator[pd.Series], config: str) -> Iterator[pd.Series]:
 
 
 def frequent_words(texts: DataFrame, text: str) -> list[str]:
-    """The words met most often, lower-cased, from one mergeable sketch over all texts."""
-    words = F.explode(F.regexp_extract_all(F.lower(text), F.lit("\\p{L}+"), F.lit(0)))
+    """What stands most often between spaces, lower-cased, from one mergeable sketch over all texts."""
+    words = F.explode(F.split(F.lower(text), " "))
     top = texts.select(words.alias("word")).agg(F.expr(f"approx_top_k(word, {LEXICON_WORDS}, {TRACKED_WORDS})").alias("top"))
     return [r["item"] for r in top.first()["top"] or []]
 
