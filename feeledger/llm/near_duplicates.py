@@ -22,12 +22,13 @@ from feeledger.llm.shingles import linked, shingle_set
 from feeledger.sources.store import fresh_dir
 
 PERCENT = 75
-HASHES, ORDERS = 128, 16
+HASHES, ORDERS = 160, 16
 #: A region has at least this common prefix, and a longer one while it holds more documents.
 LEAST_PREFIX, REGION = 3, 400
-#: Signatures of linked documents agree at least this much, short of one pair in a thousand;
+#: Signatures of linked documents agree at least this much, short of one pair in two hundred that
+#: just reach the bound;
 #: and those that agree this much belong to linked documents.
-POSSIBLE, CERTAIN = 0.62, 0.90
+POSSIBLE, CERTAIN = 0.66, 0.90
 
 _random = np.random.default_rng(77)
 _FACTORS = _random.integers(0, 2**64, HASHES, "uint64") | np.uint64(1)
