@@ -95,26 +95,29 @@ def build_ledger(sales: DataFrame, payments: DataFrame) -> DataFrame:
     return with_balances(sales, paid_per_sale(payments))
 
 
-def refresh_balances(ledger: DataFrame, payments: DataFrame, new_payments: DataFrame) -> DataFrame:
-    """Recompute balances only for the sales that ``new_payments`` touch.
-
-    ``payments`` must already contain the new rows.  Touched sales get their balances
-    recomputed from all of their payments; every other ledger row passes through unchanged.
-    So merging the same payments again gives the same ledger, and payments with a null or
-    unknown sale change nothing.  The ledger is joined once, to one row per touched sale.
+def refresh_balances(sales: DataFrame, payments: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """The ledger after new sales and payments, with the number of payments behind each balance.
+
+    ``previous`` is an earlier result.  A sale that it holds over as many payments as there are
+    now keeps its row unchanged; any other sale, new ones included, gets its balances from all
+    of its payments.  So it does not matter in which order sales and payments came, or whether
+    an earlier refresh failed.  Payments are summed and counted per sale before they meet
+    anything else, and payments with a null or unknown sale change nothing.
     """
-    touched = new_payments.where(F.col("sale_id").isNotNull()).select("sale_id").distinct()
-    paid = paid_per_sale(payments.join(touched, "sale_id", "left_semi"))
-    updates = touched.join(paid, "sale_id", "left").withColumn("touched", F.lit(True))
-    joined = ledger.join(updates, "sale_id", "left")
-    hit = F.coalesce(F.col("touched"), F.lit(False))
-    received = F.when(hit, to_money(F.coalesce(F.col("paid"), F.lit(0)), "received_amount")).otherwise(
-        F.col("received_amount")
-    )
-    refreshed = joined.withColumn("received_amount", received).withColumn(
-        "pending_amount", F.when(hit, pending_column()).otherwise(F.col("pending_amount"))
+    counted = (
+        payments.where(F.col("sale_id").isNotNull())
+        .groupBy("sale_id")
+        .agg(F.sum("amount_paid").alias("paid"), F.count(F.lit(1)).alias("n"))
     )
-    return refreshed.select(*LEDGER_COLUMNS)
+    joined = sales.join(counted, "sale_id", "left").withColumn("payments_count", F.coalesce("n", F.lit(0)).cast("bigint"))
+    ledger = with_pending_amount(joined.withColumn("received_amount", to_money(F.coalesce("paid", F.lit(0)), "received_amount")))
+    ledger = ledger.select(*LEDGER_COLUMNS, "payments_count")
+    if previous is None:
+        return ledger
+    kept = previous.select("sale_id", F.struct(*LEDGER_COLUMNS, "payments_count").alias("kept"))
+    new = F.struct(*LEDGER_COLUMNS, "payments_count")
+    unchanged = F.col("kept.payments_count") == F.col("payments_count")
+    return ledger.join(kept, "sale_id", "left").select(F.when(unchanged, F.col("kept")).otherwise(new).alias("row")).select("row.*")
 
 
 def balances_as_of(sales: DataFrame, payments: DataFrame, day: dt.date) -> DataFrame:

@@ -16,7 +16,6 @@ from feeledger.functions.domains import canonical_method, canonical_product, is_
 from feeledger.functions.money import pending_pct, to_money, zero_if_null
 from feeledger.operators.balances import LEDGER_SQL
 from feeledger.schema import TOTAL
-from feeledger.sources.store import cut_lineage
 
 # Largest number of payments of one sale handled by one task when computing running
 # balances: the order of a sale's payments is cut into runs of at most this many rows.
@@ -260,16 +259,17 @@ def _running_columns(received, gross) -> list:
     ]
 
 
-def _running_in_runs(rows: DataFrame, sales: DataFrame, run_length: int) -> DataFrame:
-    """Running balances of sales with very many payments, in two levels.
+def payment_running_balance(payments: DataFrame, sales: DataFrame, run_length: int = RUN_LENGTH) -> DataFrame:
+    """Statement of account: after each payment, what its sale has received and still owes.
 
-    Rows are cut into runs keyed by (sale, payment day, ``payment_id // run_length``); each run
-    is contiguous in the statement order and holds at most ``run_length`` payments.  A window
-    inside each run gives the in-run sum; one row per run gets its offset from a window over
-    the sale's runs; offset plus in-run sum is the balance.
+    Order within a sale: payment date ascending with null dates first, then ``payment_id``.
+    Payments are cut into runs keyed by (sale, payment day, ``payment_id // run_length``); each
+    run is contiguous in that order and holds at most ``run_length`` payments, so a sale with very
+    many is spread over many tasks.  A window inside each run gives the in-run sum; one row per
+    run gets its offset from a window over the sale's runs; their sum is the balance.
     """
     day = F.coalesce(F.unix_date("payment_date").cast("bigint"), F.lit(-(1 << 40)).cast("bigint"))
-    rows = rows.select(
+    rows = payments.where(F.col("sale_id").isNotNull()).select(
         "payment_id",
         "sale_id",
         "payment_date",
@@ -278,47 +278,16 @@ def _running_in_runs(rows: DataFrame, sales: DataFrame, run_length: int) -> Data
         F.floor(F.col("payment_id") / F.lit(run_length)).cast("bigint").alias("run_key"),
     )
     run_keys = ["sale_id", "day_key", "run_key"]
-    in_run = Window.partitionBy(*run_keys).orderBy("payment_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    rows = rows.withColumn("in_run", F.coalesce(F.sum("amount_paid").over(in_run), F.lit(0)))
+    in_run = Window.partitionBy(*run_keys).orderBy("payment_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = rows.groupBy(*run_keys).agg(F.sum("amount_paid").alias("run_total"))
     runs = runs.join(sales.select("sale_id", "gross_sales"), "sale_id", "inner")
-    before = Window.partitionBy("sale_id").orderBy("day_key", "run_key").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    before = Window.partitionBy("sale_id").orderBy("day_key", "run_key").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("offset", F.coalesce(F.sum("run_total").over(before), F.lit(0)))
+    rows = rows.withColumn("in_run", F.coalesce(F.sum("amount_paid").over(in_run), F.lit(0)))
     joined = rows.join(runs.select(*run_keys, "offset", "gross_sales"), run_keys, "inner")
     return joined.select(*_running_columns(F.col("offset") + F.col("in_run"), F.col("gross_sales")))
 
 
-def payment_running_balance(
-    payments: DataFrame, sales: DataFrame, run_length: int = RUN_LENGTH, heavy_threshold: int = RUN_LENGTH
-) -> DataFrame:
-    """Statement of account: after each payment, what its sale has received and still owes.
-
-    Order within a sale: payment date ascending with null dates first, then ``payment_id``.
-    Sales with at most ``heavy_threshold`` payments get one window per sale, after a join with
-    sales on the same key (one shuffle of the payments).  Sales above it, found with a
-    partially aggregated count that is materialised once (a small set, at most one id per
-    ``heavy_threshold`` payments), go through :func:`_running_in_runs` so that no task ever
-    holds more than ``run_length`` payments of one sale.
-    """
-    known = payments.where(F.col("sale_id").isNotNull())
-    counts = known.groupBy("sale_id").agg(F.count(F.lit(1)).alias("n"))
-    # The few heavy sales are fixed once in the checkpoint folder, so both paths read the
-    # same small set and the payments are counted a single time.
-    heavy = cut_lineage(counts.where(F.col("n") > F.lit(heavy_threshold)).select("sale_id"))
-
-    light = known.join(heavy, "sale_id", "left_anti").join(sales.select("sale_id", "gross_sales"), "sale_id")
-    order = Window.partitionBy("sale_id").orderBy(F.col("payment_date").asc_nulls_first(), "payment_id")
-    so_far = F.coalesce(F.sum("amount_paid").over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
-    light = light.select(*_running_columns(so_far, F.col("gross_sales")))
-
-    many = _running_in_runs(known.join(heavy, "sale_id", "left_semi"), sales, run_length)
-    return light.unionByName(many)
-
-
 def top_pending_by_branch(ledger: DataFrame, k: int = 10) -> DataFrame:
     """For each branch, the ``k`` sales that still owe the most, ties to the lower ``sale_id``.
 

@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 from feeledger.operators import access, balances, collections, dashboard, entry, quality, reports
 from feeledger.operators.keys import without_stored
 from feeledger.schema import DEFAULT_END, DEFAULT_START, LEDGER, PAYMENT_FEED
+from feeledger.sources.store import latest_version, read_latest
 from feeledger.sources.tables import Tables
 
 HEAD_OFFICE = 1
 
 
 def _ledger(t: Tables, ledger_dir: str | None = None) -> DataFrame:
-    """The ledger written by ``jobs.build_ledger`` at ``ledger_dir``, or derived from the tables."""
+    """The ledger kept at ``ledger_dir``, or derived from the tables.
+
+    The folder may hold one built ledger or the versions of a maintained one; of those only the
+    newest completed version is read.
+    """
     if ledger_dir:
-        return t.spark.read.schema(LEDGER).parquet(ledger_dir)
+        maintained = latest_version(t.spark, ledger_dir) is not None
+        return read_latest(t.spark, ledger_dir, LEDGER) if maintained else t.spark.read.schema(LEDGER).parquet(ledger_dir)
     return balances.build_ledger(t.sales, t.payments)
 
 

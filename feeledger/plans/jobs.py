@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from feeledger.functions.domains import canonical_role
 from feeledger.operators import access, balances, entry
 from feeledger.operators.keys import without_stored
-from feeledger.schema import BRANCHES, LEDGER, MAX_LENGTHS, PAYMENT_COLUMNS, USERS
+from feeledger.schema import BRANCHES, LEDGER, MAINTAINED_LEDGER, MAX_LENGTHS, PAYMENT_COLUMNS, USERS
 from feeledger.sources.store import (
     cut_lineage,
+    exists,
     fresh_dir,
     latest_version,
     read_latest,
     read_version,
-    write_version,
+    write_next_version,
 )
 from feeledger.sources.tables import Tables, read_parquet
 
@@ -137,10 +138,8 @@ def reload_user_rows(new_rows: DataFrame, branches: DataFrame, users_dir: str) -
     if broken:
         raise ConstraintError("user reload refused: " + ", ".join(broken))
     renumbered = consecutive_numbers(fixed.withColumnRenamed("user_id", "incoming_id"), "incoming_id", "user_id")
-    current = latest_version(spark, users_dir)
-    target = 0 if current is None else current + 1
-    write_version(renumbered.select(*[f.name for f in USERS.fields]), users_dir, target)
-    return read_version(spark, users_dir, target, USERS)
+    version = write_next_version(renumbered.select(*[f.name for f in USERS.fields]), users_dir)
+    return read_version(spark, users_dir, version, USERS)
 
 
 def read_users(spark: SparkSession, users_dir: str) -> DataFrame:
@@ -160,31 +159,39 @@ def new_feed_payments(feed: DataFrame, payments: DataFrame) -> DataFrame:
     return without_stored(distinct, payments, "payment_id")
 
 
+def update_ledger(spark: SparkSession, sales: DataFrame, payments: DataFrame, ledger_dir: str) -> DataFrame:
+    """Write the ledger over the current sales and payments as the next version; return it.
+
+    It starts from the newest completed version, whatever sales and payments came since.
+    """
+    started = latest_version(spark, ledger_dir) is not None
+    previous = read_latest(spark, ledger_dir, MAINTAINED_LEDGER) if started else None
+    version = write_next_version(balances.refresh_balances(sales, payments, previous), ledger_dir)
+    return read_version(spark, ledger_dir, version, LEDGER)
+
+
 def merge_payments(
-    spark: SparkSession, sales: DataFrame, payments: DataFrame, new: DataFrame, ledger_dir: str
+    spark: SparkSession, sales: DataFrame, payments: DataFrame, feed: DataFrame, ledger_dir: str
 ) -> DataFrame:
-    """Write the ledger over ``payments`` plus ``new`` as the next version under ``ledger_dir``.
+    """Store the feed's new payments beside the ledger, then bring the ledger up to date.
 
-    The newest stored version is refreshed for the touched sales only and written as the
-    following version, never over the one being read.  Without a stored version the current
-    ledger is derived from ``payments`` and the merged ledger becomes version 0.
+    Payments merged by earlier runs are kept in ``ledger_dir`` and count again, so one feed never
+    erases another.  If a run fails between the two steps, the next one counts its payments.
     """
-    current = latest_version(spark, ledger_dir)
-    if current is None:
-        ledger, target = balances.build_ledger(sales, payments), 0
-    else:
-        ledger, target = read_version(spark, ledger_dir, current, LEDGER), current + 1
-    fixed_new = cut_lineage(new.select(*PAYMENT_COLUMNS))
-    merged = balances.refresh_balances(ledger, payments.unionByName(fixed_new), fixed_new)
-    write_version(merged, ledger_dir, target)
-    return read_version(spark, ledger_dir, target, LEDGER)
+    merged_dir = f"{ledger_dir.rstrip('/')}/payments"
+    stored = payments.select(*PAYMENT_COLUMNS)
+
+    def all_payments() -> DataFrame:
+        return stored.unionByName(read_parquet(spark, merged_dir, "payment_splits")) if exists(spark, merged_dir) else stored
+
+    new_feed_payments(feed, all_payments()).write.mode("append").parquet(merged_dir)
+    return update_ledger(spark, sales, all_payments(), ledger_dir)
 
 
 def refresh_balances(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
     """Merge the feed's new payments into the ledger, recomputing only the sales they touch."""
     t = Tables(spark, root)
-    new = new_feed_payments(t.feed, t.payments)
-    return merge_payments(spark, t.sales, t.payments, new, ledger_dir or fresh_dir(spark, "ledger-versions"))
+    return merge_payments(spark, t.sales, t.payments, t.feed, ledger_dir or fresh_dir(spark, "ledger-versions"))
 
 
 def ingest_sales(
@@ -226,15 +233,8 @@ def ingest_payments(
     payments = read_parquet(spark, payments_dir, "payment_splits")
     scope = access.scope_of(users, user_id)
     outcomes = cut_lineage(entry.payment_outcomes(batch, payments, sales, scope, as_of))
-    accepted = entry.accepted_payments(outcomes)
-    current = latest_version(spark, ledger_dir)
-    accepted.write.mode("append").parquet(payments_dir)
-    enlarged = read_parquet(spark, payments_dir, "payment_splits")
-    if current is None:
-        write_version(balances.build_ledger(sales, enlarged), ledger_dir, 0)
-    else:
-        ledger = read_version(spark, ledger_dir, current, LEDGER)
-        write_version(balances.refresh_balances(ledger, enlarged, accepted), ledger_dir, current + 1)
+    entry.accepted_payments(outcomes).write.mode("append").parquet(payments_dir)
+    update_ledger(spark, sales, read_parquet(spark, payments_dir, "payment_splits"), ledger_dir)
     return outcomes
 
 
@@ -252,6 +252,7 @@ __all__ = [
     "reload_user_rows",
     "read_users",
     "reload_users",
+    "update_ledger",
     "write_ledger",
 ]
 

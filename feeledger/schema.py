@@ -136,6 +136,9 @@ LEDGER = _schema(
 )
 """Schema of the ledger, in ``LEDGER_COLUMNS`` order."""
 
+MAINTAINED_LEDGER = _schema(*[(f.name, f.dataType) for f in LEDGER.fields], ("payments_count", LongType()))
+"""Schema of the ledger's stored versions: also how many payments each balance counts."""
+
 # Courses offered, in their canonical spelling.
 PRODUCTS = ("AI", "DS", "DA", "BA", "FSD", "SQL", "ML")
 

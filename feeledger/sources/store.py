@@ -3,7 +3,8 @@
 Written outputs go below the folder the cluster names in ``spark.checkpoint.dir``, which on a
 cluster is shared storage every executor can reach.  Each run takes a new sub-folder, so a job
 never overwrites a path that its own plan reads.  Versioned tables keep one sub-folder per
-version (``v=<n>``); readers take the newest completed version and read only its folder.
+version (``v=<n>``).  A version counts once its write has left the ``_SUCCESS`` marker, so the
+newest one is found by listing names, without opening any data file.
 """
 
 from __future__ import annotations
@@ -12,9 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -24,9 +23,11 @@ def shared_dir(spark: SparkSession) -> str:
     session running in local mode without one gets a private folder, since there every task
     runs on this machine; a cluster session without one is an error.
     """
-    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
+    if used := spark.sparkContext.getCheckpointDir():
+        return used.rstrip("/")
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(configured)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="feeledger-")
         spark.sparkContext.setCheckpointDir(folder)
@@ -52,9 +53,8 @@ def version_path(table_dir: str, version: int) -> str:
 def write_version(df: DataFrame, table_dir: str, version: int) -> str:
     """Write one version of a versioned table, once.
 
-    A version that was completed before (its ``_SUCCESS`` marker exists) is kept as it is:
-    versions are derived deterministically, so a replayed step would write the same rows.
-    Only the partial output of a failed attempt at the same version is replaced.
+    For steps that may be replayed, such as a micro-batch: a version that was completed before
+    is kept, and only the partial output of a failed attempt at it is replaced.
     """
     path = version_path(table_dir, version)
     if not completed(df.sparkSession, path):
@@ -62,51 +62,60 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> str:
     return path
 
 
+def write_next_version(df: DataFrame, table_dir: str) -> int:
+    """Write ``df`` as a version after every other one, finished or not; returns its number."""
+    taken = [_number(p) for p in _matching(df.sparkSession, f"{table_dir.rstrip('/')}/v=*")]
+    version = max(taken, default=-1) + 1
+    df.write.parquet(version_path(table_dir, version))
+    return version
+
+
 def read_version(spark: SparkSession, table_dir: str, version: int, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(version_path(table_dir, version))
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    """The newest completed version of a versioned table, or an empty frame when there is none.
-
-    A version folder left without its ``_SUCCESS`` marker by a failed write is passed over.
-    Only the chosen version's folder is read.
-    """
+    """The newest completed version of a versioned table, or an empty frame when there is none."""
     version = latest_version(spark, table_dir)
-    while version is not None and version >= 0:
-        if completed(spark, version_path(table_dir, version)):
-            return read_version(spark, table_dir, version, schema)
-        version -= 1
-    return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema) if version is None else read_version(spark, table_dir, version, schema)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
 def completed(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` finished: its job left the ``_SUCCESS`` marker."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").count()
-        return True
-    except AnalysisException:
-        return False
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    """Number of the newest version of a versioned table, or None when there is none."""
-    try:
-        versions = spark.read.schema("v bigint").parquet(table_dir)
-    except AnalysisException:
-        return None
-    newest = versions.agg(F.max("v")).first()[0]
-    return None if newest is None else int(newest)
+    """Number of the newest completed version of a versioned table, or None when there is none."""
+    markers = _matching(spark, f"{table_dir.rstrip('/')}/v=*/_SUCCESS")
+    return max((_number(m.rpartition("/")[0]) for m in markers), default=None)
+
+
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
+    return [status.getPath().toString() for status in found or []]
+
+
+def _number(version_folder: str) -> int:
+    return int(version_folder.rpartition("=")[2])
 
 
 __all__ = [
     "cut_lineage",
     "completed",
+    "exists",
     "latest_version",
     "fresh_dir",
     "read_latest",
     "read_version",
     "shared_dir",
     "version_path",
+    "write_next_version",
     "write_version",
 ]

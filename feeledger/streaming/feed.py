@@ -21,15 +21,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from feeledger.functions.domains import canonical_method
-from feeledger.operators.balances import build_ledger, refresh_balances
+from feeledger.operators.balances import refresh_balances
 from feeledger.operators.keys import without_stored
-from feeledger.schema import LEDGER, LEDGER_COLUMNS, PAYMENT_COLUMNS, PAYMENT_FEED, TOTAL
-from feeledger.sources.store import completed, read_latest, read_version, version_path, write_version
+from feeledger.schema import LEDGER_COLUMNS, MAINTAINED_LEDGER, PAYMENT_COLUMNS, PAYMENT_FEED, TOTAL
+from feeledger.sources.store import completed, exists, latest_version, read_latest, read_version, version_path, write_version
 
 FEED_LOG = StructType(PAYMENT_FEED.fields + [StructField("applied_batch", LongType())])
 
@@ -55,11 +54,9 @@ class AppliedLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Applied payments, optionally only those of batches before ``before``."""
-        # A log that was never written does not exist yet.
-        try:
-            log = self.spark.read.schema(FEED_LOG).parquet(self.path)
-        except AnalysisException:
+        if not exists(self.spark, self.path):
             return self.spark.createDataFrame([], FEED_LOG)
+        log = self.spark.read.schema(FEED_LOG).parquet(self.path)
         return log if before is None else log.where(F.col("applied_batch") < F.lit(before))
 
     def new_payments(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -114,14 +111,10 @@ class BalanceKeeper:
         self.ledger_dir = f"{work_dir.rstrip('/')}/ledger"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.log.record(batch, batch_id).select(*PAYMENT_COLUMNS)
+        self.log.record(batch, batch_id)
         payments = self.stored_payments.unionByName(self.log.read(before=batch_id + 1).select(*PAYMENT_COLUMNS))
-        previous = _previous(self.spark, self.ledger_dir, batch_id, LEDGER)
-        if previous is None:
-            ledger = build_ledger(self.sales, payments)
-        else:
-            ledger = refresh_balances(previous, payments, new)
-        write_version(ledger, self.ledger_dir, batch_id)
+        previous = _previous(self.spark, self.ledger_dir, batch_id, MAINTAINED_LEDGER)
+        write_version(refresh_balances(self.sales, payments, previous), self.ledger_dir, batch_id)
 
 
 def stream_balances(
@@ -139,11 +132,14 @@ def stream_balances(
 
 
 def current_ledger(spark: SparkSession, work_dir: str, sales: DataFrame, stored_payments: DataFrame) -> DataFrame:
-    """The newest ledger kept by :func:`stream_balances`, or the stored one before any batch."""
-    ledger_dir = f"{work_dir.rstrip('/')}/ledger"
-    if not completed(spark, f"{ledger_dir}/v=0"):
-        return build_ledger(sales, stored_payments)
-    return read_latest(spark, ledger_dir, LEDGER).select(*LEDGER_COLUMNS)
+    """The ledger kept by :func:`stream_balances`, with sales and payments stored since its last batch."""
+    work = work_dir.rstrip("/")
+    started = latest_version(spark, f"{work}/ledger") is not None
+    previous = read_latest(spark, f"{work}/ledger", MAINTAINED_LEDGER) if started else None
+    fed = AppliedLog(spark, work).read().select(*PAYMENT_COLUMNS)
+    fed = without_stored(fed, stored_payments, "payment_id")
+    payments = stored_payments.select(*PAYMENT_COLUMNS).unionByName(fed)
+    return refresh_balances(sales, payments, previous).select(*LEDGER_COLUMNS)
 
 
 class TotalsKeeper:

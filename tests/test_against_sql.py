@@ -93,7 +93,7 @@ def test_running_balance_of_hot_sales_matches_sql(spark, data_dir):
 
     root = f"{data_dir}/sf0.01"
     t = Tables(spark, root)
-    df = collections.payment_running_balance(t.payments, t.sales, run_length=64, heavy_threshold=20)
+    df = collections.payment_running_balance(t.payments, t.sales, run_length=64)
     assert difference(df, collections.PAYMENT_RUNNING_BALANCE_SQL, root) is None
 
 

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feeledger.operators import access, balances, entry
-from feeledger.plans import jobs
+from feeledger.plans import catalogue, jobs
 from feeledger.schema import LEDGER
-from feeledger.sources.store import latest_version, read_version
+from feeledger.sources.store import latest_version, read_latest, read_version
 from feeledger.sources.tables import read_parquet
 from tests.conftest import money
 
@@ -103,6 +103,52 @@ def test_ingest_payments_round_trip(spark, edge, scratch):
     assert sorted(full.collect()) == sorted(ledger.values())
 
 
+def test_maintained_ledger_covers_everything(spark, edge, scratch, monkeypatch):
+    """Payments, then sales, then a write that fails, then payments again; and two feeds for one sale."""
+    payments_dir, ledger_dir = f"{scratch}/payments", f"{scratch}/ledger"
+    edge.payments.write.parquet(payments_dir)
+    early = edge.sales.where("sale_id <= 5")
+    batch = edge.payment_batch
+
+    def ingest(sales):
+        return jobs.ingest_payments(spark, batch, payments_dir, sales, edge.users, 1, AS_OF, ledger_dir)
+
+    def stored():
+        return read_parquet(spark, payments_dir, "payment_splits")
+
+    def current():
+        return sorted(read_latest(spark, ledger_dir, LEDGER).collect())
+
+    ingest(early)
+    ingest(edge.sales)
+    assert current() == sorted(balances.build_ledger(edge.sales, stored()).collect())
+    with monkeypatch.context() as broken:
+        broken.setattr(jobs, "update_ledger", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest(edge.sales)
+    # An unfinished version: data without the marker of a completed write.
+    edge.branches.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{ledger_dir}/v=7")
+    ingest(edge.sales)
+    assert current() == sorted(balances.build_ledger(edge.sales, stored()).collect())
+    assert latest_version(spark, ledger_dir) == 8
+
+    feeds = f"{scratch}/feeds"
+    late = [edge.payments.where("payment_id = 1").withColumn("payment_id", F.lit(i).cast("bigint")) for i in (900, 901)]
+    for feed in late:
+        merged = jobs.merge_payments(spark, edge.sales, edge.payments, feed, feeds)
+    everything = edge.payments.unionByName(late[0]).unionByName(late[1])
+    assert sorted(merged.collect()) == sorted(balances.build_ledger(edge.sales, everything).collect())
+    root = edge.write(f"{scratch}/root")
+    assert catalogue.report_all_sales(spark, root, ledger_dir=feeds).count() == 8
+
+
+def test_empty_reload_replaces_users(spark, edge, scratch):
+    target = f"{scratch}/users"
+    for rows in (edge.users, edge.users.limit(0), edge.users.where("user_id <= 2")):
+        assert jobs.reload_user_rows(rows, edge.branches, target).count() == rows.count()
+        assert jobs.read_users(spark, target).count() == rows.count()
+
+
 def test_load_branches_all_or_nothing(spark, edge, scratch):
     loaded = jobs.load_branch_rows(edge.branches, f"{scratch}/ok")
     assert sorted(loaded.collect()) == sorted(edge.branches.collect())

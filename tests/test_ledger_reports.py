@@ -108,10 +108,10 @@ def test_top_branch_tie_break(edge):
 
 
 def test_refresh_matches_full_rebuild(spark, edge):
-    first, later = edge.payments.where("payment_id <= 4"), edge.payments.where("payment_id > 4")
-    ledger = balances.build_ledger(edge.sales, first)
-    refreshed = balances.refresh_balances(ledger, edge.payments, later)
-    again = balances.refresh_balances(refreshed, edge.payments, later)
+    ledger = balances.refresh_balances(edge.sales, edge.payments.where("payment_id <= 4"))
+    refreshed = balances.refresh_balances(edge.sales, edge.payments, ledger)
+    again = balances.refresh_balances(edge.sales, edge.payments, refreshed).drop("payments_count")
+    refreshed = refreshed.drop("payments_count")
     full = balances.build_ledger(edge.sales, edge.payments)
     assert sorted(refreshed.collect()) == sorted(full.collect()) == sorted(again.collect())
 
@@ -126,12 +126,11 @@ def test_balances_as_of(edge):
     assert rows[8].received_as_of == money(0)
 
 
-@pytest.mark.parametrize("heavy_threshold", [0, 1, 1000])
-def test_running_balance(edge, heavy_threshold):
-    # Runs of two payment ids force the two-level computation to cross run boundaries; the
-    # thresholds send every sale, the multi-payment sales, or no sale down that path.
+@pytest.mark.parametrize("run_length", [1, 2, 1000])
+def test_running_balance(edge, run_length):
+    # Short runs make the sums cross run boundaries.
     rows = by_id(
-        collections.payment_running_balance(edge.payments, edge.sales, run_length=2, heavy_threshold=heavy_threshold),
+        collections.payment_running_balance(edge.payments, edge.sales, run_length=run_length),
         "payment_id",
     )
     assert sorted(rows) == [1, 2, 3, 4, 5, 6, 7, 8]
@@ -200,11 +199,11 @@ def test_collection_rate_by_cohort(ledger):
 
 def test_refresh_leaves_untouched_rows_alone(spark, edge):
     # A stale value on an untouched sale stays; a touched sale is recomputed from all payments.
-    ledger = balances.build_ledger(edge.sales, edge.payments).withColumn(
+    ledger = balances.refresh_balances(edge.sales, edge.payments).withColumn(
         "received_amount", F.when(F.col("sale_id") == 2, money(1)).otherwise(F.col("received_amount"))
     )
     new = edge.payments.where("payment_id = 7").withColumn("payment_id", F.lit(70).cast("bigint"))
-    rows = by_id(balances.refresh_balances(ledger, edge.payments.unionByName(new), new))
+    rows = by_id(balances.refresh_balances(edge.sales, edge.payments.unionByName(new), ledger))
     assert rows[2].received_amount == money(1)
     assert rows[7].received_amount == money(200) and rows[7].pending_amount is None
     assert len(rows) == 8

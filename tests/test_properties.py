@@ -35,10 +35,10 @@ def test_refresh_of_any_split_equals_rebuild(spark, edge, rows):
     payments = payments_frame(spark, rows)
     later_ids = [i + 1 for i, (_, _, later) in enumerate(rows) if later]
     earlier = payments.where(~payments.payment_id.isin(later_ids)) if later_ids else payments
-    later = payments.where(payments.payment_id.isin(later_ids)) if later_ids else payments.limit(0)
-    refreshed = balances.refresh_balances(balances.build_ledger(edge.sales, earlier), payments, later)
-    again = balances.refresh_balances(refreshed, payments, later)
-    full = balances.build_ledger(edge.sales, payments)
+    first = balances.refresh_balances(edge.sales.where("sale_id > 2"), earlier)
+    refreshed = balances.refresh_balances(edge.sales, payments, first)
+    again = balances.refresh_balances(edge.sales, payments, refreshed).drop("payments_count")
+    refreshed, full = refreshed.drop("payments_count"), balances.build_ledger(edge.sales, payments)
     assert sorted(refreshed.collect()) == sorted(full.collect()) == sorted(again.collect())
 
 
