@@ -13,7 +13,7 @@ scalar subquery, with no join at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.schema import ADMIN, ALL_BRANCHES_LABEL, SUPER_ADMIN
@@ -86,15 +86,23 @@ def visible_sales(users: DataFrame, sales: DataFrame) -> DataFrame:
     return admin_pairs.select("user_id", "sale_id").unionByName(super_pairs.select("user_id", "sale_id"))
 
 
-def restrict_to_scope(sales: DataFrame, scope: DataFrame, keep_flags: bool = False) -> DataFrame:
-    """Rows of ``sales`` visible to a single user's ``scope`` (at most one row); none when empty.
+def visible_in(scope: DataFrame) -> tuple[Column, Column]:
+    """Whether a single user's ``scope`` (at most one row) sees every sale, and whether it sees
+    the sale at hand, by its ``branch_id``; both false for an empty scope.
 
-    The scope row is read as one scalar subquery, so visibility is a plain filter on the sales
-    rows: no join, no shuffle, and no hot join key however many sales a Super Admin sees.
-    With ``keep_flags`` the ``sees_all`` flag of the scope is kept as a column.
+    The scope row is read as one scalar subquery, so visibility is a plain expression on the
+    sales rows: no join, no shuffle, and no hot join key however many sales a Super Admin sees.
     """
     row = scope.select(F.struct("sees_all", "scope_branch_id").alias("s")).scalar()
     sees_all = F.coalesce(row.getField("sees_all"), F.lit(False))
-    own_branch = F.coalesce(F.col("branch_id") == row.getField("scope_branch_id"), F.lit(False))
-    visible = sales.where(sees_all | own_branch)
+    return sees_all, sees_all | F.coalesce(F.col("branch_id") == row.getField("scope_branch_id"), F.lit(False))
+
+
+def restrict_to_scope(sales: DataFrame, scope: DataFrame, keep_flags: bool = False) -> DataFrame:
+    """Rows of ``sales`` visible to a single user's ``scope``; none when it is empty.
+
+    With ``keep_flags`` the ``sees_all`` flag of the scope is kept as a column.
+    """
+    sees_all, sees_row = visible_in(scope)
+    visible = sales.where(sees_row)
     return visible.withColumn("sees_all", sees_all) if keep_flags else visible

@@ -326,34 +326,52 @@ def fee_quantiles_by_product(sales: DataFrame, accuracy: int = 10000) -> DataFra
 # Age buckets of money still owed, by days from the joining date to the reporting day.
 AGE_BUCKETS = [(0, 90, "0-90 days"), (91, 180, "91-180 days"), (181, 365, "181-365 days")]
 OLDEST_BUCKET = "over 365 days"
-FUTURE_BUCKET = "joins later"
 UNDATED_BUCKET = "no date"
 
 
 def _age_bucket(days: Column) -> Column:
-    bucket = F.when(days.isNull(), F.lit(UNDATED_BUCKET)).when(days < 0, F.lit(FUTURE_BUCKET))
+    bucket = F.when(days.isNull(), F.lit(UNDATED_BUCKET))
     for low, high, label in AGE_BUCKETS:
         bucket = bucket.when(days.between(low, high), F.lit(label))
     return bucket.otherwise(F.lit(OLDEST_BUCKET))
 
 
-def receivables_ageing(ledger: DataFrame, as_of: dt.date) -> DataFrame:
-    """Money still owed per branch and age: sales with a positive pending amount, whatever
-    their status, bucketed by the days from their joining date to ``as_of``."""
-    owing = ledger.where(F.col("pending_amount") > 0)
+def owing_on(sales: DataFrame, payments: DataFrame, day: dt.date) -> DataFrame:
+    """Sales that had joined by ``day`` and still owed money then, with the date last paid.
+
+    Payments after ``day`` or without a date do not count.  Payments are summed and dated per
+    sale in one pass before they meet the sales.
+    """
+    paid = (
+        payments.where((F.col("payment_date") <= F.lit(day)) & F.col("sale_id").isNotNull() & F.col("amount_paid").isNotNull())
+        .groupBy("sale_id")
+        .agg(F.sum("amount_paid").alias("paid"), F.max("payment_date").alias("last_payment_date"))
+    )
+    joined = sales.where(F.col("date").isNull() | (F.col("date") <= F.lit(day))).join(paid, "sale_id", "left")
+    pending = (F.col("gross_sales") - zero_if_null("paid")).cast(TOTAL)
+    return joined.select("sale_id", "branch_id", "date", pending.alias("pending_amount"), "last_payment_date").where("pending_amount > 0")
+
+
+def receivables_ageing(sales: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFrame:
+    """Money owed on ``as_of`` per branch and age: the days from a sale's joining date, whatever its status."""
     days = F.datediff(F.lit(as_of), F.col("date"))
-    return owing.groupBy("branch_id", _age_bucket(days).alias("age_bucket")).agg(
+    return owing_on(sales, payments, as_of).groupBy("branch_id", _age_bucket(days).alias("age_bucket")).agg(
         F.count(F.lit(1)).alias("sales_count"),
         F.sum("pending_amount").cast(TOTAL).alias("pending_total"),
     )
 
 
 def collection_rate_by_cohort(ledger: DataFrame) -> DataFrame:
-    """How well each intake pays: per joining month, gross, received and the share collected."""
+    """How well each intake pays: per joining month, gross, received and the share collected.
+
+    The share is taken over sales whose gross amount is known.
+    """
+    against_gross = F.when(F.col("gross_sales").isNotNull(), F.col("received_amount"))
     grouped = ledger.groupBy(F.trunc("date", "month").alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("sales_count"),
         F.sum("gross_sales").alias("gross_total"),
         F.sum("received_amount").alias("received_total"),
+        F.sum(against_gross).alias("received_of_gross"),
     )
     gross, received = zero_if_null("gross_total"), zero_if_null("received_total")
     return grouped.select(
@@ -361,62 +379,62 @@ def collection_rate_by_cohort(ledger: DataFrame) -> DataFrame:
         "sales_count",
         gross.alias("gross_total"),
         received.alias("received_total"),
-        pending_pct(received, gross).alias("collected_pct"),
+        pending_pct(zero_if_null("received_of_gross"), gross).alias("collected_pct"),
     )
 
 
-# Money still owed per branch and age on 2027-12-31.
+# Sales owing money on 2027-12-31 with the date last paid.
+OWING_ON_LAST_DAY_SQL = """
+SELECT s.sale_id, s.branch_id, s.date, p.last_payment_date,
+       CAST(s.gross_sales - COALESCE(p.paid, 0) AS DECIMAL(22,2)) AS pending_amount
+FROM customer_sales s
+LEFT JOIN (SELECT sale_id, SUM(amount_paid) AS paid, MAX(payment_date) AS last_payment_date FROM payment_splits
+           WHERE payment_date <= DATE '2027-12-31' AND amount_paid IS NOT NULL GROUP BY sale_id) p ON s.sale_id = p.sale_id
+WHERE (s.date IS NULL OR s.date <= DATE '2027-12-31') AND s.gross_sales - COALESCE(p.paid, 0) > 0
+"""
+
+# Money owed per branch and age on 2027-12-31.
 RECEIVABLES_AGEING_SQL = f"""
 SELECT branch_id, age_bucket, COUNT(*) AS sales_count, CAST(SUM(pending_amount) AS DECIMAL(22,2)) AS pending_total
 FROM (SELECT branch_id, pending_amount,
              CASE WHEN date IS NULL THEN 'no date'
-                  WHEN DATE '2027-12-31' - date < 0 THEN 'joins later'
                   WHEN DATE '2027-12-31' - date <= 90 THEN '0-90 days'
                   WHEN DATE '2027-12-31' - date <= 180 THEN '91-180 days'
                   WHEN DATE '2027-12-31' - date <= 365 THEN '181-365 days'
                   ELSE 'over 365 days' END AS age_bucket
-      FROM {_LEDGER} l WHERE pending_amount > 0) t
+      FROM ({OWING_ON_LAST_DAY_SQL}) l) t
 GROUP BY 1, 2
 """
 
 # Gross, received and share collected per joining month.
 COLLECTION_RATE_BY_COHORT_SQL = f"""
 SELECT cohort_month, sales_count, g AS gross_total, r AS received_total,
-       CASE WHEN g > 0 THEN CAST(r AS DOUBLE) / CAST(g AS DOUBLE) * 100 ELSE 0.0 END AS collected_pct
+       CASE WHEN g > 0 THEN CAST(k AS DOUBLE) / CAST(g AS DOUBLE) * 100 ELSE 0.0 END AS collected_pct
 FROM (SELECT CAST(date_trunc('month', date) AS DATE) AS cohort_month, COUNT(*) AS sales_count,
              CAST(COALESCE(SUM(gross_sales), 0) AS DECIMAL(22,2)) AS g,
-             CAST(COALESCE(SUM(received_amount), 0) AS DECIMAL(22,2)) AS r
+             CAST(COALESCE(SUM(received_amount), 0) AS DECIMAL(22,2)) AS r,
+             COALESCE(SUM(received_amount) FILTER (gross_sales IS NOT NULL), 0) AS k
       FROM {_LEDGER} l GROUP BY 1) t
 """
 
 
-def stalled_collections(ledger: DataFrame, payments: DataFrame, as_of: dt.date, days: int = 60) -> DataFrame:
-    """Sales still owing whose last payment, or joining date when never paid, lies more than
-    ``days`` days before ``as_of``: the follow-up list for collections.
+def stalled_collections(sales: DataFrame, payments: DataFrame, as_of: dt.date, days: int = 60) -> DataFrame:
+    """Sales owing money on ``as_of`` whose last payment, or joining date when never paid, lies more
+    than ``days`` days before it: the follow-up list for collections.
 
-    Only payments carrying an amount count.  The last payment date is a partially aggregated
-    ``max`` per sale, joined to the ledger.  Sales without any date to measure from are left
-    out.
+    Sales without any date to measure from are left out.
     """
-    last = (
-        payments.where(F.col("sale_id").isNotNull() & F.col("amount_paid").isNotNull())
-        .groupBy("sale_id")
-        .agg(F.max("payment_date").alias("last_payment_date"))
-    )
-    owing = ledger.where(F.col("pending_amount") > 0).select("sale_id", "branch_id", "date", "pending_amount")
     since = F.datediff(F.lit(as_of), F.coalesce(F.col("last_payment_date"), F.col("date")))
-    joined = owing.join(last, "sale_id", "left").withColumn("days_since", since.cast("int"))
-    return joined.where(F.col("days_since") > F.lit(days)).select(
+    owing = owing_on(sales, payments, as_of).withColumn("days_since", since.cast("int"))
+    return owing.where(F.col("days_since") > F.lit(days)).select(
         "sale_id", "branch_id", "pending_amount", "last_payment_date", "days_since"
     )
 
 
-# Sales owing money with no payment in the 60 days before 2027-12-31.
+# Sales owing money on 2027-12-31 with no payment in the 60 days before.
 STALLED_COLLECTIONS_SQL = f"""
-SELECT l.sale_id, l.branch_id, l.pending_amount, p.last_payment_date,
-       CAST(DATE '2027-12-31' - COALESCE(p.last_payment_date, l.date) AS INTEGER) AS days_since
-FROM {_LEDGER} l
-LEFT JOIN (SELECT sale_id, MAX(payment_date) AS last_payment_date FROM payment_splits
-           WHERE sale_id IS NOT NULL AND amount_paid IS NOT NULL GROUP BY sale_id) p ON l.sale_id = p.sale_id
-WHERE l.pending_amount > 0 AND DATE '2027-12-31' - COALESCE(p.last_payment_date, l.date) > 60
+SELECT sale_id, branch_id, pending_amount, last_payment_date,
+       CAST(DATE '2027-12-31' - COALESCE(last_payment_date, date) AS INTEGER) AS days_since
+FROM ({OWING_ON_LAST_DAY_SQL}) l
+WHERE DATE '2027-12-31' - COALESCE(last_payment_date, date) > 60
 """

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from feeledger.functions.display import selector_label
 from feeledger.functions.domains import canonical_method, canonical_product, canonical_status, is_open
 from feeledger.functions.money import exceeds_money_range, round_paise
-from feeledger.operators.access import restrict_to_scope
+from feeledger.operators.access import restrict_to_scope, visible_in
 from feeledger.operators.balances import LEDGER_SQL
 from feeledger.operators.keys import stored_matches
 from feeledger.schema import MIN_PAYMENT, MONEY, PAYMENT_COLUMNS, SALE_COLUMNS
@@ -175,8 +175,8 @@ def validate_payments(batch: DataFrame, sales: DataFrame, scope: DataFrame) -> D
     out_of_scope.  Repeated rows are judged independently.
     """
     paid = stored_matches(sales.select("sale_id", "branch_id", "status"), batch, "sale_id")
-    visible = restrict_to_scope(paid, scope).select("sale_id", F.lit(True).alias("visible"))
-    known = paid.select("sale_id", F.lit(True).alias("known"), "status").join(visible, "sale_id", "left")
+    _, visible = visible_in(scope)
+    known = paid.select("sale_id", F.lit(True).alias("known"), "status", visible.alias("visible"))
     rows = batch.join(known.withColumnRenamed("status", "sale_status"), "sale_id", "left")
     checks = [
         ("below_minimum", F.col("amount_paid").isNull() | (F.col("amount_paid") < F.lit(MIN_PAYMENT))),
@@ -184,7 +184,7 @@ def validate_payments(batch: DataFrame, sales: DataFrame, scope: DataFrame) -> D
         ("out_of_range", exceeds_money_range("amount_paid")),
         ("unknown_sale", F.col("known").isNull()),
         ("sale_not_open", ~is_open("sale_status")),
-        ("out_of_scope", F.col("visible").isNull()),
+        ("out_of_scope", ~F.col("visible")),
     ]
     return rows.withColumn("reason", first_reason(checks)).select(*batch.columns, "reason")
 

@@ -224,29 +224,24 @@ def fee_quantiles_by_product(spark: SparkSession, root: str) -> DataFrame:
 # ---- feed, read as a table ----------------------------------------------------------------
 
 
-def _distinct_feed(t: Tables) -> DataFrame:
-    # Records sharing a payment_id are identical copies, so any one of them stands for all.
-    return t.feed.dropDuplicates(["payment_id"])
-
-
 def late_feed_payments(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Feed payments that arrived more than ``days`` days after their payment date."""
-    feed = _distinct_feed(Tables(spark, root))
-    late = feed.select(
+    late = Tables(spark, root).feed.select(
         "payment_id",
         "sale_id",
         "payment_date",
         "arrived_at",
         F.datediff(F.to_date("arrived_at"), "payment_date").cast("int").alias("days_late"),
     )
-    return late.where(F.col("days_late") > F.lit(days))
+    # Copies of a payment are identical, so they are all late or none is: filter first.
+    return late.where(F.col("days_late") > F.lit(days)).dropDuplicates(["payment_id"])
 
 
 def unmatched_feed_payments(spark: SparkSession, root: str) -> DataFrame:
     """Feed payments whose sale is null or unknown: they change no balance."""
     t = Tables(spark, root)
-    feed = _distinct_feed(t)
-    unknown = without_stored(feed, t.sales, "sale_id")
+    # Copies of a payment name the same sale, so only the few unmatched rows need thinning out.
+    unknown = without_stored(t.feed, t.sales, "sale_id").dropDuplicates(["payment_id"])
     return unknown.select(*[f.name for f in PAYMENT_FEED.fields])
 
 
@@ -401,9 +396,10 @@ WHERE f.sale_id IS NULL OR f.sale_id NOT IN (SELECT sale_id FROM customer_sales)
 """
 
 
-def receivables_ageing(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_END, ledger_dir: str | None = None) -> DataFrame:
-    """Money still owed per branch and age bucket on ``as_of``."""
-    return collections.receivables_ageing(_ledger(Tables(spark, root), ledger_dir), as_of)
+def receivables_ageing(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_END) -> DataFrame:
+    """Money owed per branch and age bucket on ``as_of``."""
+    t = Tables(spark, root)
+    return collections.receivables_ageing(t.sales, t.payments, as_of)
 
 
 def collection_rate_by_cohort(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
@@ -411,10 +407,10 @@ def collection_rate_by_cohort(spark: SparkSession, root: str, ledger_dir: str |
     return collections.collection_rate_by_cohort(_ledger(Tables(spark, root), ledger_dir))
 
 
-def stalled_collections(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_END, days: int = 60, ledger_dir: str | None = None) -> DataFrame:
+def stalled_collections(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_END, days: int = 60) -> DataFrame:
     """Sales still owing with no payment in the ``days`` days before ``as_of``."""
     t = Tables(spark, root)
-    return collections.stalled_collections(_ledger(t, ledger_dir), t.payments, as_of, days)
+    return collections.stalled_collections(t.sales, t.payments, as_of, days)
 
 
 def access_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -173,16 +173,13 @@ def test_product_balances_group_unknown(spark, edge):
     assert rows[None] == 1 and rows["DS"] == 1
 
 
-def test_receivables_ageing(ledger):
+def test_receivables_ageing(edge):
     import datetime as dt
 
     rows = {(r.branch_id, r.age_bucket): (r.sales_count, r.pending_total)
-            for r in collections.receivables_ageing(ledger, dt.date(2025, 1, 1)).collect()}
+            for r in collections.receivables_ageing(edge.sales, edge.payments, dt.date(2025, 1, 1)).collect()}
     assert rows == {
         (1, "over 365 days"): (1, money(5000)),
-        (1, "joins later"): (1, money(20000)),
-        (None, "joins later"): (1, money("5000.01")),
-        (4, "joins later"): (1, money(20000)),
         (2, "no date"): (1, money(22000)),
     }
 
@@ -195,6 +192,11 @@ def test_collection_rate_by_cohort(ledger):
     assert rows[dt.date(2025, 6, 1)].received_total == money("23999.99")
     assert rows[dt.date(2025, 1, 1)].collected_pct == 0.0
     assert rows[None].sales_count == 1
+    # A payment for a sale without a known gross is received, but is no share of any gross.
+    unknown = ledger.where("sale_id = 7").withColumn("date", F.lit(dt.date(2025, 6, 1)))
+    more = {r.cohort_month: r for r in collections.collection_rate_by_cohort(ledger.where("sale_id <> 7").unionByName(unknown)).collect()}
+    june = more[dt.date(2025, 6, 1)]
+    assert june.received_total == money("24099.99") and june.collected_pct == pytest.approx(100 * 23999.99 / 28000)
 
 
 def test_refresh_leaves_untouched_rows_alone(spark, edge):
@@ -209,14 +211,17 @@ def test_refresh_leaves_untouched_rows_alone(spark, edge):
     assert len(rows) == 8
 
 
-def test_stalled_collections(edge, ledger):
+def test_stalled_collections(edge):
     import datetime as dt
 
-    rows = {r.sale_id: r for r in collections.stalled_collections(ledger, edge.payments, dt.date(2025, 12, 31)).collect()}
+    rows = {r.sale_id: r for r in collections.stalled_collections(edge.sales, edge.payments, dt.date(2025, 12, 31)).collect()}
     # Sale 1 last paid 2024-02-01; sale 5 on 2025-07-01; sale 2 never paid and joins in 2027;
     # sale 8's only payment has no amount and the sale no date; sale 7 owes nothing known.
     assert sorted(rows) == [1, 5]
     assert rows[1].days_since == 699 and rows[5].last_payment_date == dt.date(2025, 7, 1)
+    # On an earlier day, payments that came after it do not count yet.
+    earlier = {r.sale_id: r for r in collections.owing_on(edge.sales, edge.payments, dt.date(2024, 1, 31)).collect()}
+    assert earlier[1].pending_amount == money(7000) and earlier[1].last_payment_date <= dt.date(2024, 1, 31)
 
 
 def test_top_sales_from_tables_equals_ledger_top_k(edge, ledger):
