@@ -25,9 +25,8 @@ PERCENT = 75
 HASHES, ORDERS = 160, 16
 #: A region has at least this common prefix, and a longer one while it holds more documents.
 LEAST_PREFIX, REGION = 3, 400
-#: Signatures of linked documents agree at least this much, short of one pair in two hundred that
-#: just reach the bound;
-#: and those that agree this much belong to linked documents.
+#: Signatures of linked documents agree at least this much (but for one in two hundred pairs that
+#: barely reach 75%), and signatures that agree as much as the second belong to linked documents.
 POSSIBLE, CERTAIN = 0.66, 0.90
 
 _random = np.random.default_rng(77)
