@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 
 from feeledger.operators import access, balances, collections, dashboard, entry, quality, reports
 from feeledger.operators.keys import without_stored
-from feeledger.schema import DEFAULT_END, DEFAULT_START, LEDGER, PAYMENT_FEED
+from feeledger.schema import DEFAULT_END, DEFAULT_START, HEAD_OFFICE, LEDGER, PAYMENT_FEED
 from feeledger.sources.store import latest_version, read_latest
 from feeledger.sources.tables import Tables
 
-HEAD_OFFICE = 1
-
 
 def _ledger(t: Tables, ledger_dir: str | None = None) -> DataFrame:
     """The ledger kept at ``ledger_dir``, or derived from the tables.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feeledger.functions.domains import canonical_role
 from feeledger.operators import access, balances, entry
 from feeledger.operators.keys import without_stored
-from feeledger.schema import BRANCHES, LEDGER, MAINTAINED_LEDGER, MAX_LENGTHS, PAYMENT_COLUMNS, USERS
+from feeledger.schema import BRANCHES, ENTRY_DAY, HEAD_OFFICE, LEDGER, MAINTAINED_LEDGER, MAX_LENGTHS, PAYMENT_COLUMNS, USERS
 from feeledger.sources.store import (
     cut_lineage,
     exists,
@@ -194,54 +194,79 @@ def refresh_balances(spark: SparkSession, root: str, ledger_dir: str | None = No
     return merge_payments(spark, t.sales, t.payments, t.feed, ledger_dir or fresh_dir(spark, "ledger-versions"))
 
 
-def ingest_sales(
-    spark: SparkSession,
+def _with_entered(stored: DataFrame, entered_dir: str, name: str) -> DataFrame:
+    """A stored table together with the rows entered since, which are kept in a folder of their own."""
+    spark = stored.sparkSession
+    return stored.unionByName(read_parquet(spark, entered_dir, name)) if exists(spark, entered_dir) else stored
+
+
+def enter_sales(
     batch: DataFrame,
-    sales_dir: str,
+    sales: DataFrame,
     branches: DataFrame,
     users: DataFrame,
-    user_id: int,
-    as_of: dt.date,
+    store_dir: str,
+    user_id: int = HEAD_OFFICE,
+    as_of: dt.date = ENTRY_DAY,
 ) -> DataFrame:
-    """Validate a batch of sales for one user, append the accepted ones to ``sales_dir``.
+    """Validate a batch of sales for one user and append the accepted ones under ``store_dir``.
 
-    Returns every batch row with its outcome.  The judged batch is fixed before the append,
-    so re-evaluating it later cannot reject its own rows as duplicates.
+    ``sales`` is never written to: entered sales are kept beside it and count in later batches.
+    Returns every batch row with its outcome.  The judged batch is fixed before the append, so
+    re-evaluating it later cannot reject its own rows as duplicates.
     """
-    sales = read_parquet(spark, sales_dir, "customer_sales")
+    entered = f"{store_dir.rstrip('/')}/customer_sales"
     scope = access.scope_of(users, user_id)
-    outcomes = cut_lineage(entry.sale_outcomes(batch, sales, branches, scope, as_of))
-    entry.accepted_sales(outcomes).write.mode("append").parquet(sales_dir)
+    outcomes = cut_lineage(entry.sale_outcomes(batch, _with_entered(sales, entered, "customer_sales"), branches, scope, as_of))
+    entry.accepted_sales(outcomes).write.mode("append").parquet(entered)
     return outcomes
 
 
-def ingest_payments(
-    spark: SparkSession,
+def enter_payments(
     batch: DataFrame,
-    payments_dir: str,
+    payments: DataFrame,
     sales: DataFrame,
     users: DataFrame,
-    user_id: int,
-    as_of: dt.date,
-    ledger_dir: str,
+    store_dir: str,
+    user_id: int = HEAD_OFFICE,
+    as_of: dt.date = ENTRY_DAY,
 ) -> DataFrame:
-    """Validate a batch of payments, append the accepted ones, refresh the sales they pay.
+    """Validate a batch of payments, append the accepted ones, and bring the ledger up to date.
 
-    Returns every batch row with its outcome.  Afterwards the payment table holds the accepted
-    rows and the newest ledger version under ``ledger_dir`` equals the ledger over it.
+    Payments, the sales entered before and the ledger's versions are kept under ``store_dir``.
+    Returns every batch row with its outcome.
     """
-    payments = read_parquet(spark, payments_dir, "payment_splits")
+    entered, store = f"{store_dir.rstrip('/')}/payment_splits", store_dir.rstrip("/")
+    sales = _with_entered(sales, f"{store}/customer_sales", "customer_sales")
     scope = access.scope_of(users, user_id)
-    outcomes = cut_lineage(entry.payment_outcomes(batch, payments, sales, scope, as_of))
-    entry.accepted_payments(outcomes).write.mode("append").parquet(payments_dir)
-    update_ledger(spark, sales, read_parquet(spark, payments_dir, "payment_splits"), ledger_dir)
+    outcomes = cut_lineage(entry.payment_outcomes(batch, _with_entered(payments, entered, "payment_splits"), sales, scope, as_of))
+    entry.accepted_payments(outcomes).write.mode("append").parquet(entered)
+    update_ledger(batch.sparkSession, sales, _with_entered(payments, entered, "payment_splits"), f"{store}/ledger")
     return outcomes
 
 
+def ingest_sales(
+    spark: SparkSession, root: str, store_dir: str | None = None, user_id: int = HEAD_OFFICE, as_of: dt.date = ENTRY_DAY
+) -> DataFrame:
+    """Enter the submitted sales: each with its new id, or the reason it was refused."""
+    t = Tables(spark, root)
+    return enter_sales(t.sale_batch, t.sales, t.branches, t.users, store_dir or fresh_dir(spark, "entries"), user_id, as_of)
+
+
+def ingest_payments(
+    spark: SparkSession, root: str, store_dir: str | None = None, user_id: int = HEAD_OFFICE, as_of: dt.date = ENTRY_DAY
+) -> DataFrame:
+    """Enter the submitted payments and refresh the ledger: each with its new id, or the reason it was refused."""
+    t = Tables(spark, root)
+    return enter_payments(t.payment_batch, t.payments, t.sales, t.users, store_dir or fresh_dir(spark, "entries"), user_id, as_of)
+
+
 __all__ = [
     "ConstraintError",
     "build_ledger",
     "consecutive_numbers",
+    "enter_payments",
+    "enter_sales",
     "ingest_payments",
     "ingest_sales",
     "load_branch_rows",
@@ -262,3 +287,39 @@ __all__ = [
 RELOAD_USERS_SQL = """
 SELECT row_number() OVER (ORDER BY user_id) AS user_id, username, branch_id, role, email FROM users
 """
+
+
+def _outcome(column: str, value: str) -> str:
+    return f"CASE WHEN v.reason IS NULL THEN {value} END AS {column}"
+
+
+# Outcome of every submitted sale for head office on the default day, against the stored sales before the append.
+INGEST_SALES_SQL = f"""
+WITH v AS ({entry.VALIDATE_SALES_SQL}),
+r AS ({entry.RESOLVE_BRANCH_IDS_SQL}),
+mx AS (SELECT COALESCE(MAX(sale_id), 0) AS m FROM customer_sales)
+SELECT b.row_no, v.reason,
+       {_outcome("sale_id", "mx.m + b.row_no")},
+       {_outcome("branch_id", "r.branch_id")},
+       {_outcome("date", f"COALESCE(b.date, DATE '{ENTRY_DAY.isoformat()}')")},
+       {_outcome("name", "b.name")},
+       {_outcome("mobile_number", "b.mobile_number")},
+       {_outcome("product_name", "upper(b.product_name)")},
+       {_outcome("gross_sales", "CAST(round(b.gross_sales, 2) AS DECIMAL(12,2))")},
+       {_outcome("status", "lower(COALESCE(b.status, 'open'))")}
+FROM sale_batch b JOIN v ON b.row_no = v.row_no LEFT JOIN r ON b.row_no = r.row_no, mx
+"""
+
+# Outcome of every submitted payment for head office on the default day, against the stored payments.
+INGEST_PAYMENTS_SQL = f"""
+WITH v AS ({entry.VALIDATE_PAYMENTS_SQL}),
+mx AS (SELECT COALESCE(MAX(payment_id), 0) AS m FROM payment_splits)
+SELECT b.row_no, v.reason,
+       {_outcome("payment_id", "mx.m + b.row_no")},
+       {_outcome("sale_id", "b.sale_id")},
+       {_outcome("payment_date", f"COALESCE(b.payment_date, DATE '{ENTRY_DAY.isoformat()}')")},
+       {_outcome("amount_paid", "CAST(round(b.amount_paid, 2) AS DECIMAL(12,2))")},
+       {_outcome("payment_method", "CASE lower(b.payment_method) WHEN 'cash' THEN 'Cash' WHEN 'upi' THEN 'UPI' "
+                                   "WHEN 'card' THEN 'Card' END")}
+FROM payment_batch b JOIN v ON b.row_no = v.row_no, mx
+"""

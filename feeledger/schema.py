@@ -160,6 +160,10 @@ ALL_BRANCHES_LABEL = "All Branches"
 DEFAULT_START = dt.date(2024, 1, 1)
 DEFAULT_END = dt.date(2027, 12, 31)
 
+# Who enters and looks, and on which day, unless a job is told otherwise.
+HEAD_OFFICE = 1
+ENTRY_DAY = dt.date(2028, 1, 15)
+
 # Declared text widths of the operational schema, in characters.
 MAX_LENGTHS = {
     "branch_name": 100,

@@ -31,6 +31,8 @@ CASES = {
     "dashboard_summary_text": (catalogue.dashboard_summary_text, dashboard.DASHBOARD_SUMMARY_TEXT_SQL),
     "stream_balances": (streams.stream_balances, balances.LEDGER_WITH_FEED_SQL),
     "refresh_balances": (jobs.refresh_balances, balances.LEDGER_WITH_FEED_SQL),
+    "ingest_sales": (jobs.ingest_sales, jobs.INGEST_SALES_SQL),
+    "ingest_payments": (jobs.ingest_payments, jobs.INGEST_PAYMENTS_SQL),
     "load_branches": (jobs.load_branches, reports.ALL_BRANCHES_SQL),
     "reload_users": (jobs.reload_users, jobs.RELOAD_USERS_SQL),
     "payment_entry_choices": (catalogue.payment_entry_choices, entry.PAYMENT_ENTRY_CHOICES_SQL),
@@ -88,7 +90,7 @@ def test_branch_names_keep_repeats(spark, data_dir):
 
 
 def test_running_balance_of_hot_sales_matches_sql(spark, data_dir):
-    # A low threshold sends the hot sale through the run-based path, with many short runs.
+    # Short runs spread the hot sale over many of them.
     from feeledger.sources.tables import Tables
 
     root = f"{data_dir}/sf0.01"

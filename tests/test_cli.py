@@ -35,7 +35,7 @@ def test_reports_read_a_built_ledger(spark, data_dir, scratch):
 
     root = f"{data_dir}/sf0.001"
     jobs.build_ledger(spark, root, out_dir=f"{scratch}/ledger")
-    for name in ["dashboard_summary", "branch_balances", "report_top_sales", "stalled_collections"]:
+    for name in ["dashboard_summary", "branch_balances", "report_top_sales", "overpaid_sales"]:
         job = getattr(catalogue, name)
         built = sorted(job(spark, root, ledger_dir=f"{scratch}/ledger").collect())
         assert built == sorted(job(spark, root).collect())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feeledger.operators import access, balances, entry
 from feeledger.plans import catalogue, jobs
 from feeledger.schema import LEDGER
-from feeledger.sources.store import latest_version, read_latest, read_version
+from feeledger.sources.store import latest_version, read_latest
 from feeledger.sources.tables import read_parquet
 from tests.conftest import money
 
@@ -75,51 +75,41 @@ def test_half_paisa_is_below_minimum(spark, edge):
     assert got == {1: "below_minimum", 2: "unknown_method"}
 
 
-def test_ingest_sales_round_trip(spark, edge, scratch):
-    sales_dir = f"{scratch}/sales"
-    edge.sales.write.parquet(sales_dir)
-    out = jobs.ingest_sales(spark, edge.sale_batch, sales_dir, edge.branches, edge.users, 1, AS_OF)
-    accepted = sorted(r.sale_id for r in out.where("reason IS NULL").collect())
-    assert accepted == [9, 10, 20]
-    stored = read_parquet(spark, sales_dir, "customer_sales")
-    assert stored.count() == 11
+def test_enter_sales_round_trip(spark, edge, scratch):
+    enter = lambda: jobs.enter_sales(edge.sale_batch, edge.sales, edge.branches, edge.users, scratch, 1, AS_OF)
+    out = enter()
+    assert sorted(r.sale_id for r in out.where("reason IS NULL").collect()) == [9, 10, 20]
+    assert out.count() == edge.sale_batch.count()
     # Running the same batch again adds nothing: its numbers are now taken.
-    again = jobs.ingest_sales(spark, edge.sale_batch, sales_dir, edge.branches, edge.users, 1, AS_OF)
-    assert again.where("reason IS NULL").count() == 0
-    assert read_parquet(spark, sales_dir, "customer_sales").count() == 11
-    assert out.count() + 0 == edge.sale_batch.count()
+    assert enter().where("reason IS NULL").count() == 0
+    assert read_parquet(spark, f"{scratch}/customer_sales", "customer_sales").count() == 3
 
 
-def test_ingest_payments_round_trip(spark, edge, scratch):
-    payments_dir, ledger_dir = f"{scratch}/payments", f"{scratch}/ledger"
-    edge.payments.write.parquet(payments_dir)
-    out = jobs.ingest_payments(spark, edge.payment_batch, payments_dir, edge.sales, edge.users, 1, AS_OF, ledger_dir)
+def test_enter_payments_round_trip(spark, edge, scratch):
+    out = jobs.enter_payments(edge.payment_batch, edge.payments, edge.sales, edge.users, scratch, 1, AS_OF)
     got = {r.row_no: r for r in out.collect()}
     assert (got[1].payment_id, got[2].payment_id, got[2].payment_date, got[2].payment_method) == (9, 10, AS_OF, "UPI")
-    ledger = {r.sale_id: r for r in read_version(spark, ledger_dir, latest_version(spark, ledger_dir), LEDGER).collect()}
+    ledger = {r.sale_id: r for r in read_latest(spark, f"{scratch}/ledger", LEDGER).collect()}
     assert ledger[2].pending_amount == money(19500)
     assert ledger[3].pending_amount == money("-0.01")
-    full = balances.build_ledger(edge.sales, read_parquet(spark, payments_dir, "payment_splits"))
-    assert sorted(full.collect()) == sorted(ledger.values())
+    everything = edge.payments.unionByName(read_parquet(spark, f"{scratch}/payment_splits", "payment_splits"))
+    assert sorted(balances.build_ledger(edge.sales, everything).collect()) == sorted(ledger.values())
 
 
 def test_maintained_ledger_covers_everything(spark, edge, scratch, monkeypatch):
     """Payments, then sales, then a write that fails, then payments again; and two feeds for one sale."""
-    payments_dir, ledger_dir = f"{scratch}/payments", f"{scratch}/ledger"
-    edge.payments.write.parquet(payments_dir)
-    early = edge.sales.where("sale_id <= 5")
-    batch = edge.payment_batch
+    ledger_dir = f"{scratch}/ledger"
 
     def ingest(sales):
-        return jobs.ingest_payments(spark, batch, payments_dir, sales, edge.users, 1, AS_OF, ledger_dir)
+        return jobs.enter_payments(edge.payment_batch, edge.payments, sales, edge.users, scratch, 1, AS_OF)
 
     def stored():
-        return read_parquet(spark, payments_dir, "payment_splits")
+        return edge.payments.unionByName(read_parquet(spark, f"{scratch}/payment_splits", "payment_splits"))
 
     def current():
         return sorted(read_latest(spark, ledger_dir, LEDGER).collect())
 
-    ingest(early)
+    ingest(edge.sales.where("sale_id <= 5"))
     ingest(edge.sales)
     assert current() == sorted(balances.build_ledger(edge.sales, stored()).collect())
     with monkeypatch.context() as broken:
