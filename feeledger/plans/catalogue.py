@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.operators import access, balances, collections, dashboard, entry, quality, reports
+from feeledger.operators import access, balances, collections, dashboard, entry, outlook, quality, reports
 from feeledger.operators.keys import without_stored
 from feeledger.schema import DEFAULT_END, DEFAULT_START, HEAD_OFFICE, LEDGER, PAYMENT_FEED
 from feeledger.sources.store import latest_version, read_latest
@@ -411,6 +411,18 @@ def stalled_collections(spark: SparkSession, root: str, as_of: dt.date = DEFAULT
     return collections.stalled_collections(t.sales, t.payments, as_of, days)
 
 
+def receivables_rollforward(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly statement per branch: owed at the start, sold, collected, owed at the end."""
+    t = Tables(spark, root)
+    return outlook.receivables_rollforward(t.sales, t.payments)
+
+
+def collections_forecast(spark: SparkSession, root: str, last_day: dt.date = DEFAULT_END) -> DataFrame:
+    """Money expected in each of the twelve months after that of ``last_day``."""
+    t = Tables(spark, root)
+    return outlook.collections_forecast(t.sales, t.payments, last_day)
+
+
 def access_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Branches no Admin covers, users who see nothing, and Admins of unknown branches."""
     t = Tables(spark, root)
