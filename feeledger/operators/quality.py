@@ -7,6 +7,7 @@ with queries instead.  Every audit returns offending rows only; a clean table gi
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -143,24 +144,18 @@ def duplicate_keys(df: DataFrame, key_name: str, key: Column | str) -> DataFrame
 
 
 def repeated_values(df: DataFrame, keys: Sequence[tuple[str, Column | str]]) -> DataFrame:
-    """Repeated non-null values of several keys of one table, in one scan and one shuffle.
+    """Repeated non-null values of several keys of one table.
 
-    Each row contributes one ``(key_name, key_value)`` pair per key; the pairs are counted
-    with partial aggregation and only counts above one are kept.
+    Each key is counted in its own type, reading only its own column; just the repeated values
+    become text.
     """
-    pairs = F.array(
-        *[
-            F.struct(F.lit(name).alias("key_name"), (F.col(k) if isinstance(k, str) else k).cast("string").alias("key_value"))
-            for name, k in keys
-        ]
-    )
-    exploded = df.select(F.explode(pairs).alias("p")).select("p.key_name", "p.key_value")
-    counted = (
-        exploded.where(F.col("key_value").isNotNull())
-        .groupBy("key_name", "key_value")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-    return counted.where(F.col("occurrences") > 1)
+
+    def repeated(name: str, key: Column | str) -> DataFrame:
+        values = df.select((F.col(key) if isinstance(key, str) else key).alias("key")).where(F.col("key").isNotNull())
+        counted = values.groupBy("key").agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
+        return counted.select(F.lit(name).alias("key_name"), F.col("key").cast("string").alias("key_value"), "occurrences")
+
+    return reduce(DataFrame.unionByName, [repeated(name, key) for name, key in keys])
 
 
 def duplicate_key_audit(
