@@ -73,10 +73,13 @@ class Model:
 def best_path(scores: np.ndarray, penalty: float = PENALTY) -> np.ndarray:
     """The language of every word on the path with the greatest sum, less a penalty for every change."""
     whole = int(scores.sum(0).argmax())
-    # If no stretch of words gains a penalty by another language, no path with changes is better.
+    # One language is best if no stretch of words gains a penalty by another, and no beginning and
+    # end together do: a path through m stretches of other languages has m changes, or m - 1 if it
+    # avoids the one language altogether.
     gain = np.cumsum(scores - scores[:, whole : whole + 1], axis=0)
-    before = np.minimum.accumulate(np.vstack([np.zeros(scores.shape[1]), gain[:-1]]))
-    if (gain - before).max() < penalty:
+    earlier = np.vstack([np.zeros(scores.shape[1]), gain[:-1]])
+    stretch = (gain - np.minimum.accumulate(earlier)).max()
+    if stretch <= penalty and gain.max() + (gain[-1] - earlier).max() <= penalty:
         return np.full(len(scores), whole)
     came_from = np.empty(scores.shape, "int32")
     total = np.zeros(scores.shape[1])
