@@ -13,10 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeledger.llm.columns import words
 from feeledger.llm.decontamination import drop_contaminated
 from feeledger.llm.line_templates import drop_recurring_lines
 from feeledger.llm.near_duplicates import duplicate_groups
-from feeledger.llm.quality_rules import judge
+from feeledger.llm.quality_rules import MIN_WORDS, judge
 from feeledger.llm.word_codec import encoder
 from feeledger.sources.store import fresh_dir
 
@@ -27,9 +28,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without recurring lines; a document that had nothing else goes."""
+    """Texts without recurring lines and passages; a document left with too few words to judge goes."""
     cleaned, dropped = drop_recurring_lines(docs)
-    left = cleaned.where((F.col(dropped) == 0) | F.col("text").rlike("[^\\x20\\x09-\\x0D]"))
+    left = cleaned.where((F.col(dropped) == 0) | (F.size(words(F.col("text"))) >= MIN_WORDS))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

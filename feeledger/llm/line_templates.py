@@ -1,44 +1,56 @@
-"""Drop lines that recur across documents, such as notices, licences and navigation.
-
-Lines are sorted into templates by a tree of fixed depth: first by their number of words, then by
-their leading words, and last by the words that remain once variable fields are taken out.
-Numbers are always variable; in a longer line one of its later quarters may vary as well.  Every
-line is thus a handful of hashes, and finding the templates that recur is a plain count: no
-template is compared with another, and a line that a third of all documents share costs one row
-per task.
+"""Drop lines and passages that recur across documents, such as notices, licences and navigation.
+
+Lines are sorted into templates by a tree: lines that are equal but for their numbers are one
+entry, and an entry goes to a leaf by its leading words and to another by its last ones, so that a
+changing field at either end does not part two entries.  In a leaf, entries that agree in most of
+their words share a template, whatever their length.  Only distinct lines are compared, so a line
+that a third of all documents share costs one row per task.
+
+What is left is searched for long passages at any place of a text.  Of all runs of half a passage's
+words a few are chosen by their hashes alone, at least one in every passage.  Around those that
+several documents have, every run of a whole passage's words is looked up.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from feeledger.llm.columns import free_name
+from feeledger.llm.shingles import run_hashes, span_hashes, word_hashes
 
-#: Shorter lines say too little to be recognised, and from here on a quarter may vary.
-LEAST_WORDS, VARIABLE_FROM = 5, 16
-#: A template recurs when this many documents have it; for a passage of 50 words two are enough.
-DOCUMENTS, PASSAGE_WORDS, PASSAGE_DOCUMENTS = 3, 50, 2
+#: A template recurs when this many documents have it.
+DOCUMENTS = 3
+#: Shorter lines say too little to be recognised.
+FEW_WORDS = 5
+#: Lines of one template share this much of the longer one's words, and the words at one end.
+AGREE_PERCENT, END_WORDS = 70, 2
+#: A passage of this many words recurs from two documents on; it is first looked for by shorter runs.
+PASSAGE_WORDS, RUN_WORDS = 50, 25
 
 _number = re.compile(r"\d+")
 
 
-def templates(line: str) -> tuple[int, list[int]]:
-    """The line's number of words and the hashes of its templates; none for a short line."""
-    words = _number.sub("0", line).split()
-    n = len(words)
-    if n < LEAST_WORDS:
-        return n, []
-    parts = [words]
-    if n >= VARIABLE_FROM:
-        quarter = [n * k // 4 for k in range(5)]
-        parts += [[*words[: quarter[k]], "\n", *words[quarter[k + 1] :]] for k in (1, 2, 3)]
-    return n, [xxh3_64_intdigest(f"{n} {k} {' '.join(p)}") - 2**63 for k, p in enumerate(parts)]
+def _entries(text: str | None) -> tuple[list[int], list[int], list[list[int]], list[np.ndarray]]:
+    """The positions, hashes, leaves and words of the text's longer lines, all with numbers masked."""
+    masked = _number.sub("0", text or "")
+    words, starts, _ = word_hashes(masked)
+    ends = np.flatnonzero(np.frombuffer(masked.encode("utf-8", "replace"), "uint8") == 10)
+    cuts = np.concatenate([[0], np.searchsorted(starts, ends), [len(words)]])
+    size = np.diff(cuts)
+    at = np.array([i for i, n in enumerate(size.tolist()) if n >= FEW_WORDS], "int64")
+    low, high = cuts[at], cuts[at + 1]
+    whole = span_hashes(words, low, high).view("int64")
+    first = span_hashes(words, low, np.minimum(low + END_WORDS, high)).view("int64")
+    last = ~span_hashes(words, np.maximum(high - END_WORDS, low), high).view("int64")
+    leaves = [[f, l] for f, l in zip(first.tolist(), last.tolist())]
+    return at.tolist(), whole.tolist(), leaves, [words[a:b] for a, b in zip(low.tolist(), high.tolist())]
 
 
 def _lines(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -47,34 +59,174 @@ def _lines(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for text in batch:
             seen: set[int] = set()
             rows = []
-            for i, line in enumerate((text or "").split("\n")):
-                n, keys = templates(line)
-                rows += [{"line": i, "words": n, "template": k, "first": k not in seen} for k in keys]
-                seen.update(keys)
+            for line, entry, leaves, _ in zip(*_entries(text)):
+                rows.append({"line": line, "first": entry not in seen, "entry": entry, "leaves": leaves})
+                seen.add(entry)
             found.append(rows)
         yield pd.Series(found, dtype=object)
 
 
+def _words(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """The distinct words of the wanted entries of each text."""
+    for batch in texts:
+        found = []
+        for text, wanted in zip(*batch):
+            words = {entry: w for _, entry, _, w in zip(*_entries(text))}
+            found.append([{"entry": e, "words": np.unique(words[e].astype("uint32")).tobytes()} for e in wanted if e in words])
+        yield pd.Series(found, dtype=object)
+
+
+def same_template(entries: list[frozenset[int]]) -> list[list[int]]:
+    """Groups of entries that agree with the first of their group; an entry may be in several.
+
+    Two sets that share enough have one of their rarest words in common, so only entries that do
+    are compared.
+    """
+    usual = Counter(w for e in entries for w in e)
+    groups: list[list[int]] = []
+    by_word: dict[int, list[int]] = defaultdict(list)
+    for i, e in enumerate(entries):
+        rare = sorted((w for w in e), key=lambda w: (usual[w], w))[: len(e) - -(-AGREE_PERCENT * len(e) // 100) + 1]
+        rare = [w for w in rare if usual[w] > 1]
+        near = {g for w in rare for g in by_word.get(w, ())}
+        agree = [g for g in near if 100 * len(e & (first := entries[groups[g][0]])) >= AGREE_PERCENT * max(len(e), len(first))]
+        for g in agree:
+            groups[g].append(i)
+        if not agree:
+            for w in rare:
+                by_word[w].append(len(groups))
+            groups.append([i])
+    return groups
+
+
+def _owners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(entry, owner) for the entries of each recurring template; the batches hold whole leaves."""
+    rows = list(batches)
+    if not rows:
+        return
+    ordered = pd.concat(rows, ignore_index=True).sort_values(["leaf", "documents", "entry"], ascending=[True, False, True])
+    ids, documents, least, most, words = (ordered[c].tolist() for c in ("entry", "documents", "least", "most", "words"))
+    leaves = ordered["leaf"].to_numpy()
+    cuts = [0, *(np.flatnonzero(leaves[1:] != leaves[:-1]) + 1).tolist(), len(leaves)]
+    found = []
+    for low, high in zip(cuts, cuts[1:]):
+        for group in same_template([frozenset(np.frombuffer(w, "uint32").tolist()) for w in words[low:high]]) if high - low > 1 else ():
+            # An entry that fewer than three documents have is in its least and its greatest one.
+            having = {d for i in group for d in (least[low + i], most[low + i])}
+            if len(group) > 1 and (len(having) >= DOCUMENTS or documents[low + group[0]] >= DOCUMENTS):
+                found += [(ids[low + i], min(having)) for i in group]
+    if found:
+        yield pd.DataFrame(found, columns=["entry", "owner"])
+
+
 def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, lines): for each document, the positions of its lines that another one had first.
 
     The document with the least key keeps its lines, so every text survives once.  Documents
     without such lines, and rows with a null key, are not returned.
     """
-    cut = F.pandas_udf(_lines, "array<struct<line:int,words:int,template:bigint,first:boolean>>")
-    lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.explode(cut(text)).alias("l")).select("key", "l.*").checkpoint()
-    least = F.when(F.max("words") >= PASSAGE_WORDS, PASSAGE_DOCUMENTS).otherwise(DOCUMENTS)
-    recurring = (
-        lines.groupBy("template")
-        .agg(F.count_if("first").alias("documents"), F.min("key").alias("owner"), least.alias("least"))
-        .where("documents >= least")
-    )
-    repeated = lines.join(recurring, "template").where("key != owner")
+    own = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    cut = F.pandas_udf(_lines, "array<struct<line:int,first:boolean,entry:bigint,leaves:array<bigint>>>")
+    lines = own.select("key", F.explode(cut("text")).alias("l")).select("key", "l.*").checkpoint()
+    of_leaf = [F.max(F.get("leaves", F.lit(i))).alias(name) for i, name in enumerate(("head", "tail"))]
+    entries = lines.groupBy("entry").agg(F.count_if("first").alias("documents"), F.min("key").alias("least"), F.max("key").alias("most"), *of_leaf)
+    entries = entries.checkpoint()
+    leaves = entries.where("head is not null").select("entry", "documents", "least", "most", F.explode(F.array("head", "tail")).alias("leaf"))
+    leaves = leaves.join(leaves.groupBy("leaf").count().where("count > 1").select("leaf"), "leaf").checkpoint()
+    # Each entry's words are read from the first document that has it.
+    wanted = leaves.groupBy(F.col("least").alias("key")).agg(F.collect_set("entry").alias("wanted"))
+    read = F.pandas_udf(_words, "array<struct<entry:bigint,words:binary>>")("text", "wanted")
+    leaves = leaves.join(own.join(wanted, "key").select(F.explode(read).alias("w")).select("w.*"), "entry")
+    kind = docs.schema[key].dataType.simpleString()
+    merged = leaves.repartition("leaf").mapInPandas(_owners, f"entry long, owner {kind}")
+    equal = entries.where(F.col("documents") >= DOCUMENTS).select("entry", F.col("least").alias("owner"))
+    recurring = merged.unionByName(equal).groupBy("entry").agg(F.min("owner").alias("owner"))
+    repeated = lines.select("key", "line", "entry").join(recurring, "entry").where("key != owner")
     return repeated.groupBy("key").agg(F.collect_set("line").alias("lines")).withColumnRenamed("key", key)
 
 
+def chosen_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the least run in each passage, from the words' hashes."""
+    runs = run_hashes(words, RUN_WORDS)
+    width = PASSAGE_WORDS - RUN_WORDS + 1
+    if len(runs) < width:
+        return runs[:0], np.empty(0, "int64")
+    at = np.unique(np.lib.stride_tricks.sliding_window_view(runs, width).argmin(1) + np.arange(len(runs) - width + 1))
+    return runs[at], at
+
+
+def _chosen(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in texts:
+        yield pd.Series([np.unique(chosen_runs(word_hashes(t)[0])[0]).view("int64") for t in batch], dtype=object)
+
+
+def _passages(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """The passages around the given runs, as their hashes and first words."""
+    for batch in texts:
+        found = []
+        for text, shared in zip(*batch):
+            words = word_hashes(text)[0]
+            runs, at = chosen_runs(words)
+            around = np.zeros(len(words) + 1, "int64")
+            at = at[np.isin(runs.view("int64"), shared)]
+            np.add.at(around, np.maximum(at - (PASSAGE_WORDS - RUN_WORDS), 0), 1)
+            np.add.at(around, at + 1, -1)
+            passages = run_hashes(words, PASSAGE_WORDS).view("int64")
+            starts = np.flatnonzero(np.cumsum(around)[: len(passages)])
+            found.append([{"passage": p, "word": w} for p, w in zip(passages[starts].tolist(), starts.tolist())])
+        yield pd.Series(found, dtype=object)
+
+
+def recurring_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, passages): for each document, the first words of passages that one with a lesser key has."""
+    own = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    runs = own.select("key", F.explode(F.pandas_udf(_chosen, "array<bigint>")("text")).alias("run")).checkpoint()
+    shared = runs.groupBy("run").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least != most").select("run")
+    shared = runs.join(shared, "run").groupBy("key").agg(F.collect_set("run").alias("runs"))
+    around = F.pandas_udf(_passages, "array<struct<passage:bigint,word:int>>")("text", "runs")
+    passages = own.join(shared, "key").select("key", F.explode(around).alias("p")).select("key", "p.*").checkpoint()
+    first = passages.groupBy("passage").agg(F.min("key").alias("owner"), F.max("key").alias("most")).where("owner != most")
+    repeated = passages.join(first.select("passage", "owner"), "passage").where("key != owner")
+    return repeated.groupBy("key").agg(F.collect_set("word").alias("passages")).withColumnRenamed("key", key)
+
+
+def without_passages(text: str, first_words: np.ndarray) -> tuple[str, int]:
+    """The text without the passages that start at the given words, and how many lines that touched.
+
+    A line goes with its last word.
+    """
+    _, starts, _ = word_hashes(text)
+    gone = np.zeros(len(starts) + 1, "int64")
+    np.add.at(gone, first_words, 1)
+    np.add.at(gone, np.minimum(first_words + PASSAGE_WORDS, len(starts)), -1)
+    gone = np.cumsum(gone)[:-1] > 0
+    raw, kept, touched, at, word = text.encode("utf-8", "replace"), [], 0, 0, 0
+    for line in raw.split(b"\n"):
+        end = at + len(line)
+        last = int(np.searchsorted(starts, end))
+        if gone[word:last].any():
+            touched += 1
+            edge = np.diff(np.concatenate([[0], gone[word:last], [0]]))
+            left, since = [], at
+            for a, b in zip((word + np.flatnonzero(edge == 1)).tolist(), (word + np.flatnonzero(edge == -1)).tolist()):
+                left.append(raw[since : starts[a]])
+                since = int(starts[b]) if b < last else end
+            if line := b"".join([*left, raw[since:end]]).rstrip():
+                kept.append(line)
+        else:
+            kept.append(line)
+        at, word = end + 1, last
+    return b"\n".join(kept).decode("utf-8", "replace"), touched
+
+
+def _without(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    for batch in texts:
+        yield pd.DataFrame([(t, 0) if p is None else without_passages(t, p) for t, p in zip(*batch)], columns=["text", "touched"])
+
+
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, str]:
-    """``docs`` without recurring lines, and a column with the number of lines dropped; also its name.
+    """``docs`` without recurring lines and passages, and a column with the number of lines that
+    went or lost a passage; also its name.
 
     All rows and columns stay, in particular null texts and rows whose every line was dropped:
     their text is then empty.
@@ -86,7 +238,13 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     cleaned = F.when(F.col(dropped).isNull(), F.col(text)).otherwise(F.array_join(F.transform(rest, lambda i: F.get(F.col(f"{own}_lines"), i)), "\n"))
     joined = docs.join(found, docs[key] == found[own], "left").withColumn(f"{own}_lines", F.when(F.col(dropped).isNotNull(), lines))
     columns = [cleaned.alias(c) if c == text else F.col(c) for c in docs.columns]
-    return joined.select(*columns, F.coalesce(F.size(F.col(dropped)), F.lit(0)).cast("long").alias(dropped)), dropped
+    single = joined.select(*columns, F.coalesce(F.size(F.col(dropped)), F.lit(0)).cast("long").alias(dropped)).checkpoint()
+
+    passages = recurring_passages(single, key, text).select(F.col(key).alias(own), F.col("passages").alias(f"{own}_passages"))
+    left = F.pandas_udf(_without, "text string, touched long")(text, f"{own}_passages")
+    joined = single.join(passages, single[key] == passages[own], "left").withColumn(own, left)
+    columns = [F.col(own)["text"].alias(c) if c == text else F.col(c) for c in docs.columns]
+    return joined.select(*columns, (F.col(dropped) + F.col(own)["touched"]).alias(dropped)), dropped
 
 
 def line_report(spark: SparkSession, root: str) -> DataFrame:

@@ -28,22 +28,37 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def word_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash for each word, A-Z lower-cased, and where the words start and end in the UTF-8 text."""
+    letters = np.frombuffer((text or "").encode("utf-8", "replace").translate(_LOWER), "uint8")
+    inside = np.concatenate([[False], ~_SPACE[letters], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    # A word's hash is a polynomial in its letters, taken from running sums over the text.
+    sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum(_LETTER[letters] * _power("up", len(letters)))])
+    return _mix((sums[ends] - sums[starts]) * _power("down", len(letters) + 1)[starts]), starts, ends
+
+
+def span_hashes(words: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A hash for each span words[low:high], from the words' hashes."""
+    sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum(words * _power("up", len(words)))])
+    return _mix((sums[high] - sums[low]) * _power("down", len(words) + 1)[low])
+
+
+def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash for each run of n words."""
+    low = np.arange(max(0, len(words) - n + 1))
+    return span_hashes(words, low, low + n)
+
+
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of all runs of five words, A-Z lower-cased.
 
     A text with fewer words is one shingle of them all; one without words has none.
     """
-    if not text:
-        return np.empty(0, "uint64")
-    letters = np.frombuffer(text.encode("utf-8", "replace").translate(_LOWER), "uint8")
-    inside = np.concatenate([[False], ~_SPACE[letters], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
+    words, _, _ = word_hashes(text)
+    if not len(words):
         return np.empty(0, "uint64")
-    # A word's hash is a polynomial in its letters, taken from running sums over the text.
-    sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum(_LETTER[letters] * _power("up", len(letters)))])
-    words = _mix((sums[ends] - sums[starts]) * _power("down", len(letters))[starts])
     n = min(SHINGLE, len(words))
     together = np.full(len(words) - n + 1, n, "uint64")
     for k in range(n):

@@ -35,3 +35,25 @@ def test_drops_templates_and_keeps_the_rest(spark):
     assert all(r.text == (texts[2] if r.doc_id is None else expected[r.doc_id]) for r in got)
     assert {r.doc_id: r[name] for r in got if r[name]} == {2: 1, 3: 1, 5: 1, 11: 1}
     assert drop_recurring_lines(docs.limit(0))[0].collect() == []
+
+
+def cleaned_texts(spark, texts):
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    return {r.doc_id: r.text for r in drop_recurring_lines(docs)[0].collect()}
+
+
+def test_fields_may_change_anywhere(spark):
+    lines = [
+        "Posted by {} on 3 March 2024",
+        "{} wrote this page for the readers of our little gazette and keeps every right to it",
+        "Sent from the office of {} to all members who asked for news about {} before the end of spring",
+    ]
+    names = ["Ada", "Grace Hopper", "Edsger", "Barbara"]
+    texts = {i: "\n".join([f"own {i}", *(line.format(n, n[::-1]) for line in lines)]) for i, n in enumerate(names)}
+    assert cleaned_texts(spark, texts) == {i: texts[0] if i == 0 else f"own {i}" for i in texts}
+
+
+def test_passages_go_from_inside_longer_lines(spark):
+    other = [" ".join(f"{c}{i}" for i in range(70)) for c in "pqrs"]
+    texts = {1: f"{other[0]} {PASSAGE} {other[1]}", 2: f"{other[2]} {PASSAGE} {other[3]}\nlast", 3: " ".join(PASSAGE.split()[:49])}
+    assert cleaned_texts(spark, texts) == texts | {2: f"{other[2]} {other[3]}\nlast"}
