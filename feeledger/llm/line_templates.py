@@ -27,29 +27,33 @@ from feeledger.llm.shingles import run_hashes, span_hashes, word_hashes
 
 #: A template recurs when this many documents have it.
 DOCUMENTS = 3
-#: Shorter lines say too little to be recognised.
-FEW_WORDS = 5
+#: Lines with fewer words say little: they must be equal but for numbers, in more documents.
+FEW_WORDS, FEW_WORDS_DOCUMENTS = 5, 10
 #: Lines of one template share this much of the longer one's words, and the words at one end.
 AGREE_PERCENT, END_WORDS = 70, 2
 #: A passage of this many words recurs from two documents on; it is first looked for by shorter runs.
 PASSAGE_WORDS, RUN_WORDS = 50, 25
 
-_number = re.compile(r"\d+")
+_number, _letter = re.compile(r"\d+"), re.compile(r"\w")
 
 
 def _entries(text: str | None) -> tuple[list[int], list[int], list[list[int]], list[np.ndarray]]:
-    """The positions, hashes, leaves and words of the text's longer lines, all with numbers masked."""
+    """The positions, hashes, leaves and words of the text's lines, all with numbers masked.
+
+    A line of few words has no leaves, and one of marks alone, such as a bracket, is left out.
+    """
     masked = _number.sub("0", text or "")
     words, starts, _ = word_hashes(masked)
+    lines = masked.split("\n")
     ends = np.flatnonzero(np.frombuffer(masked.encode("utf-8", "replace"), "uint8") == 10)
     cuts = np.concatenate([[0], np.searchsorted(starts, ends), [len(words)]])
     size = np.diff(cuts)
-    at = np.array([i for i, n in enumerate(size.tolist()) if n >= FEW_WORDS], "int64")
+    at = np.array([i for i, n in enumerate(size.tolist()) if n >= FEW_WORDS or n and _letter.search(lines[i])], "int64")
     low, high = cuts[at], cuts[at + 1]
     whole = span_hashes(words, low, high).view("int64")
     first = span_hashes(words, low, np.minimum(low + END_WORDS, high)).view("int64")
     last = ~span_hashes(words, np.maximum(high - END_WORDS, low), high).view("int64")
-    leaves = [[f, l] for f, l in zip(first.tolist(), last.tolist())]
+    leaves = [[f, l] if n >= FEW_WORDS else [] for f, l, n in zip(first.tolist(), last.tolist(), size[at].tolist())]
     return at.tolist(), whole.tolist(), leaves, [words[a:b] for a, b in zip(low.tolist(), high.tolist())]
 
 
@@ -139,7 +143,8 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     leaves = leaves.join(own.join(wanted, "key").select(F.explode(read).alias("w")).select("w.*"), "entry")
     kind = docs.schema[key].dataType.simpleString()
     merged = leaves.repartition("leaf").mapInPandas(_owners, f"entry long, owner {kind}")
-    equal = entries.where(F.col("documents") >= DOCUMENTS).select("entry", F.col("least").alias("owner"))
+    enough = F.when(F.col("head").isNull(), FEW_WORDS_DOCUMENTS).otherwise(DOCUMENTS)
+    equal = entries.where(F.col("documents") >= enough).select("entry", F.col("least").alias("owner"))
     recurring = merged.unionByName(equal).groupBy("entry").agg(F.min("owner").alias("owner"))
     repeated = lines.select("key", "line", "entry").join(recurring, "entry").where("key != owner")
     return repeated.groupBy("key").agg(F.collect_set("line").alias("lines")).withColumnRenamed("key", key)

@@ -57,3 +57,8 @@ def test_passages_go_from_inside_longer_lines(spark):
     other = [" ".join(f"{c}{i}" for i in range(70)) for c in "pqrs"]
     texts = {1: f"{other[0]} {PASSAGE} {other[1]}", 2: f"{other[2]} {PASSAGE} {other[3]}\nlast", 3: " ".join(PASSAGE.split()[:49])}
     assert cleaned_texts(spark, texts) == texts | {2: f"{other[2]} {other[3]}\nlast"}
+
+
+def test_short_lines_recur_from_more_documents_on(spark):
+    texts = {i: f"All rights reserved.\n}}\n{'Home' if i < 9 else 'Back'}\n{chr(97 + i) * 3}" for i in range(12)}
+    assert cleaned_texts(spark, texts) == {i: t if i == 0 else t.removeprefix("All rights reserved.\n") for i, t in texts.items()}
