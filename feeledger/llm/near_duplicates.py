@@ -25,9 +25,9 @@ PERCENT = 75
 HASHES, ORDERS = 160, 16
 #: A region has at least this common prefix, and a longer one while it holds more documents.
 LEAST_PREFIX, REGION = 3, 400
-#: Signatures of linked documents agree at least this much (but for one in two hundred pairs that
-#: barely reach 75%), and signatures that agree as much as the second belong to linked documents.
-POSSIBLE, CERTAIN = 0.66, 0.90
+#: Signatures of linked documents agree at least this much (but for less than one in ten thousand
+#: pairs that barely reach 75%), and signatures that agree as much as the second belong to linked documents.
+POSSIBLE, CERTAIN = 0.61, 0.90
 
 _random = np.random.default_rng(77)
 _FACTORS = _random.integers(0, 2**64, HASHES, "uint64") | np.uint64(1)

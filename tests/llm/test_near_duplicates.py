@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feeledger.llm.components import components
-from feeledger.llm.near_duplicates import duplicate_groups
+from feeledger.llm.near_duplicates import HASHES, PERCENT, POSSIBLE, duplicate_groups
 from feeledger.llm.shingles import shingle_set
 
 
@@ -36,6 +37,12 @@ def test_sets_have_one_hash_per_shingle(text):
     assert len(shingle_set(text)) == len(plain_set(text))
 
 
+def test_hardly_a_linked_pair_is_taken_for_unlike():
+    same = PERCENT / 100 + (1 - PERCENT / 100) / 256  # one byte of each minimum is compared
+    missed = sum(math.comb(HASHES, k) * same**k * (1 - same) ** (HASHES - k) for k in range(math.ceil(POSSIBLE * HASHES)))
+    assert missed < 1e-4
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 150), (150, 200)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
