@@ -23,10 +23,11 @@ from xxhash import xxh3_64_intdigest
 #: A valid class occurs on this many pages of its host, and on at least half of them.
 LEAST_PAGES = 3
 
-#: Elements whose content is never read as text.
-UNREAD = "script|style|noscript|template|iframe|svg|math|textarea|select|object|head|title"
+#: Elements whose content is never read as text.  Those of the first kind hold no markup and reach to
+#: the end of the page when left open; of the others left open, only the tag itself is skipped.
+RAW, UNREAD = "script|style|iframe|textarea|title", "noscript|template|svg|math|select|object"
 TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({UNREAD})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>|[^<]+|<""",
+    rf"""<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<({UNREAD})\b[^>]*>(?:(?!<\2\b).)*?</\2\s*>|<(/?)([a-zA-Z][\w:-]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>|[^<]+|<""",
     re.S | re.I,
 )
 #: Elements that hold other blocks, elements that end a block, and elements without content.
@@ -34,10 +35,12 @@ HOLDERS = set("html body main article section div nav header footer aside form u
 BLOCKS = HOLDERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption blockquote pre address figcaption summary hr br center".split())
 EMPTY = {"hr", "br"}
 ARTICLE = {"article", "main"}
-#: Elements, and words in a class, id or role, of what surrounds an article.
+#: Elements, and whole names in a class, id or role, of what surrounds an article.
 AROUND = set("nav header footer aside form menu dialog".split())
+#: Elements that hold an article or are one, whatever their names say.
+NEVER_AROUND = {"html", "body"} | ARTICLE
 NAMED = re.compile(
-    r"\b(?:nav(?:bar|igation)?|menu|header|masthead|footer|sidebar|ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|share|social|comments?|replies|disqus|related|recommended|breadcrumbs?|newsletter|subscribe|login|search|pagination)\b",
+    r"(?:nav(?:bar|igation)?|menu|header|masthead|footer|sidebar|ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|share|social|comments?|replies|disqus|related|recommended|breadcrumbs?|newsletter|subscribe|login|search|pagination)",
     re.I,
 )
 _names = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -62,9 +65,9 @@ def blocks(html: str) -> tuple[list[tuple[str, str, str, bool]], list[str]]:
             text.clear()
 
     for token in TOKEN.finditer(html):
-        name = (token[3] or "").lower()
+        name = (token[4] or "").lower()
         if not name:
-            if token[1]:
+            if token[1] or token[2]:
                 end_block()
             elif token[0][0] != "<" or token[0] == "<":
                 text.append(token[0])
@@ -72,16 +75,17 @@ def blocks(html: str) -> tuple[list[tuple[str, str, str, bool]], list[str]]:
             end_block()
             if name not in HOLDERS:
                 continue
-            if token[2]:
+            if token[3]:
                 at = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == name), None)
                 if at:
                     del open_elements[at:]
                 continue
             _, path, article, around = open_elements[-1]
-            named = " ".join(m.strip("\"'") for m in _names.findall(token[4]))
+            named = " ".join(m.strip("\"'") for m in _names.findall(token[5]))
             path = f"{path}/{name}.{named}" if len(open_elements) < 200 else path
             # The header of an article belongs to it.
-            around = around or name in AROUND and not (article and name == "header") or bool(NAMED.search(named.replace("_", " ")))
+            if not (article and name == "header" or name in NEVER_AROUND):
+                around = around or name in AROUND or any(map(NAMED.fullmatch, named.split()))
             open_elements.append((name, path, article or (path if name in ARTICLE else ""), around))
             paths.append(path)
     end_block()

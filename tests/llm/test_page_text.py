@@ -28,3 +28,14 @@ def test_template_texts_go(spark):
     texts += [(10, "Story 1 It happened alone"), (11, ""), (12, "")]
     assert got == [(i, t, len(t)) for i, t in texts]
     assert extract_articles(pages.limit(0)).collect() == []
+
+
+def test_ordinary_pages_keep_their_article():
+    for html in (
+        "<head><title>x</title><body><article><p>text</p></article>",
+        "<body><svg><p>text</p>",
+        "<body class='single has-sidebar'><p>text</p><div class='sidebar'>no</div>",
+        "<body class='menu'><main id='comments'><article class='related'><p>text</p></article></main>",
+        "<article><header class='entry-header header'><h1>text</h1></header></article>",
+    ):
+        assert article(html, frozenset(map(_hash, blocks(html)[1]))) == "text"
