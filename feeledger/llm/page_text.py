@@ -111,11 +111,12 @@ def _tokens(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 def _templates(vectors: DataFrame, by: list[str]) -> DataFrame:
     """The tokens of the valid classes, from rows (token, element, vector, pages)."""
-    classes = vectors.groupBy(*by, "vector", "pages").agg(F.bool_or("element").alias("valid"), F.collect_list("token").alias("tokens"))
+    classes = vectors.groupBy(*by, "vector", "pages").agg(F.bool_or("element").alias("valid"))
     classes = classes.where(F.col("valid") & (F.col("pages") >= LEAST_PAGES))
-    found = classes.groupBy(*by).agg(F.max("pages").alias("most"), F.collect_list(F.struct("pages", "tokens")).alias("classes"))
-    common = F.filter("classes", lambda c: 2 * c["pages"] >= F.col("most"))
-    return found.select(*by, F.flatten(F.transform(common, lambda c: c["tokens"])).alias("template"))
+    # Rare classes go before any tokens are gathered, as every host adds some of its own.
+    most = classes.groupBy(*by).agg(F.max("pages").alias("most"))
+    classes = (classes.join(most, by) if by else classes.crossJoin(most)).where("2 * pages >= most").drop("valid", "most")
+    return vectors.join(classes, [*by, "vector", "pages"]).groupBy(*by).agg(F.collect_list("token").alias("template"))
 
 
 def host_templates(pages: DataFrame, host: str, html: str = "html") -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from feeledger.llm.page_text import _hash, article, blocks, extract_articles
+from feeledger.llm.page_text import _hash, _templates, article, blocks, extract_articles
 
 MENU = "<nav><ul><li><a href='/a'>Home</a></li></ul></nav>"
 
@@ -39,3 +39,12 @@ def test_ordinary_pages_keep_their_article():
         "<article><header class='entry-header header'><h1>text</h1></header></article>",
     ):
         assert article(html, frozenset(map(_hash, blocks(html)[1]))) == "text"
+
+
+def test_tokens_of_rare_classes_are_never_gathered(spark):
+    rows = [(1, True, 10, 100), (2, False, 10, 100), (3, True, 11, 50)] + [(t, True, t, 49) for t in range(100, 200)]
+    vectors = spark.createDataFrame(rows, "token long, element boolean, vector long, pages long")
+    found = _templates(vectors, [])
+    assert sorted(found.first().template) == [1, 2, 3]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list") == 1 and plan.index("collect_list") < plan.index("Join")
