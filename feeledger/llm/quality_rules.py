@@ -24,8 +24,9 @@ MAX_REPEATED_PERCENT = 20
 SHARES = {"symbols": 0.01, "capitals": 0.03, "repeated_words": 0.05, "repeated_lines": 0.10}
 #: A share is out of range when it exceeds the upper quartile by this many quartile distances.
 FENCE = 4.0
-#: Groups with fewer documents are judged by the merged sketches of their whole language.
-MIN_GROUP = 200
+#: A group's quartiles are blended with those of its whole language; with this many documents, both
+#: count the same, and the more documents a group has, the more its own count.
+EVEN_GROUP = 50
 
 
 def _repeated_window_words(hashes: Column, n_words: Column) -> Column:
@@ -122,12 +123,19 @@ def thresholds(measured: DataFrame, name: str, lang: str = "lang", source: str =
     # measured again for the merge by language.
     sketched = sketched.checkpoint()
     by_lang = sketched.groupBy("lang").agg(*(F.kll_merge_agg_double(k).alias(f"lang_{k}") for k in SHARES))
-    own = F.col("n") >= MIN_GROUP
+    weight = F.col("n") / (F.col("n") + EVEN_GROUP)
 
     def limit(share: str, least: float) -> Column:
-        sketch = F.when(own, F.col(share)).otherwise(F.col(f"lang_{share}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + FENCE * F.greatest(high - low, F.lit(least))).alias(share)
+        def quartiles(sketch: str) -> list[Column]:
+            return [F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.25, 0.75)]
+
+        (lang_low, lang_high), (low, high) = quartiles(f"lang_{share}"), quartiles(share)
+        blend = lambda own, whole: weight * own + (1 - weight) * whole
+        # A blend lies between the two; how far they are apart widens the usual range accordingly.
+        apart = weight * (1 - weight) * F.abs(high - lang_high)
+        distance = F.greatest(blend(high - low, lang_high - lang_low), F.lit(least)) + apart
+        whole = lang_high + FENCE * F.greatest(lang_high - lang_low, F.lit(least))
+        return F.when(F.col("n") == 0, whole).otherwise(blend(high, lang_high) + FENCE * distance).alias(share)
 
     joined = sketched.alias("g").join(by_lang.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
     return joined.select("g.lang", "g.source", F.struct(*(limit(k, v) for k, v in SHARES.items())).alias("limits"))
