@@ -16,7 +16,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def _power(kind: str, n: int) -> np.ndarray:
     """The first n powers of the base, or of its inverse, modulo 2**64."""
-    if len(_powers.get(kind, ())) < n:
+    if kind not in _powers or len(_powers[kind]) < n:
         factors = np.full(max(n, 1 << 16), _BASE if kind == "up" else pow(_BASE, -1, 2**64), "uint64")
         factors[0] = 1
         _powers[kind] = np.cumprod(factors)
