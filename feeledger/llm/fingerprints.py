@@ -139,7 +139,7 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame,
             F.when(F.col(f"{guest}_range").isNotNull(), F.struct(F.col(f"{guest}_range").alias("range"), F.lit(True).alias("guest"))),
         )
     )
-    placed = dealt.join(closes, F.col(order) == F.col(f"{guest}_order"), "left").select(*rows.columns, order, F.explode(places).alias(bucket))
+    placed = dealt.join(F.broadcast(closes), F.col(order) == F.col(f"{guest}_order"), "left").select(*rows.columns, order, F.explode(places).alias(bucket))
     following = Window.partitionBy(f"{bucket}.range").orderBy(f"{bucket}.guest", F.desc(order), *columns)
     joined = placed.withColumn(name, F.lead(F.struct(*columns)).over(following))
     return joined.where(~F.col(bucket)["guest"]).select(*rows.columns, name), name
