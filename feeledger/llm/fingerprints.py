@@ -141,7 +141,7 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame,
     )
     placed = dealt.join(F.broadcast(closes), F.col(order) == F.col(f"{guest}_order"), "left").select(*rows.columns, order, F.explode(places).alias(bucket))
     following = Window.partitionBy(f"{bucket}.range").orderBy(f"{bucket}.guest", F.desc(order), *columns)
-    joined = placed.withColumn(name, F.lead(F.struct(*columns)).over(following))
+    joined = placed.withColumn(name, F.struct(*(F.lead(c).over(following).alias(c) for c in columns)))
     return joined.where(~F.col(bucket)["guest"]).select(*rows.columns, name), name
 
 
