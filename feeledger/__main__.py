@@ -15,9 +15,9 @@ import datetime as dt
 import inspect
 import sys
 
-from feeledger.plans import catalogue, jobs, streams
+from feeledger.plans import branch_books, business_day, catalogue, jobs, streams
 
-MODULES = (catalogue, jobs, streams)
+MODULES = (catalogue, jobs, streams, business_day, branch_books)
 SKIP = {"Tables", "DataFrame", "SparkSession", "StructType"}
 
 
