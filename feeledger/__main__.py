@@ -15,9 +15,9 @@ import datetime as dt
 import inspect
 import sys
 
-from feeledger.plans import branch_books, business_day, catalogue, jobs, streams
+from feeledger.plans import branch_books, bucketed, business_day, catalogue, closings, jobs, streams
 
-MODULES = (catalogue, jobs, streams, business_day, branch_books)
+MODULES = (catalogue, jobs, streams, business_day, branch_books, closings, bucketed)
 SKIP = {"Tables", "DataFrame", "SparkSession", "StructType"}
 
 

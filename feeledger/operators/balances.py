@@ -99,10 +99,11 @@ def refresh_balances(sales: DataFrame, payments: DataFrame, previous: DataFrame
     """The ledger after new sales and payments, with the number of payments behind each balance.
 
     ``previous`` is an earlier result.  A sale that it holds over as many payments as there are
-    now keeps its row unchanged; any other sale, new ones included, gets its balances from all
-    of its payments.  So it does not matter in which order sales and payments came, or whether
-    an earlier refresh failed.  Payments are summed and counted per sale before they meet
-    anything else, and payments with a null or unknown sale change nothing.
+    now keeps what it had received; any other sale, new ones included, gets it from all of its
+    payments.  All other columns are those that the sale has now.  So it does not matter in which
+    order sales and payments came, or whether an earlier refresh failed.  Payments are summed and
+    counted per sale before they meet anything else, and payments with a null or unknown sale
+    change nothing.
     """
     counted = (
         payments.where(F.col("sale_id").isNotNull())
@@ -110,14 +111,12 @@ def refresh_balances(sales: DataFrame, payments: DataFrame, previous: DataFrame
         .agg(F.sum("amount_paid").alias("paid"), F.count(F.lit(1)).alias("n"))
     )
     joined = sales.join(counted, "sale_id", "left").withColumn("payments_count", F.coalesce("n", F.lit(0)).cast("bigint"))
-    ledger = with_pending_amount(joined.withColumn("received_amount", to_money(F.coalesce("paid", F.lit(0)), "received_amount")))
-    ledger = ledger.select(*LEDGER_COLUMNS, "payments_count")
-    if previous is None:
-        return ledger
-    kept = previous.select("sale_id", F.struct(*LEDGER_COLUMNS, "payments_count").alias("kept"))
-    new = F.struct(*LEDGER_COLUMNS, "payments_count")
-    unchanged = F.col("kept.payments_count") == F.col("payments_count")
-    return ledger.join(kept, "sale_id", "left").select(F.when(unchanged, F.col("kept")).otherwise(new).alias("row")).select("row.*")
+    received = to_money(F.coalesce("paid", F.lit(0)), "received_amount")
+    if previous is not None:
+        kept = previous.select("sale_id", F.col("received_amount").alias("kept"), F.col("payments_count").alias("kept_count"))
+        joined = joined.join(kept, "sale_id", "left")
+        received = F.when(F.col("kept_count") == F.col("payments_count"), F.col("kept")).otherwise(received)
+    return with_pending_amount(joined.withColumn("received_amount", received)).select(*LEDGER_COLUMNS, "payments_count")
 
 
 def balances_as_of(sales: DataFrame, payments: DataFrame, day: dt.date) -> DataFrame:

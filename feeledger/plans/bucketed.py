@@ -11,25 +11,20 @@ batch that was stopped is resumed by running it again, and no payment counts twi
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from feeledger.operators import balances
 from feeledger.schema import PAYMENT_COLUMNS, PAYMENTS, TOTAL
 from feeledger.sources.buckets import bucket_folders, bucket_of, read_folders, write_buckets
-from feeledger.sources.store import completed, fresh_dir, read_version, version_path, write_version
+from feeledger.sources.store import completed, fresh_dir, version_path
 from feeledger.sources.tables import Tables
 
 #: Take as many as make a bucket fit one task.  A store keeps the number that it was opened with.
 BUCKETS = 16
 
 PAID = StructType([StructField("sale_id", LongType()), StructField("paid", TOTAL)])
-CLOSING = StructType(
-    [StructField("arrival_day", DateType()), StructField("branch_id", LongType()), StructField("received_total", TOTAL), StructField("pending_total", TOTAL)]
-)
 
 
 class BucketedLedger:
@@ -79,49 +74,3 @@ def bucketed_ledger(spark: SparkSession, root: str, store_dir: str | None = None
     store.pay(t.feed, 1)
     return store.ledger(t.sales)
 
-
-def close_days(sales: DataFrame, payments: DataFrame, feed: DataFrame, store: BucketedLedger) -> DataFrame:
-    """Apply the feed one arrival day at a time and keep every branch's balances at the close of each.
-
-    Each day's ledger is a version of ``store``, numbered by its date and built on the day before.  Days
-    that an earlier run closed stay as they are: what arrives later belongs to a later day.
-    """
-    spark, closings = sales.sparkSession, f"{store.folder}/closings"
-    store.pay(payments, 0)
-    day = F.to_date("arrived_at")
-    days: list[dt.date] = [r[0] for r in feed.select(day.alias("day")).distinct().orderBy("day").collect()]
-    versions = {d: (d - dt.date(1970, 1, 1)).days for d in days}
-    for arrival_day, version in versions.items():
-        if not completed(spark, version_path(closings, version)):
-            store.pay(feed.where(day == F.lit(arrival_day)), version)
-            totals = store.ledger(sales, version).groupBy("branch_id").agg(
-                F.sum("received_amount").cast(TOTAL).alias("received_total"), F.sum("pending_amount").cast(TOTAL).alias("pending_total")
-            )
-            write_version(totals.select(F.lit(arrival_day).alias("arrival_day"), "*"), closings, version)
-    return read_folders(spark, [version_path(closings, v) for v in versions.values()], CLOSING)
-
-
-def daily_branch_closing(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
-    """Close the books once per arrival day of the feed: each branch's received and pending totals."""
-    t = Tables(spark, root)
-    return close_days(t.sales, t.payments, t.feed, BucketedLedger(spark, store_dir or fresh_dir(spark, "closings")))
-
-
-# Closing balances per arrival day and branch, every day worked out by itself.
-DAILY_BRANCH_CLOSING_SQL = """
-WITH fed AS (
-  SELECT DISTINCT payment_id, sale_id, amount_paid, CAST(arrived_at AS DATE) AS arrival_day
-  FROM payment_feed WHERE payment_id NOT IN (SELECT payment_id FROM payment_splits)),
-days AS (SELECT DISTINCT CAST(arrived_at AS DATE) AS arrival_day FROM payment_feed),
-paid AS (
-  SELECT d.arrival_day, f.sale_id, SUM(f.amount_paid) AS amount
-  FROM days d JOIN fed f ON f.arrival_day <= d.arrival_day GROUP BY ALL),
-opening AS (SELECT sale_id, SUM(amount_paid) AS amount FROM payment_splits GROUP BY sale_id)
-SELECT d.arrival_day, s.branch_id,
-  CAST(SUM(COALESCE(o.amount, 0) + COALESCE(p.amount, 0)) AS DECIMAL(22,2)) AS received_total,
-  CAST(SUM(s.gross_sales - COALESCE(o.amount, 0) - COALESCE(p.amount, 0)) AS DECIMAL(22,2)) AS pending_total
-FROM days d CROSS JOIN customer_sales s
-LEFT JOIN opening o ON o.sale_id = s.sale_id
-LEFT JOIN paid p ON p.sale_id = s.sale_id AND p.arrival_day = d.arrival_day
-GROUP BY ALL
-"""

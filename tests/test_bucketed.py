@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from feeledger.operators import balances
 from feeledger.plans import bucketed
 from feeledger.plans.bucketed import BucketedLedger
-from feeledger.sources.tables import Tables
 from tests.sqlcheck import difference
 
 
@@ -59,16 +58,3 @@ def test_batch_resumed_between_its_steps(spark, edge, scratch, monkeypatch):
 def test_matches_sql(spark, data_dir, scratch, folder):
     root = f"{data_dir}/{folder}"
     assert difference(bucketed.bucketed_ledger(spark, root), balances.LEDGER_WITH_FEED_SQL, root) is None
-
-
-def test_closing_resumed_between_days(spark, data_dir, scratch):
-    root = f"{data_dir}/sf0.001"
-    t = Tables(spark, root)
-    store = BucketedLedger(spark, scratch, buckets=4)
-    early = bucketed.close_days(t.sales, t.payments, t.feed.where("arrived_at < '2028-01-12'"), store).collect()
-    # The stop came after the payments of the next day were stored, before its balances were.
-    store.pay(t.feed.where("to_date(arrived_at) = '2028-01-12'"), 21195)
-    whole = bucketed.close_days(t.sales, t.payments, t.feed, store)
-    assert difference(whole, bucketed.DAILY_BRANCH_CLOSING_SQL, root) is None
-    assert set(early) < set(whole.collect())
-    assert difference(store.ledger(t.sales), balances.LEDGER_WITH_FEED_SQL, root) is None

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from feeledger.operators import balances, collections, reports
+from feeledger.operators import balances, collections, dashboard, reports
 from tests.conftest import money
 
 
@@ -228,3 +228,16 @@ def test_top_sales_from_tables_equals_ledger_top_k(edge, ledger):
     for k in (1, 3, 8, 20):
         got = reports.top_sales_from_tables(edge.sales, edge.payments, k).collect()
         assert got == reports.top_sales(ledger, k).collect()
+
+
+def test_refresh_takes_sales_as_they_are_now(edge):
+    before = balances.refresh_balances(edge.sales, edge.payments)
+    changed = edge.sales.withColumn("status", F.lit("close")).withColumn("gross_sales", F.lit(80).cast("decimal(12,2)"))
+    after = balances.refresh_balances(changed, edge.payments, before).drop("payments_count")
+    assert sorted(after.collect(), key=str) == sorted(balances.build_ledger(changed, edge.payments).collect(), key=str)
+
+
+def test_branch_filter_takes_every_namesake(edge):
+    ledger = balances.build_ledger(edge.sales, edge.payments)
+    assert sorted(r.sale_id for r in dashboard.sales_for_branch(ledger, edge.branches, "NORTH").collect()) == [1, 2, 6]
+    assert dashboard.sales_for_branch(ledger, edge.branches, "nowhere").collect() == []
