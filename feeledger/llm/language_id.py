@@ -13,11 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Labelled texts to learn from at most, chosen by a hash of their key; and n-grams kept at most.
-SAMPLE, NGRAMS = 4000, 60_000
+#: Labelled texts to learn from at most, chosen by a hash of their key, and n-grams kept; both for each language.
+SAMPLE, NGRAMS = 1000, 15_000
 SIZES = (1, 2, 3, 4)
 #: What a change of language costs, in the unit of the scores (natural logarithms).
 PENALTY = 12.0
@@ -66,7 +66,7 @@ class Model:
         # Overlapping n-grams repeat much of what they say, hence the mean over sizes.
         scores = np.add.reduceat(self.table[at], starts) / len(SIZES)
         possible = self.scripts[[script_of(w) for w in words]]
-        scores = np.where(possible | ~possible.any(1, keepdims=True), scores, scores.min() - PENALTY)
+        scores = np.where(possible | ~possible.any(1, keepdims=True), scores, scores.min(1, keepdims=True) - PENALTY)
         return scores - scores.max(1, keepdims=True)
 
 
@@ -135,17 +135,21 @@ def _appended(table: np.ndarray, rows: np.ndarray, used: int) -> np.ndarray:
 def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> Model:
     """A model from labelled texts; rows with a null text or language are left out.
 
-    At most SAMPLE texts are used, those with the least hash of their key.
+    At most SAMPLE texts of each language are used, those with the least hash of their key, so a rare
+    language is learned as well as a frequent one.  Rows that repeat a key and text count once each.
     """
-    usable = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    chosen = usable.select(F.col(key).alias("chosen")).orderBy(F.xxhash64(key)).limit(SAMPLE)
-    texts = usable.join(chosen, usable[key] == chosen["chosen"], "left_semi")
-    words = texts.select(F.col(lang).alias("lang"), F.explode(F.regexp_extract_all(F.lower(text), F.lit("\\p{L}+"), F.lit(0))).alias("word"))
+    usable = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
+    chosen = usable.select("lang", "key").withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= SAMPLE).select("lang", "key").distinct()
+    texts = usable.join(chosen, ["lang", "key"], "left_semi")
+    words = texts.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit("\\p{L}+"), F.lit(0))).alias("word"))
     counted = words.groupBy("lang", "word").count().checkpoint()
     grams = counted.select("lang", "count", F.explode(F.udf(lambda w: ngrams(w), "array<string>")("word")).alias("gram"))
     by_lang = grams.groupBy("gram", "lang").agg(F.sum("count").alias("n"))
-    by_gram = by_lang.groupBy("gram").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"))
-    kept = by_gram.orderBy(F.desc("total"), "gram").limit(NGRAMS).collect()
+    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
+    by_lang = by_lang.withColumn("usual", F.row_number().over(frequent) <= NGRAMS)
+    by_gram = by_lang.groupBy("gram").agg(F.max("usual").alias("usual"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"))
+    kept = by_gram.where("usual").orderBy("gram").collect()
 
     languages = sorted({lang for r in kept for lang in r["n"]})
     counts = np.array([[r["n"].get(lang, 0) for lang in languages] for r in kept], dtype=float).reshape(len(kept), len(languages))

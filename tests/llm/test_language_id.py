@@ -41,3 +41,25 @@ def test_mixed_and_empty_texts(spark):
     assert found.lang.tolist()[1:5] == ["und"] * 4
     empty = li.learn(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert next(li._label(iter([pd.Series(["word"])]), empty)).lang.tolist() == ["und"]
+
+
+def test_a_text_is_labelled_by_itself(spark):
+    rows = [(1, "the house and the garden " * 9, "en"), (2, "das haus und der garten " * 9, "de"), (3, "дом и сад " * 9, "ru")]
+    model = li.learn(spark.createDataFrame(rows + rows[:1], "doc_id long, text string, lang string"))
+    texts = ["i я a", "unbelievablylongwords " * 5, "сад garden", "der", "x я", None, "i я a"]
+    label = lambda batches: [tuple(r) for found in li._label(map(pd.Series, batches), model) for r in found.itertuples(index=False)]
+    alone = [label([[t]])[0] for t in texts]
+    for order in ([0, 1, 2, 3, 4, 5, 6], [6, 5, 4, 3, 2, 1, 0], [1, 3, 5, 0, 2, 4, 6]):
+        assert label([[texts[i] for i in order]]) == [alone[i] for i in order]
+        assert label([[texts[i] for i in order[:3]], [texts[i] for i in order[3:]]]) == [alone[i] for i in order]
+    docs = spark.createDataFrame([(t, "x") for t in texts], "text string, lang string")
+    got = docs.select("text", li.label(docs["text"], model).alias("l")).collect()
+    assert [(r.l.lang, r.l.score) for r in got] == [a[:2] for a in alone]
+    assert docs.limit(0).select(li.label(docs["text"], model)).collect() == []
+
+
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(li, "SAMPLE", 5)
+    rows = [(i, "the house and the garden", "en") for i in range(500)] + [(500, "das haus und der garten", "de")]
+    model = li.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert next(li._label(iter([pd.Series(["und das haus"])]), model)).lang.tolist() == ["de"]
