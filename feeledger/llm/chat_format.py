@@ -23,17 +23,25 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + CONTROL, r"$1$2$3")
 
 
+def one_line(role: Column) -> Column:
+    """A role without line breaks; every backslash gets a letter after it that says what it stands for."""
+    return F.replace(F.replace(role, F.lit("\\"), F.lit("\\b")), F.lit("\n"), F.lit("\\n"))
+
+
+def role_of(line: Column) -> Column:
+    return F.replace(F.replace(line, F.lit("\\n"), F.lit("\n")), F.lit("\\b"), F.lit("\\"))
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """(conv_id, example, text, loss_start, loss_end) from rows (conv_id, turn, role, text).
 
     Examples are numbered from 0 in a conversation; the loss covers the code points from
     loss_start up to loss_end of the text.  Turns after the last reply, or a conversation without
     one, make a last example with an empty loss.  Turns go by their number, nulls first; repeated
-    numbers go by role and text, and every row is a turn.  A null text or role is empty, and line
-    breaks in a role become spaces.
+    numbers go by role and text, and every row is a turn.  A null text or role is empty.
     """
-    role = F.translate(F.coalesce("role", F.lit("")), "\n", " ")
-    marked = F.concat(F.lit(START), escape(role), F.lit("\n"), escape(F.coalesce("text", F.lit(""))), F.lit(END + "\n"))
+    role = F.coalesce("role", F.lit(""))
+    marked = F.concat(F.lit(START), escape(one_line(role)), F.lit("\n"), escape(F.coalesce("text", F.lit(""))), F.lit(END + "\n"))
     row = F.struct("turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"), marked.alias("marked"))
     gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
     last = F.size("turns") - 1
@@ -60,7 +68,7 @@ def read_back(examples: DataFrame) -> DataFrame:
     )
     parts = F.filter(F.split("longest", r"<\|im_end\|>\n"), lambda p: p != "")
     turn = lambda p: F.struct(
-        unescape(F.regexp_extract(p, r"(?s)^<\|im_start\|>([^\n]*)\n(.*)$", 1)).alias("role"),
+        role_of(unescape(F.regexp_extract(p, r"(?s)^<\|im_start\|>([^\n]*)\n(.*)$", 1))).alias("role"),
         unescape(F.regexp_extract(p, r"(?s)^<\|im_start\|>([^\n]*)\n(.*)$", 2)).alias("text"),
     )
     trained = F.array_join(F.transform("replies", lambda r: r["reply"]), "")

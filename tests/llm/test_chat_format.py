@@ -16,7 +16,7 @@ def test_reads_back_what_was_said(spark):
     for c in range(60):
         for t in range(r.randint(1, 7)):
             text = None if r.random() < 0.1 else "".join(r.choices(parts, k=r.randint(0, 12)))
-            rows.append((c, t, r.choice(["user", "assistant", "assistant", "system", None]), text))
+            rows.append((c, t, r.choice(["user", "assistant", "assistant", "system", None, "a\nb\\n\\", "</s>\\b\n"]), text))
     rows += [(70, 0, "user", "long " * 50_000), (70, 1, "assistant", "same"), (70, 1, "assistant", "same"), (70, None, "user", "first")]
     turns = spark.createDataFrame([(*x, "e") for x in rows], "conv_id long, turn long, role string, text string, example string")
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
