@@ -104,11 +104,14 @@ def same_template(entries: list[frozenset[int]]) -> list[list[int]]:
 
 
 def _owners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(entry, owner) for the entries of each recurring template; the batches hold whole leaves."""
+    """(entry, leader, owner) for each recurring template; the batches hold whole leaves.
+
+    The leader is the entry that the least document has, which is the owner.
+    """
     rows = list(batches)
     if not rows:
         return
-    ordered = pd.concat(rows, ignore_index=True).sort_values(["leaf", "documents", "entry"], ascending=[True, False, True])
+    ordered = pd.concat(rows, ignore_index=True).sort_values(["leaf", "least", "entry"])
     ids, documents, least, most, words = (ordered[c].tolist() for c in ("entry", "documents", "least", "most", "words"))
     leaves = ordered["leaf"].to_numpy()
     cuts = [0, *(np.flatnonzero(leaves[1:] != leaves[:-1]) + 1).tolist(), len(leaves)]
@@ -118,16 +121,17 @@ def _owners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             # An entry that fewer than three documents have is in its least and its greatest one.
             having = {d for i in group for d in (least[low + i], most[low + i])}
             if len(group) > 1 and (len(having) >= DOCUMENTS or documents[low + group[0]] >= DOCUMENTS):
-                found += [(ids[low + i], min(having)) for i in group]
+                found += [(ids[low + i], ids[low + group[0]], least[low + group[0]]) for i in group]
     if found:
-        yield pd.DataFrame(found, columns=["entry", "owner"])
+        yield pd.DataFrame(found, columns=["entry", "leader", "owner"])
 
 
 def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, lines): for each document, the positions of its lines that another one had first.
 
-    The document with the least key keeps its lines, so every text survives once.  Documents
-    without such lines, and rows with a null key, are not returned.
+    The document with the least key keeps its lines.  A line goes only for one that stays: what is
+    itself judged a copy of a third line stands for no other, so no text is lost in between.
+    Documents without such lines, and rows with a null key, are not returned.
     """
     own = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
     cut = F.pandas_udf(_lines, "array<struct<line:int,first:boolean,entry:bigint,leaves:array<bigint>>>")
@@ -142,7 +146,9 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     read = F.pandas_udf(_words, "array<struct<entry:bigint,words:binary>>")("text", "wanted")
     leaves = leaves.join(own.join(wanted, "key").select(F.explode(read).alias("w")).select("w.*"), "entry")
     kind = docs.schema[key].dataType.simpleString()
-    merged = leaves.repartition("leaf").mapInPandas(_owners, f"entry long, owner {kind}")
+    merged = leaves.repartition("leaf").mapInPandas(_owners, f"entry long, leader long, owner {kind}").checkpoint()
+    copies = merged.where("entry != leader").select(F.col("entry").alias("leader")).distinct()
+    merged = merged.join(copies, "leader", "left_anti").select("entry", "owner")
     enough = F.when(F.col("head").isNull(), FEW_WORDS_DOCUMENTS).otherwise(DOCUMENTS)
     equal = entries.where(F.col("documents") >= enough).select("entry", F.col("least").alias("owner"))
     recurring = merged.unionByName(equal).groupBy("entry").agg(F.min("owner").alias("owner"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from feeledger.llm.line_templates import drop_recurring_lines
+import random
+
+from feeledger.llm.line_templates import AGREE_PERCENT, drop_recurring_lines
 
 NOTICE = "Copyright {} by the authors of this page"
 PASSAGE = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
@@ -62,3 +64,22 @@ def test_passages_go_from_inside_longer_lines(spark):
 def test_short_lines_recur_from_more_documents_on(spark):
     texts = {i: f"All rights reserved.\n}}\n{'Home' if i < 9 else 'Back'}\n{chr(97 + i) * 3}" for i in range(12)}
     assert cleaned_texts(spark, texts) == {i: t if i == 0 else t.removeprefix("All rights reserved.\n") for i, t in texts.items()}
+
+
+def test_no_text_is_lost_in_between(spark):
+    # Made-up lines: each chain changes two words a step, so its ends are unlike but joined by lines in between.
+    r = random.Random(8)
+    word = lambda kind, chain, i: kind + chr(97 + chain) + chr(97 + i)
+    texts = {}
+    for chain in range(12):
+        line = [word("w", chain, i) for i in range(12)]
+        for step in range(6):
+            for _ in range(r.choice([1, 3])):
+                texts[r.randrange(10**6)] = " ".join(line)
+            for i in (2 * step, 2 * step + 1):
+                line[i] = word("c", chain, i)
+    cleaned = cleaned_texts(spark, texts)
+    stay = [set(t.split()) for t in cleaned.values() if t]
+    gone = {texts[k] for k, t in cleaned.items() if not t}
+    assert gone and all(t in (texts[k], "") for k, t in cleaned.items())
+    assert all(any(100 * len(set(t.split()) & s) >= AGREE_PERCENT * 12 for s in stay) for t in gone)
