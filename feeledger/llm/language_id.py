@@ -141,7 +141,7 @@ def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
     chosen = usable.select("lang", "key").withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= SAMPLE).select("lang", "key").distinct()
-    texts = usable.join(chosen, ["lang", "key"], "left_semi")
+    texts = usable.join(F.broadcast(chosen), ["lang", "key"], "left_semi")
     words = texts.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit("\\p{L}+"), F.lit(0))).alias("word"))
     counted = words.groupBy("lang", "word").count().checkpoint()
     grams = counted.select("lang", "count", F.explode(F.udf(lambda w: ngrams(w), "array<string>")("word")).alias("gram"))
