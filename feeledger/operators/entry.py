@@ -87,6 +87,37 @@ WHERE lower(l.status) = 'open'
 """
 
 
+def with_deletions(text: Column, most: int) -> Column:
+    """``text`` and every text left when up to ``most`` of its characters are deleted, as an array."""
+
+    def shorter(t: Column) -> Column:
+        places = F.when(F.length(t) > 0, F.sequence(F.lit(1), F.length(t))).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda i: F.concat(F.substr(t, F.lit(1), i - 1), F.substr(t, i + 1)))
+
+    found = latest = F.array(text)
+    for _ in range(most):
+        latest = F.array_distinct(F.flatten(F.transform(latest, shorter)))
+        found = F.array_union(found, latest)
+    return found
+
+
+def suggest_branches(judged: DataFrame, branches: DataFrame, scope: DataFrame, max_edits: int = 2) -> DataFrame:
+    """The branches in scope whose names come closest to those that refused sales were typed with.
+
+    ``judged`` is the result of :func:`validate_sales`.  Two names at most ``max_edits`` edits apart have
+    a text in common that is left of each when so many characters are deleted, so names meet by an
+    equi-join on these texts and only pairs that do are measured.  Case is ignored, spaces count.
+    """
+    refused = judged.where("reason = 'unknown_branch' and branch_name is not null").select("row_no", F.lower("branch_name").alias("typed"))
+    typed = refused.select("typed").distinct().select("typed", F.explode(with_deletions(F.col("typed"), max_edits)).alias("part"))
+    known = restrict_to_scope(branches.select("branch_id", "branch_name"), scope).withColumn("name", F.lower("branch_name"))
+    parts = known.select("name").distinct().select("name", F.explode(with_deletions(F.col("name"), max_edits)).alias("part"))
+    near = typed.join(parts, "part").select("typed", "name").distinct().withColumn("edits", F.levenshtein("typed", "name")).where(F.col("edits") <= max_edits)
+    fewest = near.groupBy("typed").agg(F.min("edits").alias("edits"))
+    closest = near.join(fewest, ["typed", "edits"]).join(known, "name")
+    return refused.join(closest, "typed").select("row_no", "branch_id", "branch_name", F.col("edits").cast("int").alias("edits"))
+
+
 def first_reason(checks: list[tuple[str, Column]]) -> Column:
     """The name of the first check that holds, else null."""
     result = None

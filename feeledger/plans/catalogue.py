@@ -286,6 +286,13 @@ def validate_sales(spark: SparkSession, root: str, user_id: int = HEAD_OFFICE) -
     return judged.select("row_no", "reason")
 
 
+def suggest_branches(spark: SparkSession, root: str, user_id: int = HEAD_OFFICE, max_edits: int = 2) -> DataFrame:
+    """For each submitted sale refused for its branch name, the branches with the closest names."""
+    t = Tables(spark, root)
+    scope = access.scope_of(t.users, user_id)
+    return entry.suggest_branches(entry.validate_sales(t.sale_batch, t.sales, t.branches, scope), t.branches, scope, max_edits)
+
+
 def validate_payments(spark: SparkSession, root: str, user_id: int = HEAD_OFFICE) -> DataFrame:
     """First broken rule of each submitted payment."""
     t = Tables(spark, root)

@@ -19,12 +19,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from feeledger.functions.domains import canonical_method
+from feeledger.functions.money import to_money
 from feeledger.operators.balances import refresh_balances
 from feeledger.operators.keys import without_stored
 from feeledger.schema import LEDGER_COLUMNS, MAINTAINED_LEDGER, PAYMENT_COLUMNS, PAYMENT_FEED, TOTAL
@@ -194,6 +195,16 @@ DAILY_TOTALS = StructType(
 )
 
 
+SALE_DAYS = StructType(
+    [
+        StructField("sale_id", LongType()),
+        StructField("arrival_day", DateType()),
+        StructField("payments_count", LongType()),
+        StructField("amount_total", TOTAL),
+    ]
+)
+
+
 def _counted(df: DataFrame, keys: list) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("payments_count"), F.sum("amount_paid").cast(TOTAL).alias("amount_total")
@@ -238,6 +249,34 @@ def feed_daily_totals(
     return _run(feed, checkpoint, keeper.apply, available_now)
 
 
+def track_sale_days(
+    spark: SparkSession, feed: DataFrame, stored_payments: DataFrame, work_dir: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """What each sale got from the feed on each arrival day: all that is needed to tell when it was paid off.
+
+    Records may come in any order, so a day's sum can still change after later days have begun.
+    """
+
+    def delta(new: DataFrame) -> DataFrame:
+        fresh = without_stored(new.where(F.col("sale_id").isNotNull()), stored_payments, "payment_id")
+        return _counted(fresh.withColumn("arrival_day", F.to_date("arrived_at")), ["sale_id", "arrival_day"])
+
+    keeper = TotalsKeeper(spark, work_dir, delta, ["sale_id", "arrival_day"], SALE_DAYS)
+    return _run(feed, checkpoint, keeper.apply, available_now)
+
+
+def settled_sales(opening: DataFrame, sale_days: DataFrame) -> DataFrame:
+    """Each sale that owed money in the ``opening`` ledger, with the first day at whose close it did not.
+
+    Later reversals do not take a sale back.  ``sale_days`` is what :func:`track_sale_days` keeps.
+    """
+    owing = opening.where("pending_amount > 0").select("sale_id", "gross_sales", F.col("received_amount").alias("before"))
+    so_far = F.sum(F.coalesce("amount_total", F.lit(0))).over(Window.partitionBy("sale_id").orderBy("arrival_day"))
+    closes = sale_days.join(owing, "sale_id").withColumn("received", F.col("before") + so_far)
+    first = closes.where("received >= gross_sales").groupBy("sale_id").agg(F.min(F.struct("arrival_day", "received")).alias("first"))
+    return first.select("sale_id", F.col("first.arrival_day").alias("settled_on"), to_money(F.col("first.received"), "received_amount").alias("received_amount"))
+
+
 def current_totals(spark: SparkSession, work_dir: str, schema: StructType) -> DataFrame:
     """The newest totals kept by a totals stream (empty before any batch)."""
     return read_latest(spark, f"{work_dir.rstrip('/')}/totals", schema)

@@ -204,3 +204,30 @@ def test_latest_version_skips_an_unfinished_write(spark, edge, scratch):
         if name.endswith(".parquet"):
             os.link(f"{scratch}/partial/{name}", f"{table}/v=2/{name}")
     assert read_latest(spark, table, BRANCHES).count() == 1
+
+
+def edits_between(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_suggested_branches_equal_comparing_all_names(spark, edge):
+    from feeledger.schema import BRANCHES
+
+    # Made-up branch names, and names typed with mistakes.
+    names = ["North", "north ", "Sóuth", "சென்னை", "East", "Eats", "", "N", "Northern Gate"]
+    typed = ["Nrth", "NORTHH", "Souh", "சென்ன", "Eats!", "aest", "x", None, "", "Norhtern Gat", "Westminster", "Nrth"]
+    branches = spark.createDataFrame([(i, n, "x") for i, n in enumerate(names, 1)], BRANCHES)
+    judged = spark.createDataFrame([(i, t, "unknown_branch") for i, t in enumerate(typed)] + [(99, "Nrth", None)], "row_no long, branch_name string, reason string")
+    for user, seen in ((1, names), (2, names[:1]), (3, [])):
+        for most in (1, 2):
+            expected = set()
+            for i, t in enumerate(typed):
+                near = {b: edits_between(t.lower(), n.lower()) for b, n in enumerate(seen, 1)} if t is not None else {}
+                expected |= {(i, b, names[b - 1], e) for b, e in near.items() if e <= most and e == min(near.values())}
+            got = entry.suggest_branches(judged, branches, access.scope_of(edge.users, user), most).collect()
+            assert sorted(map(tuple, got)) == sorted(expected)
