@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.operators import access, balances, collections, dashboard, entry, outlook, quality, reports
+from feeledger.operators import access, balances, collections, dashboard, entry, matching, outlook, quality, reports
 from feeledger.operators.keys import without_stored
 from feeledger.schema import DEFAULT_END, DEFAULT_START, HEAD_OFFICE, LEDGER, PAYMENT_FEED
 from feeledger.sources.store import latest_version, read_latest
@@ -243,6 +243,14 @@ def unmatched_feed_payments(spark: SparkSession, root: str) -> DataFrame:
     return unknown.select(*[f.name for f in PAYMENT_FEED.fields])
 
 
+def match_unapplied_payments(spark: SparkSession, root: str) -> DataFrame:
+    """For each feed payment of a null or unknown sale, the open sale that it comes closest to paying off."""
+    t = Tables(spark, root)
+    payments = t.payments.select("sale_id", "amount_paid")
+    fed = without_stored(t.feed.dropDuplicates(["payment_id"]), t.payments, "payment_id").select("sale_id", "amount_paid")
+    return matching.propose_sales(unmatched_feed_payments(spark, root), balances.build_ledger(t.sales, payments.unionByName(fed)))
+
+
 # ---- audits -------------------------------------------------------------------------------
 
 
