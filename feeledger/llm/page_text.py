@@ -39,10 +39,13 @@ ARTICLE = {"article", "main"}
 AROUND = set("nav header footer aside form menu dialog".split())
 #: Elements that hold an article or are one, whatever their names say.
 NEVER_AROUND = {"html", "body"} | ARTICLE
-NAMED = re.compile(
-    r"(?:nav(?:bar|igation)?|menu|header|masthead|footer|sidebar|ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|share|social|comments?|replies|disqus|related|recommended|breadcrumbs?|newsletter|subscribe|login|search|pagination)",
-    re.I,
+_AROUND_WORD = (
+    r"(?:nav(?:bar|igation)?|menu|header|masthead|footer|sidebar|ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|share|social|comments?|replies|disqus|related|recommended|breadcrumbs?|newsletter|subscribe|login|search|pagination)"
 )
+#: Words that stand beside these in a name and say nothing by themselves, as in comment-list or share-buttons.
+_PLAIN_WORD = r"(?:area|bar|block|box|buttons?|container|form|group|items?|links?|lists?|posts?|section|site|thread|widget|wrapper)"
+NAMED = re.compile(rf"(?:{_PLAIN_WORD}[-_]+)*{_AROUND_WORD}(?:[-_]+(?:{_AROUND_WORD}|{_PLAIN_WORD}))*", re.I)
+_number = re.compile(r"\d+")
 _names = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
@@ -50,8 +53,9 @@ def blocks(html: str) -> tuple[list[tuple[str, str, str, bool]], list[str]]:
     """The page's blocks of text as (path, text, path of the article around it or "",
     whether it surrounds an article), and all paths.
 
-    A path names the open elements that hold blocks, with their classes.  Elements left open end
-    with the element around them.
+    A path names the open elements that hold blocks, with their classes.  Numbers in them, as in the
+    id of a post, differ from page to page and count as equal.  Elements left open end with the
+    element around them.
     """
     found, paths = [], []
     open_elements: list[tuple[str, str, str, bool]] = [("", "", "", False)]
@@ -82,7 +86,7 @@ def blocks(html: str) -> tuple[list[tuple[str, str, str, bool]], list[str]]:
                 continue
             _, path, article, around = open_elements[-1]
             named = " ".join(m.strip("\"'") for m in _names.findall(token[5]))
-            path = f"{path}/{name}.{named}" if len(open_elements) < 200 else path
+            path = f"{path}/{name}.{_number.sub('0', named)}" if len(open_elements) < 200 else path
             # The header of an article belongs to it.
             if not (article and name == "header" or name in NEVER_AROUND):
                 around = around or name in AROUND or any(map(NAMED.fullmatch, named.split()))

@@ -48,3 +48,14 @@ def test_tokens_of_rare_classes_are_never_gathered(spark):
     assert sorted(found.first().template) == [1, 2, 3]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("collect_list") == 1 and plan.index("collect_list") < plan.index("Join")
+
+
+def test_numbered_posts_and_comments(spark):
+    # Made-up pages: the article has its number in its id, and readers left a few comments or none.
+    page = """<body><div class="stats">Viewed {n} times by readers</div><article id="post-{n}" class="post-{n} hentry"><h1>Story {n}</h1></article>
+    <div id="comments" class="comments-area"><p>Nice post</p></div><div class="comment-list">{said}</div><div class="share-buttons">Tell others {n}</div></body>"""
+    plain = """<body><div class="has-sidebar"><div class="text" id="p{n}"><p>Story {n}</p></div><div class="site-sidebar">Read {n} more</div></div><div class="comment_thread">{said}</div></body>"""
+    rows = [(i, f"http://a.test/{i}", page.format(n=17 * i, said="<div class='comment'>Well said</div>" * (i % 3))) for i in range(8)]
+    rows += [(i, f"http://b.test/{i}", plain.format(n=17 * i, said="<div>Well said</div>" * (i % 3))) for i in range(8, 16)]
+    got = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {17 * i}" for i in range(16)}
