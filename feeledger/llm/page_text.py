@@ -22,6 +22,8 @@ from xxhash import xxh3_64_intdigest
 
 #: A valid class occurs on this many pages of its host, and on at least half of them.
 LEAST_PAGES = 3
+#: Tasks that the pages of one host are spread over.
+HOST_PARTS = 64
 
 #: Elements whose content is never read as text.  Those of the first kind hold no markup and reach to
 #: the end of the page when left open; of the others left open, only the tag itself is skipped.
@@ -162,7 +164,10 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", h
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1))
     own = pages.select(F.col(key), F.col(url), F.col(html).alias("html"), host.alias("host"))
     by_host, of_all = host_templates(own, "host")
-    joined = own.join(by_host, "host", "left").withColumn("template", F.coalesce("template", of_all.scalar()))
+    # A host's pages are dealt to several tasks, each with a copy of the template.
+    own = own.withColumn("part", F.pmod(F.xxhash64("html"), F.lit(HOST_PARTS)).cast("int"))
+    by_host = by_host.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    joined = own.join(by_host, ["host", "part"], "left").withColumn("template", F.coalesce("template", of_all.scalar()))
     text = F.pandas_udf(_extract, "string")("html", "template")
     return joined.select(key, url, text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
