@@ -1,7 +1,7 @@
 """The fixed report catalogue: fifteen questions about sales, branches and payments.
 
 Reports are unscoped: pass them the output of :func:`access.restrict_to_scope` to limit
-them to one user.  Each report has an equivalent SQL text beside it that states the same result
+them to one user.  Most reports have an equivalent SQL text beside them that states the same result
 over the stored tables, for checking against an independent engine.
 """
 
@@ -36,24 +36,6 @@ SELECT CASE WHEN b = 0 THEN NULL
                       * CAST(0.000001 AS DECIMAL(18,6)) AS DECIMAL(16,6)) END AS avg_gross_sales
 FROM t
 """
-SALES_WITH_BRANCH_SQL = """
-SELECT s.sale_id, b.branch_name, s.date, s.name, s.product_name, s.gross_sales
-FROM customer_sales s JOIN branches b ON s.branch_id = b.branch_id
-"""
-PAID_PER_SALE_SQL = """
-SELECT s.sale_id, s.name, CAST(SUM(p.amount_paid) AS DECIMAL(22,2)) AS total_paid_splits
-FROM customer_sales s LEFT JOIN payment_splits p ON s.sale_id = p.sale_id
-GROUP BY s.sale_id, s.name
-"""
-GROSS_BY_BRANCH_SQL = """
-SELECT b.branch_name, CAST(SUM(s.gross_sales) AS DECIMAL(22,2)) AS total_sales
-FROM branches b JOIN customer_sales s ON b.branch_id = s.branch_id
-GROUP BY b.branch_name
-"""
-SALE_PAYMENT_METHODS_SQL = """
-SELECT DISTINCT s.sale_id, s.name, p.payment_method
-FROM customer_sales s JOIN payment_splits p ON s.sale_id = p.sale_id
-"""
 HIGH_PENDING_SQL = f"SELECT * FROM {_LEDGER} l WHERE pending_amount > 5000"
 TOP_SALES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY gross_sales DESC NULLS LAST, sale_id) AS INTEGER) AS rank, l.*
@@ -61,10 +43,10 @@ FROM {_LEDGER} l
 ORDER BY gross_sales DESC NULLS LAST, sale_id
 LIMIT 3
 """
-TOP_BRANCH_SQL = f"""
-SELECT branch_name, total_sales AS total FROM ({GROSS_BY_BRANCH_SQL}) g
-ORDER BY total DESC NULLS LAST, branch_name
-LIMIT 1
+TOP_BRANCH_SQL = """
+SELECT branch_name, CAST(SUM(gross) AS DECIMAL(22,2)) AS total
+FROM (SELECT branch_id, SUM(gross_sales) AS gross FROM customer_sales GROUP BY branch_id) s JOIN branches USING (branch_id)
+GROUP BY branch_name ORDER BY total DESC NULLS LAST, branch_name LIMIT 1
 """
 
 

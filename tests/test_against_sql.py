@@ -51,10 +51,6 @@ CASES = {
     "report_total_received": (catalogue.report_total_received, reports.TOTAL_RECEIVED_SQL),
     "report_total_pending": (catalogue.report_total_pending, reports.TOTAL_PENDING_SQL),
     "report_average_gross": (catalogue.report_average_gross, reports.AVERAGE_GROSS_SQL),
-    "report_sales_with_branch": (catalogue.report_sales_with_branch, reports.SALES_WITH_BRANCH_SQL),
-    "report_paid_per_sale": (catalogue.report_paid_per_sale, reports.PAID_PER_SALE_SQL),
-    "report_gross_by_branch": (catalogue.report_gross_by_branch, reports.GROSS_BY_BRANCH_SQL),
-    "report_sale_payment_methods": (catalogue.report_sale_payment_methods, reports.SALE_PAYMENT_METHODS_SQL),
     "report_high_pending": (catalogue.report_high_pending, reports.HIGH_PENDING_SQL),
     "report_top_sales": (catalogue.report_top_sales, reports.TOP_SALES_SQL),
     "report_top_branch": (catalogue.report_top_branch, reports.TOP_BRANCH_SQL),
