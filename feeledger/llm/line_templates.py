@@ -1,28 +1,31 @@
 """Drop lines and passages that recur across documents, such as notices, licences and navigation.
 
 Lines are sorted into templates by a tree: lines that are equal but for their numbers are one
-entry, and an entry goes to a leaf by its leading words and to another by its last ones, so that a
-changing field at either end does not part two entries.  In a leaf, entries that agree in most of
-their words share a template, whatever their length.  Only distinct lines are compared, so a line
-that a third of all documents share costs one row per task.
+entry, and an entry goes to a leaf by its number of words and its leading words, and to another by
+its number of words and its last ones, so that a changing field at either end does not part two
+entries.  In a leaf, entries that agree in most of their words share a template.  Only distinct
+lines are compared, so a line that a third of all documents share costs one row per task.
 
 What is left is searched for long passages at any place of a text.  Of all runs of half a passage's
 words a few are chosen by their hashes alone, at least one in every passage.  Around those that
 several documents have, every run of a whole passage's words is looked up.
+
+Lines and passages are places in the original text until the end, when texts are cut once.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.llm.columns import free_name
+from feeledger.llm.columns import free_name, stored
 from feeledger.llm.shingles import run_hashes, span_hashes, word_hashes
 
 #: A template recurs when this many documents have it.
@@ -37,24 +40,30 @@ PASSAGE_WORDS, RUN_WORDS = 50, 25
 _number, _letter = re.compile(r"\d+"), re.compile(r"\w")
 
 
+def _line_words(text: str, starts: np.ndarray) -> np.ndarray:
+    """The first word of each line, and the number of words at the end."""
+    ends = np.flatnonzero(np.frombuffer(text.encode("utf-8", "replace"), "uint8") == 10)
+    return np.concatenate([[0], np.searchsorted(starts, ends), [len(starts)]])
+
+
 def _entries(text: str | None) -> tuple[list[int], list[int], list[list[int]], list[np.ndarray]]:
-    """The positions, hashes, leaves and words of the text's lines, all with numbers masked.
+    """The positions, hashes, ends and words of the text's lines, all with numbers masked.
 
-    A line of few words has no leaves, and one of marks alone, such as a bracket, is left out.
+    The ends are the hashes of the leading and of the last words.  A line of few words has none,
+    and one of marks alone, such as a bracket, is left out.
     """
     masked = _number.sub("0", text or "")
     words, starts, _ = word_hashes(masked)
     lines = masked.split("\n")
-    ends = np.flatnonzero(np.frombuffer(masked.encode("utf-8", "replace"), "uint8") == 10)
-    cuts = np.concatenate([[0], np.searchsorted(starts, ends), [len(words)]])
+    cuts = _line_words(masked, starts)
     size = np.diff(cuts)
     at = np.array([i for i, n in enumerate(size.tolist()) if n >= FEW_WORDS or n and _letter.search(lines[i])], "int64")
     low, high = cuts[at], cuts[at + 1]
     whole = span_hashes(words, low, high).view("int64")
     first = span_hashes(words, low, np.minimum(low + END_WORDS, high)).view("int64")
     last = ~span_hashes(words, np.maximum(high - END_WORDS, low), high).view("int64")
-    leaves = [[f, l] if n >= FEW_WORDS else [] for f, l, n in zip(first.tolist(), last.tolist(), size[at].tolist())]
-    return at.tolist(), whole.tolist(), leaves, [words[a:b] for a, b in zip(low.tolist(), high.tolist())]
+    ends = [[f, l] if n >= FEW_WORDS else [] for f, l, n in zip(first.tolist(), last.tolist(), size[at].tolist())]
+    return at.tolist(), whole.tolist(), ends, [words[a:b] for a, b in zip(low.tolist(), high.tolist())]
 
 
 def _lines(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -63,8 +72,8 @@ def _lines(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for text in batch:
             seen: set[int] = set()
             rows = []
-            for line, entry, leaves, _ in zip(*_entries(text)):
-                rows.append({"line": line, "first": entry not in seen, "entry": entry, "leaves": leaves})
+            for line, entry, ends, words in zip(*_entries(text)):
+                rows.append({"line": line, "first": entry not in seen, "entry": entry, "size": len(words), "ends": ends})
                 seen.add(entry)
             found.append(rows)
         yield pd.Series(found, dtype=object)
@@ -126,6 +135,15 @@ def _owners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(found, columns=["entry", "leader", "owner"])
 
 
+def _leaves() -> Column:
+    """The leaves of an entry: one for either end at two levels of the number of words.
+
+    Levels are as far apart as two lines of one template may be, so such lines meet at one of them.
+    """
+    level = F.floor(F.log("size") / -math.log(AGREE_PERCENT / 100))
+    return F.array(*[F.xxhash64(end, level + i) for end in ("head", "tail") for i in (0, 1)])
+
+
 def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, lines): for each document, the positions of its lines that another one had first.
 
@@ -134,19 +152,22 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Documents without such lines, and rows with a null key, are not returned.
     """
     own = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    cut = F.pandas_udf(_lines, "array<struct<line:int,first:boolean,entry:bigint,leaves:array<bigint>>>")
-    lines = own.select("key", F.explode(cut("text")).alias("l")).select("key", "l.*").checkpoint()
-    of_leaf = [F.max(F.get("leaves", F.lit(i))).alias(name) for i, name in enumerate(("head", "tail"))]
-    entries = lines.groupBy("entry").agg(F.count_if("first").alias("documents"), F.min("key").alias("least"), F.max("key").alias("most"), *of_leaf)
-    entries = entries.checkpoint()
-    leaves = entries.where("head is not null").select("entry", "documents", "least", "most", F.explode(F.array("head", "tail")).alias("leaf"))
-    leaves = leaves.join(leaves.groupBy("leaf").count().where("count > 1").select("leaf"), "leaf").checkpoint()
+    cut = F.pandas_udf(_lines, "array<struct<line:int,first:boolean,entry:bigint,size:int,ends:array<bigint>>>")
+    lines = stored(own.select("key", F.explode(cut("text")).alias("l")).select("key", "l.*"), "lines")
+    of_entry = [F.max("size").alias("size"), *[F.max(F.get("ends", F.lit(i))).alias(name) for i, name in enumerate(("head", "tail"))]]
+    entries = lines.groupBy("entry").agg(F.count_if("first").alias("documents"), F.min("key").alias("least"), F.max("key").alias("most"), *of_entry)
+    entries = stored(entries, "lines")
+    leaves = entries.where("head is not null").select("entry", "documents", "least", "most", F.explode(_leaves()).alias("leaf"))
+    shared = leaves.groupBy("leaf").agg(F.count("*").alias("n"), F.sum("documents").alias("documents"))
+    shared = shared.where((F.col("n") > 1) & (F.col("documents") >= DOCUMENTS)).select("leaf")
+    leaves = stored(leaves.join(shared, "leaf"), "lines")
     # Each entry's words are read from the first document that has it.
     wanted = leaves.groupBy(F.col("least").alias("key")).agg(F.collect_set("entry").alias("wanted"))
     read = F.pandas_udf(_words, "array<struct<entry:bigint,words:binary>>")("text", "wanted")
-    leaves = leaves.join(own.join(wanted, "key").select(F.explode(read).alias("w")).select("w.*"), "entry")
+    words = stored(own.join(wanted, "key").select(F.explode(read).alias("w")).select("w.*"), "lines")
     kind = docs.schema[key].dataType.simpleString()
-    merged = leaves.repartition("leaf").mapInPandas(_owners, f"entry long, leader long, owner {kind}").checkpoint()
+    merged = leaves.join(words, "entry").repartition("leaf").mapInPandas(_owners, f"entry long, leader long, owner {kind}")
+    merged = stored(merged, "lines")
     copies = merged.where("entry != leader").select(F.col("entry").alias("leader")).distinct()
     merged = merged.join(copies, "leader", "left_anti").select("entry", "owner")
     enough = F.when(F.col("head").isNull(), FEW_WORDS_DOCUMENTS).otherwise(DOCUMENTS)
@@ -171,38 +192,50 @@ def _chosen(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([np.unique(chosen_runs(word_hashes(t)[0])[0]).view("int64") for t in batch], dtype=object)
 
 
-def _passages(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """The passages around the given runs, as their hashes and first words."""
+def _passages(texts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """The passages around the given runs, as their hashes and first words, but for those in lines that go."""
     for batch in texts:
         found = []
-        for text, shared in zip(*batch):
-            words = word_hashes(text)[0]
+        for text, shared, lines in zip(*batch):
+            words, starts, _ = word_hashes(text)
             runs, at = chosen_runs(words)
             around = np.zeros(len(words) + 1, "int64")
             at = at[np.isin(runs.view("int64"), shared)]
             np.add.at(around, np.maximum(at - (PASSAGE_WORDS - RUN_WORDS), 0), 1)
             np.add.at(around, at + 1, -1)
             passages = run_hashes(words, PASSAGE_WORDS).view("int64")
-            starts = np.flatnonzero(np.cumsum(around)[: len(passages)])
-            found.append([{"passage": p, "word": w} for p, w in zip(passages[starts].tolist(), starts.tolist())])
+            whole = np.cumsum(around)[: len(passages)] > 0
+            if lines is not None:
+                cuts = _line_words(text, starts)
+                for line in lines:
+                    if cuts[line] < cuts[line + 1]:
+                        whole[max(0, cuts[line] - PASSAGE_WORDS + 1) : cuts[line + 1]] = False
+            at = np.flatnonzero(whole)
+            found.append([{"passage": p, "word": w} for p, w in zip(passages[at].tolist(), at.tolist())])
         yield pd.Series(found, dtype=object)
 
 
-def recurring_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, passages): for each document, the first words of passages that one with a lesser key has."""
+def recurring_passages(docs: DataFrame, lines: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, passages): for each document, the first words of passages that one with a lesser key has.
+
+    ``lines`` (key, lines) are the lines that go: a passage in them is not there to stay for others.
+    """
     own = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    runs = own.select("key", F.explode(F.pandas_udf(_chosen, "array<bigint>")("text")).alias("run")).checkpoint()
+    runs = stored(own.select("key", F.explode(F.pandas_udf(_chosen, "array<bigint>")("text")).alias("run")), "lines")
     shared = runs.groupBy("run").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least != most").select("run")
     shared = runs.join(shared, "run").groupBy("key").agg(F.collect_set("run").alias("runs"))
-    around = F.pandas_udf(_passages, "array<struct<passage:bigint,word:int>>")("text", "runs")
-    passages = own.join(shared, "key").select("key", F.explode(around).alias("p")).select("key", "p.*").checkpoint()
+    shared = stored(shared.join(lines.withColumnRenamed(key, "key"), "key", "left"), "lines")
+    around = F.pandas_udf(_passages, "array<struct<passage:bigint,word:int>>")("text", "runs", "lines")
+    passages = stored(own.join(shared, "key").select("key", F.explode(around).alias("p")).select("key", "p.*"), "lines")
     first = passages.groupBy("passage").agg(F.min("key").alias("owner"), F.max("key").alias("most")).where("owner != most")
-    repeated = passages.join(first.select("passage", "owner"), "passage").where("key != owner")
+    first = stored(first.select("passage", "owner"), "lines")
+    repeated = passages.join(first, "passage").where("key != owner")
     return repeated.groupBy("key").agg(F.collect_set("word").alias("passages")).withColumnRenamed("key", key)
 
 
-def without_passages(text: str, first_words: np.ndarray) -> tuple[str, int]:
-    """The text without the passages that start at the given words, and how many lines that touched.
+def without(text: str, lines: Collection[int], first_words: np.ndarray) -> tuple[str, int]:
+    """The text without the given lines and the passages that start at the given words, and how
+    many lines went or lost a passage.
 
     A line goes with its last word.
     """
@@ -212,10 +245,12 @@ def without_passages(text: str, first_words: np.ndarray) -> tuple[str, int]:
     np.add.at(gone, np.minimum(first_words + PASSAGE_WORDS, len(starts)), -1)
     gone = np.cumsum(gone)[:-1] > 0
     raw, kept, touched, at, word = text.encode("utf-8", "replace"), [], 0, 0, 0
-    for line in raw.split(b"\n"):
+    for number, line in enumerate(raw.split(b"\n")):
         end = at + len(line)
         last = int(np.searchsorted(starts, end))
-        if gone[word:last].any():
+        if number in lines:
+            touched += 1
+        elif gone[word:last].any():
             touched += 1
             edge = np.diff(np.concatenate([[0], gone[word:last], [0]]))
             left, since = [], at
@@ -230,9 +265,14 @@ def without_passages(text: str, first_words: np.ndarray) -> tuple[str, int]:
     return b"\n".join(kept).decode("utf-8", "replace"), touched
 
 
-def _without(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+def _without(texts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    none = np.empty(0, "int64")
     for batch in texts:
-        yield pd.DataFrame([(t, 0) if p is None else without_passages(t, p) for t, p in zip(*batch)], columns=["text", "touched"])
+        rows = [
+            (None, 0) if text is None else without(text, frozenset(none if lines is None else lines.tolist()), none if passages is None else passages)
+            for text, lines, passages in zip(*batch)
+        ]
+        yield pd.DataFrame(rows, columns=["text", "touched"])
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, str]:
@@ -242,20 +282,16 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     All rows and columns stay, in particular null texts and rows whose every line was dropped:
     their text is then empty.
     """
-    dropped, own = free_name(docs, "n_dropped"), free_name(docs, "recurring_key")
-    found = recurring_lines(docs, key, text).select(F.col(key).alias(own), F.col("lines").alias(dropped))
-    lines = F.split(text, "\n")
-    rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-    cleaned = F.when(F.col(dropped).isNull(), F.col(text)).otherwise(F.array_join(F.transform(rest, lambda i: F.get(F.col(f"{own}_lines"), i)), "\n"))
-    joined = docs.join(found, docs[key] == found[own], "left").withColumn(f"{own}_lines", F.when(F.col(dropped).isNotNull(), lines))
-    columns = [cleaned.alias(c) if c == text else F.col(c) for c in docs.columns]
-    single = joined.select(*columns, F.coalesce(F.size(F.col(dropped)), F.lit(0)).cast("long").alias(dropped)).checkpoint()
-
-    passages = recurring_passages(single, key, text).select(F.col(key).alias(own), F.col("passages").alias(f"{own}_passages"))
-    left = F.pandas_udf(_without, "text string, touched long")(text, f"{own}_passages")
-    joined = single.join(passages, single[key] == passages[own], "left").withColumn(own, left)
-    columns = [F.col(own)["text"].alias(c) if c == text else F.col(c) for c in docs.columns]
-    return joined.select(*columns, (F.col(dropped) + F.col(own)["touched"]).alias(dropped)), dropped
+    dropped, own = free_name(docs, "n_dropped"), free_name(docs, "recurring")
+    lines = stored(recurring_lines(docs, key, text), "lines")
+    places = lines.join(recurring_passages(docs, lines, key, text), key, "full")
+    places = stored(places.select(F.struct(F.col(key).alias("key"), "lines", "passages").alias(own)), "lines")
+    joined = docs.join(places, docs[key] == places[own]["key"], "left")
+    # Texts that stay as they are do not leave the JVM.
+    touched = F.when(F.col(own).isNotNull(), F.col(text))
+    joined = joined.withColumn(own, F.pandas_udf(_without, "text string, touched long")(touched, f"{own}.lines", f"{own}.passages"))
+    columns = [F.coalesce(F.col(own)["text"], F.col(text)).alias(c) if c == text else F.col(c) for c in docs.columns]
+    return joined.select(*columns, F.col(own)["touched"].alias(dropped)), dropped
 
 
 def line_report(spark: SparkSession, root: str) -> DataFrame:
