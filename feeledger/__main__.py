@@ -15,9 +15,9 @@ import datetime as dt
 import inspect
 import sys
 
-from feeledger.plans import branch_books, bucketed, business_day, catalogue, closings, jobs, period_figures, streams
+from feeledger.plans import book_import, branch_books, bucketed, business_day, catalogue, closings, jobs, period_figures, streams
 
-MODULES = (catalogue, jobs, streams, business_day, branch_books, closings, bucketed, period_figures)
+MODULES = (catalogue, jobs, streams, business_day, branch_books, closings, bucketed, period_figures, book_import)
 SKIP = {"Tables", "DataFrame", "SparkSession", "StructType"}
 
 

@@ -215,40 +215,35 @@ def _sales_rules() -> list[tuple[str, str, Column]]:
     ]
 
 
-def column_violations(
-    branches: DataFrame, sales: DataFrame, users: DataFrame, payments: DataFrame, sale_batch: DataFrame
-) -> DataFrame:
-    """Breaks of the declared column rules: not null, text length, decimal range, allowed values.
+def column_rules(table: str) -> list[tuple[str, str, Column]]:
+    """The declared column rules of a table, as ``(column, rule, broken)``.
 
     Lengths count Unicode characters.  A null breaks only a not-null rule.
     """
+    return {
+        "branches": lambda: [
+            _not_null("branch_name"),
+            _not_null("branch_admin_name"),
+            _too_long("branch_name"),
+            _too_long("branch_admin_name"),
+        ],
+        "users": lambda: [_too_long("username"), _too_long("email"), _enum("role", canonical_role("role"))],
+        "customer_sales": _sales_rules,
+        "payment_splits": lambda: [_too_long("payment_method"), _out_of_range("amount_paid")],
+        "sale_batch": _sales_rules,
+    }[table]()
+
+
+def column_violations(
+    branches: DataFrame, sales: DataFrame, users: DataFrame, payments: DataFrame, sale_batch: DataFrame
+) -> DataFrame:
+    """Breaks of the declared column rules: not null, text length, decimal range, allowed values."""
     return (
-        rule_breaks(
-            branches,
-            "branches",
-            "branch_id",
-            [
-                _not_null("branch_name"),
-                _not_null("branch_admin_name"),
-                _too_long("branch_name"),
-                _too_long("branch_admin_name"),
-            ],
-        )
-        .unionByName(rule_breaks(sales, "customer_sales", "sale_id", _sales_rules()))
-        .unionByName(
-            rule_breaks(
-                users,
-                "users",
-                "user_id",
-                [_too_long("username"), _too_long("email"), _enum("role", canonical_role("role"))],
-            )
-        )
-        .unionByName(
-            rule_breaks(
-                payments, "payment_splits", "payment_id", [_too_long("payment_method"), _out_of_range("amount_paid")]
-            )
-        )
-        .unionByName(rule_breaks(sale_batch, "sale_batch", "row_no", _sales_rules()))
+        rule_breaks(branches, "branches", "branch_id", column_rules("branches"))
+        .unionByName(rule_breaks(sales, "customer_sales", "sale_id", column_rules("customer_sales")))
+        .unionByName(rule_breaks(users, "users", "user_id", column_rules("users")))
+        .unionByName(rule_breaks(payments, "payment_splits", "payment_id", column_rules("payment_splits")))
+        .unionByName(rule_breaks(sale_batch, "sale_batch", "row_no", column_rules("sale_batch")))
     )
 
 
