@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from feeledger.functions.money import zero_if_null
 from feeledger.schema import TOTAL
 
 FORECAST_MONTHS = 12
+#: A sale is asked whether it pays within so many days, and so many earlier days tell how such sales paid.
+SOON_DAYS, EARLIER_DAYS = 90, 4
+#: From this many payments on, sales count as alike; and so many sales weigh as much as those less alike.
+MANY_PAYMENTS, FEW_ALIKE = 6, 20
 
 
 def _month(date: str) -> Column:
@@ -109,3 +114,72 @@ def collections_forecast(sales: DataFrame, payments: DataFrame, last_day: dt.dat
     return months.join(total, "ahead", "left").select(
         F.add_months(closed, F.col("ahead") + 1).alias("month"), F.coalesce("amount", F.lit(0.0)).alias("expected_amount")
     )
+
+
+def _standing(days: Sequence[dt.date]) -> list[Column]:
+    """What a sale's payments say on each of ``days``, and whether one followed soon."""
+    columns = []
+    for i, day in enumerate(days):
+        so_far = F.col("payment_date") <= F.lit(day)
+        soon = F.col("payment_date").between(F.lit(day + dt.timedelta(1)), F.lit(day + dt.timedelta(SOON_DAYS)))
+        columns += [
+            F.sum(F.when(so_far, F.col("amount_paid"))).alias(f"received_{i}"),
+            F.count_if(so_far).alias(f"payments_{i}"),
+            F.max(F.when(so_far, F.col("payment_date"))).alias(f"last_{i}"),
+            F.max((F.col("amount_paid") > 0) & soon).alias(f"paid_{i}"),
+        ]
+    return columns
+
+
+def owing_on(sales: DataFrame, payments: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """One row per day and sale that owes on it: (day, sale_id, pending_as_of, idle, payments, paid).
+
+    ``idle`` and ``payments`` are levels of the days since the last payment, or the joining date
+    if none, and of the number of payments.  ``paid`` tells whether a payment came within 90 days.
+    """
+    known = payments.where(F.col("payment_date") <= F.lit(max(days) + dt.timedelta(SOON_DAYS)))
+    stood = known.groupBy("sale_id").agg(*_standing(days))
+    each = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(day).alias("day"), *[F.col(f"{c}_{i}").alias(c) for c in ("received", "payments", "last", "paid")])
+                for i, day in enumerate(days)
+            ]
+        )
+    )
+    rows = sales.select("sale_id", "date", "gross_sales").join(stood, "sale_id", "left").select("sale_id", "date", "gross_sales", each.alias("s"))
+    pending = (F.col("gross_sales") - zero_if_null("s.received")).cast(TOTAL)
+    idle = F.date_diff("s.day", F.coalesce("s.last", "date"))
+    rows = rows.where((F.col("date") <= F.col("s.day")) & (pending > 0))
+    return rows.select(
+        "s.day",
+        "sale_id",
+        pending.alias("pending_as_of"),
+        # Levels widen with time: two or three days at first, two months after a year.
+        F.floor(6 * F.log1p(idle / 15)).alias("idle"),
+        F.least(F.coalesce("s.payments", F.lit(0)), F.lit(MANY_PAYMENTS)).alias("payments"),
+        F.coalesce("s.paid", F.lit(False)).alias("paid"),
+    )
+
+
+def payment_chances(sales: DataFrame, payments: DataFrame, day: dt.date) -> DataFrame:
+    """How likely each sale that owes on ``day`` is to pay within 90 days.
+
+    Sales are compared with those that stood alike, by the time since their last payment and the
+    number of payments, on four earlier days whose following 90 days are over by ``day``.  Where few
+    stood alike, the share of all with the same idle time counts more, and then that of all sales.
+    Payments after ``day`` or without a date play no part.
+    """
+    earlier = [day - dt.timedelta(SOON_DAYS * i) for i in range(1, EARLIER_DAYS + 1)]
+    past = owing_on(sales, payments, earlier)
+    now = owing_on(sales, payments.where(F.col("payment_date") <= F.lit(day)), [day])
+    # One row per pair of levels, a few hundred at most; those of today count for nothing here.
+    levels = past.groupBy("idle", "payments").agg(F.count("*").alias("n"), F.count_if("paid").alias("paid"))
+    levels = levels.unionByName(now.select("idle", "payments", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("paid")).distinct())
+    levels = levels.groupBy("idle", "payments").agg(F.sum("n").alias("n"), F.sum("paid").alias("paid"))
+    total = levels.agg(((F.sum("paid") + 1) / (F.sum("n") + 2)).alias("share")).scalar()
+    alike = Window.partitionBy("idle")
+    share = (F.sum("paid").over(alike) + FEW_ALIKE * total) / (F.sum("n").over(alike) + FEW_ALIKE)
+    levels = levels.withColumn("share", share)
+    levels = levels.select("idle", "payments", ((F.col("paid") + FEW_ALIKE * F.col("share")) / (F.col("n") + FEW_ALIKE)).alias("chance"))
+    return now.join(levels, ["idle", "payments"]).select("sale_id", "pending_as_of", "chance")

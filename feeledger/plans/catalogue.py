@@ -438,6 +438,12 @@ def collections_forecast(spark: SparkSession, root: str, last_day: dt.date = DEF
     return outlook.collections_forecast(t.sales, t.payments, last_day)
 
 
+def payment_chances(spark: SparkSession, root: str, day: dt.date = dt.date(2027, 9, 30)) -> DataFrame:
+    """How likely each sale that owes on ``day`` is to pay within 90 days."""
+    t = Tables(spark, root)
+    return outlook.payment_chances(t.sales, t.payments, day)
+
+
 def access_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Branches no Admin covers, users who see nothing, and Admins of unknown branches."""
     t = Tables(spark, root)

@@ -12,6 +12,7 @@ from tests.sqlcheck import difference
 
 
 def write_books(spark, root):
+    # Accounts, students and mobile numbers are made up for the test.
     day = D(2025, 1, 1)
     sale = lambda i, branch, mobile, status="open": (i, branch, day, f"Student {i}", mobile, "AI", money(100), status)
     rows = {
