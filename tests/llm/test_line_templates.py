@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from feeledger.llm.line_templates import AGREE_PERCENT, drop_recurring_lines
+from feeledger.llm.line_templates import AGREE_PERCENT, PASSAGE_WORDS, drop_recurring_lines
 
 NOTICE = "Copyright {} by the authors of this page"
 PASSAGE = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
@@ -83,3 +83,29 @@ def test_no_text_is_lost_in_between(spark):
     gone = {texts[k] for k, t in cleaned.items() if not t}
     assert gone and all(t in (texts[k], "") for k, t in cleaned.items())
     assert all(any(100 * len(set(t.split()) & s) >= AGREE_PERCENT * 12 for s in stay) for t in gone)
+
+
+def test_passages_against_every_window(spark):
+    # Made-up words: each document mixes its own with stretches of 45 to 70 words that others share.
+    r = random.Random(5)
+    shared = [[f"s{chr(97 + i)}{chr(97 + j // 26)}{chr(97 + j % 26)}" for j in range(90)] for i in range(6)]
+    texts = {}
+    for key in r.sample(range(10_000), 40):
+        words = []
+        for stretch in r.sample(shared, 2):
+            start, length = r.randrange(20), r.randint(45, 70)
+            own = [f"o{key}x{len(words) + i}".translate(str.maketrans("0123456789", "ghijklmnpq")) for i in range(r.randint(80, 120))]
+            words += own + stretch[start : start + length]
+        texts[key] = " ".join(words)
+
+    first: dict[tuple[str, ...], int] = {}
+    expected = {}
+    for key in sorted(texts):
+        words = texts[key].split()
+        gone = set()
+        for i in range(len(words) - PASSAGE_WORDS + 1):
+            if first.setdefault(tuple(words[i : i + PASSAGE_WORDS]), key) != key:
+                gone.update(range(i, i + PASSAGE_WORDS))
+        expected[key] = [w for i, w in enumerate(words) if i not in gone]
+    assert any(len(expected[k]) < len(texts[k].split()) for k in texts)
+    assert {k: t.split() for k, t in cleaned_texts(spark, texts).items()} == expected
