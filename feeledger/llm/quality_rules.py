@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.llm.columns import WHITE_SPACE, count_of, free_name, words
+from feeledger.llm.columns import WHITE_SPACE, count_of, free_name, stored, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -119,8 +119,8 @@ def thresholds(measured: DataFrame, name: str, lang: str = "lang", source: str =
             *(F.kll_sketch_agg_double(F.when(usable, v)).alias(k) for k, v in _shares(F.col(name)).items()),
         )
     )
-    # The sketches are a few kilobytes per group; fixing them keeps the documents from being
-    # measured again for the merge by language.
+    # The sketches are a few kilobytes per group; fixing them keeps the counts from being read
+    # again for the merge by language.
     sketched = sketched.checkpoint()
     by_lang = sketched.groupBy("lang").agg(*(F.kll_merge_agg_double(k).alias(f"lang_{k}") for k in SHARES))
     weight = F.col("n") / (F.col("n") + EVEN_GROUP)
@@ -149,7 +149,12 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     base rules) keeps nothing.  An empty table gives an empty result.
     """
     name = free_name(docs, "quality")
-    measured = measure(docs, name, text)
+    # Counting is most of the work, and the thresholds need all counts before the first verdict.
+    return verdicts(stored(measure(docs, name, text), "quality"), name, lang, source), name
+
+
+def verdicts(measured: DataFrame, name: str, lang: str = "lang", source: str = "source") -> DataFrame:
+    """``measured`` with base_failed and kept added to its struct column ``name`` of counts."""
     limits = thresholds(measured, name, lang, source).select(
         F.col("lang").alias(f"{name}_lang"), F.col("source").alias(f"{name}_source"), F.col("limits").alias(f"{name}_limits")
     )
@@ -163,11 +168,13 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
         usual = usual & (value <= F.col(f"{name}_limits")[share])
     failed = base_failed(F.col(name))
     verdict = F.col(name).withField("base_failed", failed).withField("kept", ~failed & F.coalesce(usual, F.lit(False)))
-    return joined.withColumn(name, verdict).select(*docs.columns, name), name
+    return joined.withColumn(name, verdict).select(*measured.columns)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The counts and the verdict for every document."""
-    judged, q = judge(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang", "source"))
+    q = "quality"
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang", "source")
+    judged = verdicts(stored(measure(docs, q).drop("text"), q), q)
     wanted = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select("doc_id", *(F.col(q)[c].alias(c) for c in wanted))
