@@ -1,7 +1,8 @@
 """Dated versions of the ledger, one for each day that payments arrived.
 
-The opening version covers the stored payments.  Every arrival day of the feed adds one, made from the
-version before it and the day's own sums, which are small enough to leave the ledger unshuffled.
+The opening version covers the stored payments and holds every sale.  Every arrival day of the feed adds
+a version, made from the one before it, that holds only the sales paid on that day.  A day's ledger is the
+opening one with the newest balance that each sale has by then, so days cost what was paid on them.
 Versions are numbered by their date, never change, and are resumed after the last complete one.
 What arrives later belongs to a later day, so a closed day stays closed.
 """
@@ -12,17 +13,26 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from feeledger.functions.money import to_money
 from feeledger.operators import balances
-from feeledger.operators.keys import without_stored
-from feeledger.schema import LEDGER, LEDGER_COLUMNS, TOTAL
-from feeledger.sources.store import completed, cut_lineage, fresh_dir, read_version, version_path, write_version
+from feeledger.operators.keys import stored_matches, without_stored
+from feeledger.schema import LEDGER, LEDGER_COLUMNS, MONEY, TOTAL
+from feeledger.sources.store import completed_versions, fresh_dir, read_version, version_path, write_version
 from feeledger.sources.tables import Tables
 
 OPENING, _FIRST_DAY = 0, dt.date(1970, 1, 1)
-DATED_LEDGER = StructType([*LEDGER.fields, StructField("v", IntegerType())])
+#: A sale paid on a day: its balances at the close, and ``paid``, by which they changed.
+CHANGES = StructType(
+    [
+        StructField("sale_id", LongType()),
+        StructField("branch_id", LongType()),
+        StructField("received_amount", MONEY),
+        StructField("pending_amount", MONEY),
+        StructField("paid", TOTAL),
+    ]
+)
 
 
 def version_of(day: dt.date) -> int:
@@ -39,9 +49,39 @@ def arrival_days(feed: DataFrame) -> list[dt.date]:
     return [r.day for r in feed.select(F.to_date("arrived_at").alias("day")).distinct().orderBy("day").collect()]
 
 
-def _with_paid(ledger: DataFrame, paid: DataFrame) -> DataFrame:
-    received = to_money(F.col("received_amount") + F.coalesce("paid", F.lit(0)), "received_amount")
-    return balances.with_pending_amount(ledger.join(paid, "sale_id", "left").withColumn("received_amount", received)).select(*LEDGER_COLUMNS)
+def _changes_dir(store_dir: str) -> str:
+    return f"{store_dir.rstrip('/')}/changes"
+
+
+def _changes(spark: SparkSession, store_dir: str, versions: list[int]) -> DataFrame:
+    """The changes of the given days, with their version ``v``."""
+    schema, folder = StructType([*CHANGES.fields, StructField("v", IntegerType())]), _changes_dir(store_dir)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*[version_path(folder, v) for v in versions])
+
+
+def _newest(changes: DataFrame) -> DataFrame:
+    """(sale_id, newest): what each sale had received after its last change."""
+    return changes.groupBy("sale_id").agg(F.max_by("received_amount", "v").alias("newest"))
+
+
+def _arrived(sales: DataFrame, payments: DataFrame, feed: DataFrame, opening: DataFrame) -> DataFrame:
+    """What known sales got on each arrival day, beside their opening balance, stored by day."""
+    opened = opening.select("sale_id", "branch_id", "gross_sales", F.col("received_amount").alias("opened"))
+    paid = arrived_sums(feed, payments).where("paid != 0").join(opened, "sale_id")
+    paid.hint("rebalance", F.col("arrival_day")).write.partitionBy("arrival_day").parquet(folder := fresh_dir(sales.sparkSession, "arrived"))
+    return sales.sparkSession.read.schema(paid.schema).parquet(folder)
+
+
+def _close_day(arrived: DataFrame, store_dir: str, version: int) -> None:
+    """Write the balances of the sales paid on a day, worked out from the versions before it."""
+    spark = arrived.sparkSession
+    earlier = [v for v in completed_versions(spark, _changes_dir(store_dir)) if v < version]
+    before = _newest(stored_matches(_changes(spark, store_dir, earlier), arrived, "sale_id"))
+    received = to_money(F.coalesce("newest", "opened") + F.col("paid"), "received_amount")
+    rows = arrived.join(before, "sale_id", "left").withColumn("received_amount", received)
+    write_version(balances.with_pending_amount(rows).select(*CHANGES.fieldNames()), _changes_dir(store_dir), version)
 
 
 def close_days(sales: DataFrame, payments: DataFrame, feed: DataFrame, store_dir: str) -> DataFrame:
@@ -52,25 +92,42 @@ def close_days(sales: DataFrame, payments: DataFrame, feed: DataFrame, store_dir
     """
     spark = sales.sparkSession
     write_version(balances.build_ledger(sales, payments), store_dir, OPENING)
-    days, before = arrival_days(feed), OPENING
-    sums = cut_lineage(arrived_sums(feed, payments))
-    for day in days:
-        if not completed(spark, version_path(store_dir, version_of(day))):
-            paid = sums.where(F.col("arrival_day") == F.lit(day)).select("sale_id", "paid")
-            write_version(_with_paid(read_version(spark, store_dir, before, LEDGER), paid), store_dir, version_of(day))
-        before = version_of(day)
+    opening = read_version(spark, store_dir, OPENING, LEDGER)
+    days = arrival_days(feed)
     if not days:
         return spark.createDataFrame([], "arrival_day date, branch_id long, received_total decimal(22,2), pending_total decimal(22,2)")
-    closed = [version_path(store_dir, version_of(day)) for day in days]
-    ledgers = spark.read.schema(DATED_LEDGER).option("basePath", store_dir).parquet(*closed)
-    return ledgers.groupBy(F.date_add(F.lit(_FIRST_DAY), F.col("v")).alias("arrival_day"), "branch_id").agg(
-        F.sum("received_amount").cast(TOTAL).alias("received_total"), F.sum("pending_amount").cast(TOTAL).alias("pending_total")
+    closed = completed_versions(spark, _changes_dir(store_dir))
+    if to_close := [day for day in days if version_of(day) not in closed]:
+        arrived = _arrived(sales, payments, feed, opening)
+        for day in to_close:
+            _close_day(arrived.where(F.col("arrival_day") == F.lit(day)), store_dir, version_of(day))
+    return _branch_totals(opening, _changes(spark, store_dir, [version_of(day) for day in days]), days)
+
+
+def _branch_totals(opening: DataFrame, changes: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Each branch's balances at the close of every day: the opening ones and all changes up to it."""
+    opened = opening.groupBy("branch_id").agg(F.sum("received_amount").alias("received"), F.sum("pending_amount").alias("pending"))
+    daily = changes.groupBy(F.date_add(F.lit(_FIRST_DAY), F.col("v")).alias("day"), F.col("branch_id").alias("branch")).agg(
+        F.sum("paid").alias("paid"), F.sum(F.when(F.col("pending_amount").isNotNull(), F.col("paid"))).alias("settled")
+    )
+    every = opened.withColumn("arrival_day", F.explode(F.lit(days)))
+    every = every.join(daily, (F.col("arrival_day") == F.col("day")) & F.col("branch_id").eqNullSafe(F.col("branch")), "left")
+    so_far = Window.partitionBy("branch_id").orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, 0)
+    return every.select(
+        "arrival_day",
+        "branch_id",
+        (F.col("received") + F.sum(F.coalesce("paid", F.lit(0))).over(so_far)).cast(TOTAL).alias("received_total"),
+        (F.col("pending") - F.sum(F.coalesce("settled", F.lit(0))).over(so_far)).cast(TOTAL).alias("pending_total"),
     )
 
 
 def ledger_on(spark: SparkSession, store_dir: str, day: dt.date) -> DataFrame:
     """The ledger at the close of an arrival day."""
-    return read_version(spark, store_dir, version_of(day), LEDGER)
+    version = version_of(day)
+    earlier = [v for v in completed_versions(spark, _changes_dir(store_dir)) if v < version]
+    newest = _newest(_changes(spark, store_dir, [*earlier, version]))
+    rows = read_version(spark, store_dir, OPENING, LEDGER).join(newest, "sale_id", "left")
+    return balances.with_pending_amount(rows.withColumn("received_amount", F.coalesce("newest", "received_amount"))).select(*LEDGER_COLUMNS)
 
 
 def daily_branch_closing(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:

@@ -90,10 +90,15 @@ def completed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def completed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the completed versions of a versioned table, in ascending order."""
+    markers = _matching(spark, f"{table_dir.rstrip('/')}/v=*/_SUCCESS")
+    return sorted(_number(m.rpartition("/")[0]) for m in markers)
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     """Number of the newest completed version of a versioned table, or None when there is none."""
-    markers = _matching(spark, f"{table_dir.rstrip('/')}/v=*/_SUCCESS")
-    return max((_number(m.rpartition("/")[0]) for m in markers), default=None)
+    return max(completed_versions(spark, table_dir), default=None)
 
 
 def _matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -109,6 +114,7 @@ def _number(version_folder: str) -> int:
 __all__ = [
     "cut_lineage",
     "completed",
+    "completed_versions",
     "exists",
     "latest_version",
     "fresh_dir",

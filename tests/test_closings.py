@@ -39,6 +39,28 @@ def test_closing_resumed_between_days(spark, data_dir, scratch, monkeypatch):
         assert sorted(closings.balances_on(history, day).collect()) == sorted(stored.collect())
 
 
+def test_a_day_stores_only_the_sales_paid_on_it(spark, edge, scratch):
+    day = lambda n: dt.datetime(2028, 1, n, 9)
+    sales = edge.sales.select("sale_id", "branch_id", "gross_sales").orderBy("sale_id").collect()
+    first, no_gross = sales[0], next(s for s in sales if s.gross_sales is None)
+    rows = [
+        (101, first.sale_id, None, money(70), None, day(3)),
+        (102, no_gross.sale_id, None, money(5), None, day(4)),
+        (103, first.sale_id, None, money(30), None, day(6)),
+    ]
+    closed = closings.close_days(edge.sales, edge.payments, spark.createDataFrame(rows, PAYMENT_FEED), scratch)
+    stored = {(r.v, r.sale_id, r.paid) for r in spark.read.parquet(f"{scratch}/changes").collect()}
+    version = lambda n: closings.version_of(dt.date(2028, 1, n))
+    assert stored == {(version(3), first.sale_id, money(70)), (version(4), no_gross.sale_id, money(5)), (version(6), first.sale_id, money(30))}
+    got = {tuple(r) for r in closed.collect()}
+    expected = set()
+    for n in (3, 4, 6):
+        ledger = closings.ledger_on(spark, scratch, dt.date(2028, 1, n))
+        assert ledger.count() == len(sales)
+        expected |= {(dt.date(2028, 1, n), *r) for r in ledger.groupBy("branch_id").agg({"received_amount": "sum", "pending_amount": "sum"}).select("branch_id", "sum(received_amount)", "sum(pending_amount)").collect()}
+    assert got == expected
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_history_matches_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
