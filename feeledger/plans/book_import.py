@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feeledger.operators import quality
 from feeledger.schema import TABLE_SCHEMAS
-from feeledger.sources.store import cut_lineage, fresh_dir
+from feeledger.sources.store import cut_lineage, fresh_dir, stored
 from feeledger.sources.tables import load_table, read_parquet, table_path
 
 #: Each table with its reference to an earlier one and its unique column, in the order of admission.
@@ -58,18 +58,24 @@ def _refuse_unknown(rows: DataFrame, ref: str, parents: DataFrame) -> DataFrame:
     """Sound rows whose non-null ``ref`` names no parent get their reason.
 
     Distinct references are looked up, so a parent with very many children costs one row per task.
+    The unknown ones are stored before they meet the rows: while they are few, no row is shuffled or sorted.
     """
     refs = rows.select(ref).where(F.col(ref).isNotNull()).distinct()
-    missing = refs.join(parents.select(F.col(parents.columns[0]).alias(ref)), ref, "left_anti").select(F.col(ref).alias("missing"))
+    missing = refs.join(parents.select(F.col(parents.columns[0]).alias(ref)), ref, "left_anti")
+    missing = stored(missing.select(F.col(ref).alias("missing")), "unknown-parents")
     reason = F.coalesce("reason", F.when(F.col("missing").isNotNull(), F.lit("unknown_parent")))
     return rows.join(missing, rows[ref] == missing["missing"], "left").withColumn("reason", reason).drop("missing")
 
 
 def _refuse_repeated(rows: DataFrame, value: Column) -> DataFrame:
-    """Sound rows whose non-null ``value`` a sound row with a lower key has get their reason."""
+    """Sound rows whose non-null ``value`` a sound row with a lower key has get their reason.
+
+    Repeated values are stored first, for the same reason as unknown references.
+    """
     key = rows.columns[0]
     sound = rows.where("reason is null").select(value.alias("repeated"), F.col(key).alias("first")).where("repeated is not null")
     repeated = sound.groupBy("repeated").agg(F.min("first").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    repeated = stored(repeated, "repeated-values")
     reason = F.coalesce("reason", F.when(F.col(key) > F.col("first"), F.lit("duplicate")))
     return rows.join(repeated, value == F.col("repeated"), "left").withColumn("reason", reason).drop("repeated", "first")
 

@@ -46,6 +46,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder and read back, so that the plans that use it know how small it is."""
+    df.write.parquet(folder := fresh_dir(df.sparkSession, job))
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def version_path(table_dir: str, version: int) -> str:
     return f"{table_dir.rstrip('/')}/v={version}"
 
@@ -121,6 +127,7 @@ __all__ = [
     "read_latest",
     "read_version",
     "shared_dir",
+    "stored",
     "version_path",
     "write_next_version",
     "write_version",

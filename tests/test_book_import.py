@@ -9,6 +9,7 @@ from feeledger.schema import BRANCHES, PAYMENTS, SALES, TABLE_SCHEMAS, USERS
 from feeledger.sources.tables import load_table
 from tests.conftest import D, money
 from tests.sqlcheck import difference
+from tests.test_plans import plan
 
 
 def write_books(spark, root):
@@ -60,6 +61,17 @@ def test_refuses_with_the_first_reason(spark, scratch):
     assert book_import.import_books(spark, f"{scratch}/new/clean").collect() == []
 
 
+def test_few_unknown_references_sort_no_rows(spark, data_dir):
+    payments, sales = (load_table(spark, f"{data_dir}/sf0.01", t) for t in ("payment_splits", "customer_sales"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # the tables are small, and count as large here
+    try:
+        text = plan(book_import.judge(payments, "payment_splits", {"customer_sales": sales}))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
