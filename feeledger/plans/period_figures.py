@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feeledger.operators.parts import parts_for
 from feeledger.schema import DEFAULT_END, DEFAULT_START, TOTAL
 from feeledger.sources.store import fresh_dir
 from feeledger.sources.tables import Tables
@@ -25,9 +26,14 @@ def summarise_days(payments: DataFrame, sales: DataFrame) -> DataFrame:
     """(branch_id, day, payments_count, received_total, sales, amounts) over payments of known sales.
 
     Payments without an amount or a date are left out; sales without a branch are one group.
+
+    Payments are not sorted by sale but pass by the hashed sales, so a sale with a tenth of all payments
+    fills no task's memory.  They are then dealt by branch and day, to more tasks the more there are.
     """
-    dated = payments.where("amount_paid is not null and payment_date is not null").join(sales.select("sale_id", "branch_id"), "sale_id")
-    return dated.groupBy("branch_id", F.col("payment_date").alias("day")).agg(
+    dated = payments.where("amount_paid is not null and payment_date is not null")
+    dated = dated.join(sales.select("sale_id", "branch_id").hint("shuffle_hash"), "sale_id")
+    dated = dated.select("branch_id", F.col("payment_date").alias("day"), "sale_id", "amount_paid")
+    return dated.repartition(parts_for(payments), "branch_id", "day").groupBy("branch_id", "day").agg(
         F.count(F.lit(1)).alias("payments_count"),
         F.sum("amount_paid").cast(TOTAL).alias("received_total"),
         F.hll_sketch_agg("sale_id", F.lit(SALE_BITS)).alias("sales"),

@@ -9,6 +9,7 @@ from collections import defaultdict
 
 from feeledger.plans import period_figures as pf
 from feeledger.sources.tables import Tables
+from tests.test_plans import plan
 
 
 def check(row, paid):
@@ -55,3 +56,9 @@ def test_every_period_of_months(spark, data_dir, scratch):
 
 def test_no_payments(edge):
     assert pf.figures_by_months(pf.summarise_days(edge.payments.limit(0), edge.sales)).collect() == []
+
+
+def test_payments_are_not_sorted_by_sale(edge):
+    # Otherwise one task would hold all payments of the sale that has most of them.
+    text = plan(pf.summarise_days(edge.payments, edge.sales))
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text and "REPARTITION_BY_NUM" in text
