@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.functions.money import zero_if_null
+from feeledger.operators.parts import parts_for
 from feeledger.schema import TOTAL
+from feeledger.sources.store import cut_lineage
 
 FORECAST_MONTHS = 12
 #: A sale is asked whether it pays within so many days, and so many earlier days tell how such sales paid.
@@ -116,29 +118,41 @@ def collections_forecast(sales: DataFrame, payments: DataFrame, last_day: dt.dat
     )
 
 
-def _standing(days: Sequence[dt.date]) -> list[Column]:
-    """What a sale's payments say on each of ``days``, and whether one followed soon."""
+def _standing(days: Sequence[dt.date], cuts: Sequence[dt.date]) -> list[Column]:
+    """What a sale's payments say on each of ``days``, and whether one followed soon, from its sums between ``cuts``."""
     columns = []
     for i, day in enumerate(days):
-        so_far = F.col("payment_date") <= F.lit(day)
-        soon = F.col("payment_date").between(F.lit(day + dt.timedelta(1)), F.lit(day + dt.timedelta(SOON_DAYS)))
+        so_far = F.col("slot") <= cuts.index(day)
+        soon = F.col("slot").between(cuts.index(day) + 1, cuts.index(day + dt.timedelta(SOON_DAYS)))
         columns += [
-            F.sum(F.when(so_far, F.col("amount_paid"))).alias(f"received_{i}"),
-            F.count_if(so_far).alias(f"payments_{i}"),
-            F.max(F.when(so_far, F.col("payment_date"))).alias(f"last_{i}"),
-            F.max((F.col("amount_paid") > 0) & soon).alias(f"paid_{i}"),
+            F.sum(F.when(so_far, F.col("received"))).cast(TOTAL).alias(f"received_{i}"),
+            F.sum(F.when(so_far, F.col("payments"))).alias(f"payments_{i}"),
+            F.max(F.when(so_far, F.col("last"))).alias(f"last_{i}"),
+            F.max(F.col("paid") & soon).alias(f"paid_{i}"),
         ]
     return columns
 
 
-def owing_on(sales: DataFrame, payments: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+def owing_on(sales: DataFrame, payments: DataFrame, days: Sequence[dt.date], parts: int) -> DataFrame:
     """One row per day and sale that owes on it: (day, sale_id, pending_as_of, idle, payments, paid).
 
     ``idle`` and ``payments`` are levels of the days since the last payment, or the joining date
     if none, and of the number of payments.  ``paid`` tells whether a payment came within 90 days.
+
+    Payments are dealt to ``parts`` tasks before they are summed up, so that no task holds the sums of
+    more sales when there are more.  A sale's payments between two of the dates that matter are summed
+    first, which spreads a sale with very many payments.
     """
-    known = payments.where(F.col("payment_date") <= F.lit(max(days) + dt.timedelta(SOON_DAYS)))
-    stood = known.groupBy("sale_id").agg(*_standing(days))
+    cuts = sorted({c for day in days for c in (day, day + dt.timedelta(SOON_DAYS))})
+    slot = sum(((F.col("payment_date") > F.lit(c)).cast("int") for c in cuts), F.lit(0))
+    known = payments.where(F.col("payment_date") <= F.lit(cuts[-1])).select("sale_id", "amount_paid", "payment_date", slot.alias("slot"))
+    by_slot = known.repartition(parts, "sale_id", "slot").groupBy("sale_id", "slot").agg(
+        F.sum("amount_paid").alias("received"),
+        F.count("*").alias("payments"),
+        F.max("payment_date").alias("last"),
+        F.max(F.col("amount_paid") > 0).alias("paid"),
+    )
+    stood = by_slot.repartition(parts, "sale_id").groupBy("sale_id").agg(*_standing(days, cuts))
     each = F.explode(
         F.array(
             *[
@@ -147,7 +161,8 @@ def owing_on(sales: DataFrame, payments: DataFrame, days: Sequence[dt.date]) ->
             ]
         )
     )
-    rows = sales.select("sale_id", "date", "gross_sales").join(stood, "sale_id", "left").select("sale_id", "date", "gross_sales", each.alias("s"))
+    rows = sales.select("sale_id", "date", "gross_sales").repartition(parts, "sale_id").join(stood, "sale_id", "left")
+    rows = rows.select("sale_id", "date", "gross_sales", each.alias("s"))
     pending = (F.col("gross_sales") - zero_if_null("s.received")).cast(TOTAL)
     idle = F.date_diff("s.day", F.coalesce("s.last", "date"))
     rows = rows.where((F.col("date") <= F.col("s.day")) & (pending > 0))
@@ -171,15 +186,15 @@ def payment_chances(sales: DataFrame, payments: DataFrame, day: dt.date) -> Data
     Payments after ``day`` or without a date play no part.
     """
     earlier = [day - dt.timedelta(SOON_DAYS * i) for i in range(1, EARLIER_DAYS + 1)]
-    past = owing_on(sales, payments, earlier)
-    now = owing_on(sales, payments.where(F.col("payment_date") <= F.lit(day)), [day])
+    known, parts = payments.where(F.col("payment_date") <= F.lit(day)), parts_for(payments)
+    past = F.col("day") < F.lit(day)
     # One row per pair of levels, a few hundred at most; those of today count for nothing here.
-    levels = past.groupBy("idle", "payments").agg(F.count("*").alias("n"), F.count_if("paid").alias("paid"))
-    levels = levels.unionByName(now.select("idle", "payments", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("paid")).distinct())
-    levels = levels.groupBy("idle", "payments").agg(F.sum("n").alias("n"), F.sum("paid").alias("paid"))
+    levels = owing_on(sales, known, [*earlier, day], parts).groupBy("idle", "payments")
+    levels = cut_lineage(levels.agg(F.count_if(past).alias("n"), F.count_if(past & F.col("paid")).alias("paid")))
     total = levels.agg(((F.sum("paid") + 1) / (F.sum("n") + 2)).alias("share")).scalar()
     alike = Window.partitionBy("idle")
     share = (F.sum("paid").over(alike) + FEW_ALIKE * total) / (F.sum("n").over(alike) + FEW_ALIKE)
     levels = levels.withColumn("share", share)
     levels = levels.select("idle", "payments", ((F.col("paid") + FEW_ALIKE * F.col("share")) / (F.col("n") + FEW_ALIKE)).alias("chance"))
+    now = owing_on(sales, known, [day], parts)
     return now.join(levels, ["idle", "payments"]).select("sale_id", "pending_as_of", "chance")

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from feeledger.operators import balances, outlook
+from feeledger.operators.parts import parts_for
 from feeledger.schema import PAYMENTS, SALES
 from feeledger.sources.tables import Tables
 from tests.conftest import money
+from tests.test_plans import plan
 
 DAY = dt.date(2027, 9, 30)
 
@@ -51,3 +54,24 @@ def test_without_any_history(spark):
     none = spark.createDataFrame([], PAYMENTS)
     assert [tuple(r) for r in outlook.payment_chances(sales, none, DAY).collect()] == [(1, money(50), 0.5)]
     assert outlook.payment_chances(sales.limit(0), none, DAY).collect() == []
+
+
+def test_more_payments_are_dealt_to_more_tasks(spark, data_dir):
+    assert parts_for(spark.range(1000), 10) == 100 and parts_for(spark.range(1001), 10) == 101
+    assert parts_for(spark.range(0)) == spark.sparkContext.defaultParallelism
+    # Sums of a sale are only made after its payments were dealt, never in the tasks that read them.
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    text = plan(outlook.payment_chances(t.sales, t.payments, DAY))
+    assert "REPARTITION_BY_NUM" in text and not re.search(r"hashpartitioning\(sale_id[^)]*\), ENSURE_REQUIREMENTS", text)
+
+
+def test_a_sale_stands_as_its_payments_say(spark):
+    earlier = lambda n: DAY - dt.timedelta(n)
+    sales = spark.createDataFrame([(i, 1, earlier(400), None, None, None, money(50), "open") for i in (1, 2)], SALES)
+    paid = [(1, 1, earlier(100), money(5), None), (2, 1, earlier(90), money(6), None), (3, 1, earlier(89), None, None), (4, 1, DAY, money(7), None)]
+    rows = outlook.owing_on(sales, spark.createDataFrame(paid, PAYMENTS), [DAY, earlier(90), earlier(180)], 3).collect()
+    got = {(r.sale_id, (DAY - r.day).days): (r.pending_as_of, r.payments, r.paid) for r in rows}
+    assert got == {
+        (1, 0): (money(32), 4, False), (1, 90): (money(39), 2, True), (1, 180): (money(50), 0, True),
+        (2, 0): (money(50), 0, False), (2, 90): (money(50), 0, False), (2, 180): (money(50), 0, False),
+    }
