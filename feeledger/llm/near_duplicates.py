@@ -3,9 +3,10 @@
 Every distinct set of word shingles gets a signature.  The signatures are sorted in several
 orders, each reading them from another position, so similar documents come to stand close
 together in some of them.  In each order, documents with a long common prefix form a region;
-where a region is crowded the prefix is taken deeper, as far as its size demands.  Neighbours
-within a region whose signatures agree well enough are compared on their full sets, the closest
-first; other pairs are compared only where the links found so far do not connect them.
+where a region is crowded the prefix is taken deeper, as far as its size demands.  The closest
+neighbours within a region are compared on their full sets first.  Where the links found so far do
+not connect all that may be linked, these documents of a region are brought together and compared
+at once, so a document is read once for each order and not for each neighbour.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.llm.components import components
-from feeledger.llm.shingles import linked, shingle_set
+from feeledger.llm.shingles import common_sizes, linked, shingle_set
 from feeledger.sources.store import fresh_dir
 
 PERCENT = 75
@@ -73,55 +74,89 @@ def _regions(keys: np.ndarray) -> Iterator[tuple[int, int]]:
                 yield from ((i, min(i + REGION, b)) for i in range(a, b - 1, REGION - 1))
 
 
-def _neighbours(signatures: np.ndarray, groups: np.ndarray, closest: bool) -> Iterator[tuple[int, int]]:
-    """Pairs to compare in one region, most alike first.
+def _agreements(signatures: np.ndarray) -> np.ndarray:
+    """How many minima each two signatures of a region have in common."""
+    return np.stack([(signatures == s).sum(1) for s in signatures])
 
-    Documents of one group, and those that certain links already connect, need no comparison.
-    With ``closest``, only certain pairs and each document's closest neighbour are given.
+
+def _closest(signatures: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Each document's closest neighbour in one region, and the pairs that are certainly linked.
+
+    The most alike come first; documents that certain links already connect need no comparison.
     """
-    alike = np.stack([(signatures == s).sum(1) for s in signatures])
-    first, second = np.nonzero(np.triu((alike >= POSSIBLE * HASHES) & (groups[:, None] != groups), 1))
+    alike = _agreements(signatures)
+    first, second = np.nonzero(np.triu(alike >= POSSIBLE * HASHES, 1))
     agreed = alike[first, second]
-    same: dict[int, int] = {}
+    same = list(range(len(signatures)))
     met = [False] * len(signatures)
 
     def root(i: int) -> int:
-        while (up := same.get(i, i)) != i:
-            same[i] = i = same.get(up, up)
+        while same[i] != i:
+            same[i] = i = same[same[i]]
         return i
 
     for k in np.argsort(-agreed, kind="stable").tolist():
         a, b = int(first[k]), int(second[k])
-        if (x := root(int(groups[a]))) != (y := root(int(groups[b]))):
+        if (x := root(a)) != (y := root(b)):
             certain = agreed[k] >= CERTAIN * HASHES
-            if certain or not closest or not (met[a] and met[b]):
+            if certain or not (met[a] and met[b]):
                 yield a, b
             met[a] = met[b] = True
             if certain:
                 same[x] = y
 
 
-def _pairs(batches: Iterator[pd.DataFrame], closest: bool) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)  # one range partition
+def _least_reachable(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the least row that links lead to."""
+    least = np.arange(len(near))
+    while True:
+        further = np.minimum(least, np.where(near, least, len(near)).min(1))
+        further = further[further]
+        if (further == least).all():
+            return least
+        least = further
+
+
+def _in_regions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, groups and signatures of each region of one range partition."""
+    rows = pd.concat(list(batches), ignore_index=True)
     for _, own in rows.groupby("order", sort=False):
         keys = np.frombuffer(b"".join(own["key"]), "uint8").reshape(-1, HASHES)
         ids, groups = own["id"].to_numpy(), own["group"].to_numpy()
         for low, high in _regions(keys):
-            if found := list(_neighbours(keys[low:high], groups[low:high], closest)):
-                first, second = (ids[low + np.array(end)] for end in zip(*found))
-                yield pd.DataFrame({"a": np.minimum(first, second), "b": np.maximum(first, second)})
+            yield ids[low:high], groups[low:high], keys[low:high]
+
+
+def _closest_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for ids, _, signatures in _in_regions(batches):
+        if found := list(_closest(signatures)):
+            first, second = (ids[np.array(end)] for end in zip(*found))
+            yield pd.DataFrame({"a": np.minimum(first, second), "b": np.maximum(first, second)})
+
 
+def _crowds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(crowd, id): documents of a region that are possibly linked across groups, to be compared together.
 
-def _neighbour_pairs(sets: DataFrame, closest: bool) -> DataFrame:
-    """Distinct pairs (a, b) to compare, from rows (id, group, signature)."""
+    A crowd is named by its members, so one that several orders find is compared once.
+    """
+    for ids, groups, signatures in _in_regions(batches):
+        near = (_agreements(signatures) >= POSSIBLE * HASHES) & (groups[:, None] != groups)
+        if near.any():
+            least = _least_reachable(near)
+            members = [np.unique(ids[least == i]) for i in np.unique(least[near.any(1)])]
+            names = [hash(tuple(m.tolist())) for m in members]
+            yield pd.DataFrame({"crowd": np.repeat(names, [len(m) for m in members]), "id": np.concatenate(members)})
+
+
+def _by_order(sets: DataFrame) -> DataFrame:
+    """Rows (id, group, signature) sorted in each of the orders."""
     step = HASHES // ORDERS
     turned = [
         F.struct(F.lit(i).alias("order"), F.expr(f"substring(signature, {i * step + 1}) || substring(signature, 1, {i * step})").alias("key"))
         for i in range(ORDERS)
     ]
     rows = sets.select("id", "group", F.explode(F.array(*turned)).alias("k")).select("id", "group", "k.*")
-    rows = rows.repartitionByRange("order", "key", "id").sortWithinPartitions("order", "key", "id")
-    return rows.mapInPandas(lambda batches: _pairs(batches, closest), "a long, b long").distinct().checkpoint()
+    return rows.repartitionByRange("order", "key", "id").sortWithinPartitions("order", "key", "id")
 
 
 def _confirm(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -129,6 +164,15 @@ def _confirm(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series
         yield pd.Series([linked(shingle_set(a), shingle_set(b), PERCENT) for a, b in zip(first, second)], dtype=bool)
 
 
+def _crowd_links(crowd: pd.DataFrame) -> pd.DataFrame:
+    """Each document of a crowd with the least place that links of full sets lead to."""
+    sets = [shingle_set(t) for t in crowd["text"]]
+    size, common = np.array([len(s) for s in sets]), common_sizes(sets)
+    least = _least_reachable((common > 0) & (100 * common >= PERCENT * (size[:, None] + size - common)))
+    ids = crowd["id"].to_numpy()
+    return pd.DataFrame({"a": ids[least], "b": ids})[least != np.arange(len(ids))]
+
+
 def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -143,22 +187,20 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     same_set = same_set.checkpoint()
 
     sets = same_set.select(F.col("first").alias("id"), F.col("first").alias("group"), "signature")
-    pairs = _neighbour_pairs(sets, closest=True)
+    pairs = _by_order(sets).mapInPandas(_closest_pairs, "a long, b long").distinct().checkpoint()
     # A document without a possible neighbour is in no pair, and needs no second look.
     alike = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(alike, "id", "left_semi")
     texts.dropDuplicates(["id"]).write.parquet(folder := fresh_dir(docs.sparkSession, "compared-texts"))
     texts = docs.sparkSession.read.schema(texts.schema).parquet(folder)
 
-    def links(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        return both.where(F.pandas_udf(_confirm, "boolean")("text_a", "text_b")).select("a", "b")
-
-    near = components(links(pairs)).checkpoint()
+    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    near = components(both.where(F.pandas_udf(_confirm, "boolean")("text_a", "text_b")).select("a", "b")).checkpoint()
     group_of = near.select(F.col("node").alias("id"), F.col("component").alias("group"))
     rest = sets.drop("group").join(alike, "id", "left_semi").join(group_of, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    apart = links(_neighbour_pairs(rest, closest=False))
+    crowds = _by_order(rest).mapInPandas(_crowds, "crowd long, id long").distinct().checkpoint()
+    apart = crowds.join(texts, "id").groupBy("crowd").applyInPandas(_crowd_links, "a long, b long")
     for end in ("a", "b"):
         own = group_of.select(F.col("id").alias(end), F.col("group").alias("own"))
         apart = apart.join(own, end, "left").withColumn(end, F.coalesce("own", end)).drop("own")

@@ -70,3 +70,20 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether the sets share at least ``percent`` per cent of their union."""
     common = len(np.intersect1d(a, b, assume_unique=True))
     return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
+
+
+def common_sizes(sets: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each two of the sets have in common, as a matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, place, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = held[place] > 1
+    owner, place = owner[shared], (np.cumsum(held > 1) - 1)[place[shared]]
+    common = np.zeros((len(sets), len(sets)), "int64")
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    for start in range(0, int(place[-1]) + 1 if len(place) else 0, 4096):  # a matrix of all would be large
+        low, high = np.searchsorted(place, [start, start + 4096])
+        has = np.zeros((len(sets), 4096), "float32")
+        has[owner[low:high], place[low:high] - start] = 1
+        common += (has @ has.T).astype("int64")
+    return common

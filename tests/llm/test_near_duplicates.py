@@ -6,11 +6,12 @@ import math
 import random
 import re
 
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feeledger.llm.components import components
-from feeledger.llm.near_duplicates import HASHES, PERCENT, POSSIBLE, duplicate_groups
+from feeledger.llm.near_duplicates import HASHES, LEAST_PREFIX, PERCENT, POSSIBLE, _crowd_links, _crowds, duplicate_groups, signature
 from feeledger.llm.shingles import shingle_set
 
 
@@ -50,6 +51,28 @@ def test_components_of_chains_and_stars(spark):
     assert components(spark.createDataFrame([], "a long, b long")).collect() == []
 
 
+def test_documents_of_a_crowd_are_read_once_and_compared_in_full():
+    # Made-up texts: most pairs are about two thirds alike, so nearly all are possible and few are linked.
+    r = random.Random(5)
+    base = [f"w{i}" for i in range(200)]
+    texts = {}
+    for i in range(80):
+        copy = list(base)
+        for at in r.sample(range(200), r.choice([2, 3, 4, 5])):
+            copy[at] = f"own{i}"
+        texts[i] = " ".join(copy)
+    keys = [bytes(LEAST_PREFIX) + signature(shingle_set(t))[LEAST_PREFIX:] for t in texts.values()]
+    region = pd.DataFrame({"order": 0, "key": keys, "id": texts.keys(), "group": texts.keys()}).sort_values("key")
+    crowds = pd.concat(_crowds(iter([region])))
+    assert len(crowds) == crowds["id"].nunique() <= len(texts)
+    found = pd.concat(_crowd_links(c) for _, c in crowds.assign(text=crowds["id"].map(texts)).groupby("crowd"))
+    sets = {i: plain_set(t) for i, t in texts.items()}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    expected = least_reachable(sets, links)
+    assert len(set(expected.values())) > 5 and len(links) > len(found)
+    assert least_reachable(sets, list(zip(found["a"], found["b"]))) == expected
+
+
 def test_equals_comparing_all_pairs(spark):
     r = random.Random(3)
     vocabulary = [f"w{i}" for i in range(300)]
