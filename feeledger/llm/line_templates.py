@@ -7,8 +7,8 @@ entries.  In a leaf, entries that agree in most of their words share a template.
 lines are compared, so a line that a third of all documents share costs one row per task.
 
 What is left is searched for long passages at any place of a text.  Of all runs of half a passage's
-words a few are chosen by their hashes alone, at least one in every passage.  Around those that
-several documents have, every run of a whole passage's words is looked up.
+words the one with the least hash is chosen in every passage.  Passages are looked up where several
+documents have that run: stretches of them at once if all documents agree there, else one by one.
 
 Lines and passages are places in the original text until the end, when texts are cut once.
 """
@@ -18,10 +18,11 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ FEW_WORDS, FEW_WORDS_DOCUMENTS = 5, 10
 AGREE_PERCENT, END_WORDS = 70, 2
 #: A passage of this many words recurs from two documents on; it is first looked for by shorter runs.
 PASSAGE_WORDS, RUN_WORDS = 50, 25
+#: Texts are hashed together up to about this length.
+LETTERS_AT_ONCE = 200_000
 
 _number, _letter = re.compile(r"\d+"), re.compile(r"\w")
 
@@ -46,47 +49,100 @@ def _line_words(text: str, starts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(starts, ends), [len(starts)]])
 
 
-def _entries(text: str | None) -> tuple[list[int], list[int], list[list[int]], list[np.ndarray]]:
-    """The positions, hashes, ends and words of the text's lines, all with numbers masked.
+def _together(texts: list[str], rows: Iterable[int]) -> Iterator[list[int]]:
+    """The rows in parts that are hashed at once, as a call for each text would take longer than its words."""
+    part, letters = [], 0
+    for i in rows:
+        part.append(i)
+        letters += len(texts[i])
+        if letters >= LETTERS_AT_ONCE:
+            yield part
+            part, letters = [], 0
+    if part:
+        yield part
 
-    The ends are the hashes of the leading and of the last words.  A line of few words has none,
-    and one of marks alone, such as a bracket, is left out.
+
+class _Entries:
+    """The lines of several texts whose numbers are masked, which are joined by line breaks.
+
+    For each line: its text, its position there, its hash, the hashes of its leading and its last
+    words, and its words[low:high].  Lines of marks alone, such as a bracket, are left out.
     """
-    masked = _number.sub("0", text or "")
-    words, starts, _ = word_hashes(masked)
-    lines = masked.split("\n")
-    cuts = _line_words(masked, starts)
-    size = np.diff(cuts)
-    at = np.array([i for i, n in enumerate(size.tolist()) if n >= FEW_WORDS or n and _letter.search(lines[i])], "int64")
-    low, high = cuts[at], cuts[at + 1]
-    whole = span_hashes(words, low, high).view("int64")
-    first = span_hashes(words, low, np.minimum(low + END_WORDS, high)).view("int64")
-    last = ~span_hashes(words, np.maximum(high - END_WORDS, low), high).view("int64")
-    ends = [[f, l] if n >= FEW_WORDS else [] for f, l, n in zip(first.tolist(), last.tolist(), size[at].tolist())]
-    return at.tolist(), whole.tolist(), ends, [words[a:b] for a, b in zip(low.tolist(), high.tolist())]
-
-
-def _lines(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in texts:
-        found = []
-        for text in batch:
-            seen: set[int] = set()
-            rows = []
-            for line, entry, ends, words in zip(*_entries(text)):
-                rows.append({"line": line, "first": entry not in seen, "entry": entry, "size": len(words), "ends": ends})
-                seen.add(entry)
-            found.append(rows)
-        yield pd.Series(found, dtype=object)
-
-
-def _words(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """The distinct words of the wanted entries of each text."""
-    for batch in texts:
-        found = []
-        for text, wanted in zip(*batch):
-            words = {entry: w for _, entry, _, w in zip(*_entries(text))}
-            found.append([{"entry": e, "words": np.unique(words[e].astype("uint32")).tobytes()} for e in wanted if e in words])
-        yield pd.Series(found, dtype=object)
+
+    def __init__(self, joined: str, breaks: list[int], words: np.ndarray, starts: np.ndarray):
+        lines, cuts = joined.split("\n"), _line_words(joined, starts)
+        size = np.diff(cuts)
+        wanted = size >= FEW_WORDS
+        for i in np.flatnonzero((size > 0) & ~wanted).tolist():
+            wanted[i] = _letter.search(lines[i]) is not None
+        at, n = np.flatnonzero(wanted), np.array(breaks) + 1
+        self.text = np.repeat(np.arange(len(n)), n)[at]
+        self.line = at - (np.cumsum(n) - n)[self.text]
+        self.words, self.low, self.high, self.size = words, cuts[at], cuts[at + 1], size[at]
+        self.entry = span_hashes(words, self.low, self.high).view("int64")
+        self.head = span_hashes(words, self.low, np.minimum(self.low + END_WORDS, self.high)).view("int64")
+        self.tail = ~span_hashes(words, np.maximum(self.high - END_WORDS, self.low), self.high).view("int64")
+
+
+def _masked_entries(texts: list[str]) -> _Entries:
+    masked = [_number.sub("0", t) for t in texts]
+    words, starts, _ = word_hashes(joined := "\n".join(masked))
+    return _Entries(joined, [t.count("\n") for t in masked], words, starts)
+
+
+def _offsets(sizes: np.ndarray) -> pa.Array:
+    return pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+
+
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, lines, runs) of each text: its lines as entries, and the least run of each of its passages."""
+    for batch in batches:
+        texts = [t or "" for t in batch.column("text").to_pylist()]
+        numbered = [_number.search(t) is not None for t in texts]
+        for masks in (False, True):
+            for rows in _together(texts, (i for i, n in enumerate(numbered) if n == masks)):
+                own = [texts[i] for i in rows]
+                breaks = [t.count("\n") for t in own]
+                words, starts, _ = word_hashes(joined := "\n".join(own))
+                e = _masked_entries(own) if masks else _Entries(joined, breaks, words, starts)
+                # An entry counts once for a text, at its first line there.
+                order = np.lexsort((e.entry, e.text))
+                first = np.ones(len(order), bool)
+                first[order[1:]] = (e.entry[order[1:]] != e.entry[order[:-1]]) | (e.text[order[1:]] != e.text[order[:-1]])
+                few = e.size < FEW_WORDS
+                columns = [pa.array(e.line, pa.int32()), pa.array(first), pa.array(e.entry), pa.array(e.size, pa.int32())]
+                columns += [pa.array(e.head, mask=few), pa.array(e.tail, mask=few)]
+                lines = pa.StructArray.from_arrays(columns, ["line", "first", "entry", "size", "head", "tail"])
+                cuts = _line_words(joined, starts)[np.concatenate([[0], np.cumsum(np.array(breaks) + 1)])]
+                least = least_runs(words)
+                text = np.searchsorted(cuts, np.arange(len(least)), "right") - 1
+                inside = np.arange(len(least)) + PASSAGE_WORDS <= cuts[text + 1]
+                new = inside.copy()
+                new[1:] &= (least[1:] != least[:-1]) | ~inside[:-1]
+                lists = [
+                    pa.ListArray.from_arrays(_offsets(np.bincount(e.text, minlength=len(rows))), lines),
+                    pa.ListArray.from_arrays(_offsets(np.bincount(text[new], minlength=len(rows))), pa.array(least[new])),
+                ]
+                yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(rows)), *lists], ["key", "lines", "runs"])
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(entry, words): the distinct words of the wanted entries of each text."""
+    for batch in batches:
+        texts, wanted = [t or "" for t in batch.column("text").to_pylist()], batch.column("wanted").to_pylist()
+        for rows in _together(texts, range(len(texts))):
+            e = _masked_entries([texts[i] for i in rows])
+            asked = {(n, entry) for n, i in enumerate(rows) for entry in wanted[i]}
+            line = {pair: at for at, pair in enumerate(zip(e.text.tolist(), e.entry.tolist())) if pair in asked}
+            at = np.array(list(line.values()), "int64")
+            size = e.size[at]
+            place = np.arange(size.sum()) + np.repeat(e.low[at] - (np.cumsum(size) - size), size)
+            of_line = np.repeat(np.arange(len(at), dtype="uint64"), size) << np.uint64(32)
+            distinct = np.unique(of_line | e.words[place] & np.uint64(0xFFFFFFFF))
+            ends = _offsets(4 * np.bincount((distinct >> np.uint64(32)).astype("int64"), minlength=len(at)))
+            data = pa.py_buffer(distinct.astype("uint32").tobytes())
+            words = pa.Array.from_buffers(pa.binary(), len(at), [None, ends.buffers()[1], data])
+            yield pa.RecordBatch.from_arrays([pa.array(e.entry[at]), words], ["entry", "words"])
 
 
 def same_template(entries: list[frozenset[int]]) -> list[list[int]]:
@@ -112,6 +168,15 @@ def same_template(entries: list[frozenset[int]]) -> list[list[int]]:
     return groups
 
 
+def _may_agree(leaf: np.ndarray, words: list[bytes]) -> np.ndarray:
+    """Whether enough of each entry's words stand in other entries of its leaf; leaves are numbered."""
+    size = np.array([len(w) // 4 for w in words], "int64")
+    row = np.repeat(np.arange(len(words)), size)
+    held = leaf[row].astype("uint64") << np.uint64(32) | np.frombuffer(b"".join(words), "uint32")
+    _, place, usual = np.unique(held, return_inverse=True, return_counts=True)
+    return 100 * np.bincount(row[usual[place] > 1], minlength=len(words)) >= AGREE_PERCENT * size
+
+
 def _owners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """(entry, leader, owner) for each recurring template; the batches hold whole leaves.
 
@@ -121,6 +186,7 @@ def _owners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     if not rows:
         return
     ordered = pd.concat(rows, ignore_index=True).sort_values(["leaf", "least", "entry"])
+    ordered = ordered[_may_agree(pd.factorize(ordered["leaf"])[0], ordered["words"].tolist())]
     ids, documents, least, most, words = (ordered[c].tolist() for c in ("entry", "documents", "least", "most", "words"))
     leaves = ordered["leaf"].to_numpy()
     cuts = [0, *(np.flatnonzero(leaves[1:] != leaves[:-1]) + 1).tolist(), len(leaves)]
@@ -144,17 +210,26 @@ def _leaves() -> Column:
     return F.array(*[F.xxhash64(end, level + i) for end in ("head", "tail") for i in (0, 1)])
 
 
-def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def scanned(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, lines, runs) of each document with a key, as `recurring_lines` and `recurring_passages` take them."""
+    own = _own(docs, key, text)
+    lines = "array<struct<line:int,first:boolean,entry:bigint,size:int,head:bigint,tail:bigint>>"
+    return stored(own.mapInArrow(_scan, f"key {own.schema['key'].dataType.simpleString()}, lines {lines}, runs array<bigint>"), "lines")
+
+
+def _own(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+
+
+def recurring_lines(docs: DataFrame, scan: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, lines): for each document, the positions of its lines that another one had first.
 
     The document with the least key keeps its lines.  A line goes only for one that stays: what is
     itself judged a copy of a third line stands for no other, so no text is lost in between.
     Documents without such lines, and rows with a null key, are not returned.
     """
-    own = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    cut = F.pandas_udf(_lines, "array<struct<line:int,first:boolean,entry:bigint,size:int,ends:array<bigint>>>")
-    lines = stored(own.select("key", F.explode(cut("text")).alias("l")).select("key", "l.*"), "lines")
-    of_entry = [F.max("size").alias("size"), *[F.max(F.get("ends", F.lit(i))).alias(name) for i, name in enumerate(("head", "tail"))]]
+    lines = scan.select("key", F.explode("lines").alias("l")).select("key", "l.*")
+    of_entry = [F.max(c).alias(c) for c in ("size", "head", "tail")]
     entries = lines.groupBy("entry").agg(F.count_if("first").alias("documents"), F.min("key").alias("least"), F.max("key").alias("most"), *of_entry)
     entries = stored(entries, "lines")
     leaves = entries.where("head is not null").select("entry", "documents", "least", "most", F.explode(_leaves()).alias("leaf"))
@@ -163,8 +238,8 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     leaves = stored(leaves.join(shared, "leaf"), "lines")
     # Each entry's words are read from the first document that has it.
     wanted = leaves.groupBy(F.col("least").alias("key")).agg(F.collect_set("entry").alias("wanted"))
-    read = F.pandas_udf(_words, "array<struct<entry:bigint,words:binary>>")("text", "wanted")
-    words = stored(own.join(wanted, "key").select(F.explode(read).alias("w")).select("w.*"), "lines")
+    read = _own(docs, key, text).join(wanted, "key").select("text", "wanted")
+    words = stored(read.mapInArrow(_words, "entry long, words binary"), "lines")
     kind = docs.schema[key].dataType.simpleString()
     merged = leaves.join(words, "entry").repartition("leaf").mapInPandas(_owners, f"entry long, leader long, owner {kind}")
     merged = stored(merged, "lines")
@@ -177,60 +252,70 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return repeated.groupBy("key").agg(F.collect_set("line").alias("lines")).withColumnRenamed("key", key)
 
 
-def chosen_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the least run in each passage, from the words' hashes."""
-    runs = run_hashes(words, RUN_WORDS)
-    width = PASSAGE_WORDS - RUN_WORDS + 1
-    if len(runs) < width:
-        return runs[:0], np.empty(0, "int64")
-    at = np.unique(np.lib.stride_tricks.sliding_window_view(runs, width).argmin(1) + np.arange(len(runs) - width + 1))
-    return runs[at], at
+def least_runs(words: np.ndarray) -> np.ndarray:
+    """The least hash of a run in each passage, from the words' hashes."""
+    least, width, wanted = run_hashes(words, RUN_WORDS), 1, PASSAGE_WORDS - RUN_WORDS + 1
+    if len(least) < wanted:
+        return np.empty(0, "int64")
+    while width < wanted:  # the least of two stretches that cover a longer one
+        step = min(width, wanted - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return least.view("int64")
 
 
-def _chosen(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in texts:
-        yield pd.Series([np.unique(chosen_runs(word_hashes(t)[0])[0]).view("int64") for t in batch], dtype=object)
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, run, word, passages): stretches of passages with the same least run, if it is a given one.
 
-
-def _passages(texts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """The passages around the given runs, as their hashes and first words, but for those in lines that go."""
-    for batch in texts:
-        found = []
-        for text, shared, lines in zip(*batch):
-            words, starts, _ = word_hashes(text)
-            runs, at = chosen_runs(words)
-            around = np.zeros(len(words) + 1, "int64")
-            at = at[np.isin(runs.view("int64"), shared)]
-            np.add.at(around, np.maximum(at - (PASSAGE_WORDS - RUN_WORDS), 0), 1)
-            np.add.at(around, at + 1, -1)
-            passages = run_hashes(words, PASSAGE_WORDS).view("int64")
-            whole = np.cumsum(around)[: len(passages)] > 0
-            if lines is not None:
-                cuts = _line_words(text, starts)
-                for line in lines:
-                    if cuts[line] < cuts[line + 1]:
-                        whole[max(0, cuts[line] - PASSAGE_WORDS + 1) : cuts[line + 1]] = False
-            at = np.flatnonzero(whole)
-            found.append([{"passage": p, "word": w} for p, w in zip(passages[at].tolist(), at.tolist())])
-        yield pd.Series(found, dtype=object)
-
-
-def recurring_passages(docs: DataFrame, lines: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    A stretch has its first word and the hashes of its passages.  It leaves out those in lines that go.
+    """
+    for batch in batches:
+        texts = batch.column("text").to_pylist()
+        for rows in _together(texts, range(len(texts))):
+            found = []
+            for i in rows:
+                words, starts, _ = word_hashes(texts[i])
+                least, shared, lines = least_runs(words), batch.column("runs")[i].values, batch.column("lines")[i].values
+                whole = np.isin(least, shared.to_numpy())
+                if lines is not None:
+                    cuts = _line_words(texts[i], starts)
+                    for line in lines.to_pylist():
+                        if cuts[line] < cuts[line + 1]:
+                            whole[max(0, cuts[line] - PASSAGE_WORDS + 1) : cuts[line + 1]] = False
+                new = whole.copy()
+                new[1:] &= (least[1:] != least[:-1]) | ~whole[:-1]
+                at, first = np.flatnonzero(whole), np.flatnonzero(new)
+                sizes = np.diff(np.append(np.searchsorted(at, first), len(at)))
+                found.append((np.full(len(first), i), least[first], first, sizes, run_hashes(words, PASSAGE_WORDS).view("int64")[at]))
+            row, run, word, sizes, passages = map(np.concatenate, zip(*found))
+            lists = pa.ListArray.from_arrays(_offsets(sizes), pa.array(passages))
+            columns = [batch.column("key").take(pa.array(row)), pa.array(run), pa.array(word, pa.int32()), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "run", "word", "passages"])
+
+
+def recurring_passages(docs: DataFrame, scan: DataFrame, lines: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, passages): for each document, the first words of passages that one with a lesser key has.
 
     ``lines`` (key, lines) are the lines that go: a passage in them is not there to stay for others.
     """
-    own = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    runs = stored(own.select("key", F.explode(F.pandas_udf(_chosen, "array<bigint>")("text")).alias("run")), "lines")
+    runs = scan.select("key", F.explode("runs").alias("run"))
     shared = runs.groupBy("run").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least != most").select("run")
     shared = runs.join(shared, "run").groupBy("key").agg(F.collect_set("run").alias("runs"))
     shared = stored(shared.join(lines.withColumnRenamed(key, "key"), "key", "left"), "lines")
-    around = F.pandas_udf(_passages, "array<struct<passage:bigint,word:int>>")("text", "runs", "lines")
-    passages = stored(own.join(shared, "key").select("key", F.explode(around).alias("p")).select("key", "p.*"), "lines")
-    first = passages.groupBy("passage").agg(F.min("key").alias("owner"), F.max("key").alias("most")).where("owner != most")
-    first = stored(first.select("passage", "owner"), "lines")
-    repeated = passages.join(first, "passage").where("key != owner")
-    return repeated.groupBy("key").agg(F.collect_set("word").alias("passages")).withColumnRenamed("key", key)
+    own = _own(docs, key, text).join(shared, "key")
+    kind = own.schema["key"].dataType.simpleString()
+    stretches = stored(own.mapInArrow(_passages, f"key {kind}, run long, word int, passages array<bigint>"), "lines")
+    # Equal passages have the same least run.  If all stretches of a run are equal, so are their owners' passages.
+    least, most = F.min("key").alias("owner"), F.max("key").alias("most")
+    content = F.xxhash64("passages")
+    of_run = stretches.groupBy("run").agg(least, most, (F.min(content) == F.max(content)).alias("equal")).where("owner != most")
+    of_run = stored(of_run.select("run", "owner", "equal"), "lines")
+    equal = stretches.join(of_run.where("equal"), "run").where("key != owner")
+    equal = equal.select("key", F.sequence("word", F.col("word") + F.size("passages") - 1).alias("at"))
+    unlike = stretches.join(of_run.where("not equal"), "run").select("key", "word", F.posexplode("passages").alias("i", "passage"))
+    unlike = stored(unlike.select("key", "passage", (F.col("word") + F.col("i")).alias("word")), "lines")
+    first = unlike.groupBy("passage").agg(least, most).where("owner != most").select("passage", "owner")
+    repeated = unlike.join(first, "passage").where("key != owner").select("key", F.array("word").alias("at"))
+    return equal.unionByName(repeated).groupBy("key").agg(F.flatten(F.collect_list("at")).alias("passages")).withColumnRenamed("key", key)
 
 
 def without(text: str, lines: Collection[int], first_words: np.ndarray) -> tuple[str, int]:
@@ -283,8 +368,9 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     their text is then empty.
     """
     dropped, own = free_name(docs, "n_dropped"), free_name(docs, "recurring")
-    lines = stored(recurring_lines(docs, key, text), "lines")
-    places = lines.join(recurring_passages(docs, lines, key, text), key, "full")
+    scan = scanned(docs, key, text)
+    lines = stored(recurring_lines(docs, scan, key, text), "lines")
+    places = lines.join(recurring_passages(docs, scan, lines, key, text), key, "full")
     places = stored(places.select(F.struct(F.col(key).alias("key"), "lines", "passages").alias(own)), "lines")
     joined = docs.join(places, docs[key] == places[own]["key"], "left")
     # Texts that stay as they are do not leave the JVM.

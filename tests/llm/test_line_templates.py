@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from feeledger.llm import line_templates
 from feeledger.llm.line_templates import AGREE_PERCENT, PASSAGE_WORDS, drop_recurring_lines
+from feeledger.llm.shingles import word_hashes
 
 NOTICE = "Copyright {} by the authors of this page"
 PASSAGE = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
@@ -109,3 +114,16 @@ def test_passages_against_every_window(spark):
         expected[key] = [w for i, w in enumerate(words) if i not in gone]
     assert any(len(expected[k]) < len(texts[k].split()) for k in texts)
     assert {k: t.split() for k, t in cleaned_texts(spark, texts).items()} == expected
+
+
+def test_a_copied_text_makes_a_row_per_stretch_of_passages():
+    # Made-up words without a repeat, so that each passage is there once.
+    text = " ".join(f"w{i}" for i in range(5000))
+    runs = np.unique(line_templates.least_runs(word_hashes(text)[0])).tolist()
+    batch = pa.RecordBatch.from_pylist(
+        [{"key": k, "text": text, "runs": runs, "lines": None} for k in (1, 2)],
+        pa.schema({"key": pa.int64(), "text": pa.string(), "runs": pa.list_(pa.int64()), "lines": pa.list_(pa.int32())}),
+    )
+    rows = [r for b in line_templates._passages(iter([batch])) for r in b.to_pylist() if r["key"] == 2]
+    starts = [r["word"] + i for r in rows for i in range(len(r["passages"]))]
+    assert starts == list(range(5000 - PASSAGE_WORDS + 1)) and 5 * len(rows) < len(starts)
